@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same, data_dir
 from landfall.plans import arrivals_weather as aw
+from landfall.plans import feeds as fd
 from landfall.plans import geography as geo
 from landfall.plans import integrity as ig
 from landfall.plans import stored_reports as sr
@@ -36,6 +37,19 @@ CASES = {
     "conform_violations": (ig.conform_violations, ig.CONFORM_VIOLATIONS_SQL),
     "airports_within_radius": (geo.airports_within_radius, geo.AIRPORTS_WITHIN_RADIUS_SQL),
     "metro_clusters": (geo.metro_clusters, geo.METRO_CLUSTERS_SQL),
+    "flatten_forecasts": (fd.flatten_forecasts, fd.FLATTEN_FORECASTS_SQL),
+    "flatten_arrivals": (fd.flatten_arrivals, fd.FLATTEN_ARRIVALS_SQL),
+    "flatten_airport_search": (fd.flatten_airport_search, fd.FLATTEN_AIRPORT_SEARCH_SQL),
+    "classify_replies": (fd.classify_replies, fd.CLASSIFY_REPLIES_SQL),
+    "reply_rejects": (fd.reply_rejects, fd.REPLY_REJECTS_SQL),
+    "reply_status_daily": (fd.reply_status_daily, fd.REPLY_STATUS_DAILY_SQL),
+    "stale_forecasts": (fd.stale_forecasts, fd.STALE_FORECASTS_SQL),
+    "latest_forecasts": (fd.latest_forecasts, fd.LATEST_FORECASTS_SQL),
+    "forecast_revisions": (fd.forecast_revisions, fd.FORECAST_REVISIONS_SQL),
+    "arrival_offsets": (fd.arrival_offsets, fd.ARRIVAL_OFFSETS_SQL),
+    "codeshare_groups": (fd.codeshare_groups, fd.CODESHARE_GROUPS_SQL),
+    "flight_weather_utc": (fd.flight_weather_utc, fd.FLIGHT_WEATHER_UTC_SQL),
+    "flights_with_city": (fd.flights_with_city, fd.FLIGHTS_WITH_CITY_SQL),
 }
 
 
