@@ -10,6 +10,7 @@ is a folder convention, not a table format.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from landfall import schemas
 from landfall.session import scratch_folder
 
-_VERSION = re.compile(r"^v(\d{8})(?:-b(\d+))?$")
+_VERSION = re.compile(r"^v(\d{8})(?:-b(\d+))?(?:-t([0-9a-f]+))?$")
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,6 +83,8 @@ class Warehouse:
         found = []
         for child in fs.children(folder):
             m = _VERSION.match(child)
+            if m and m.group(3) and not fs.exists(f"{self.store}/_txn/{m.group(3)}/_SUCCESS"):
+                continue
             if m and fs.exists(f"{folder}/{child}/_SUCCESS"):
                 batch = int(m.group(2)) if m.group(2) is not None else None
                 found.append(Version(int(m.group(1)), batch, f"{folder}/{child}"))
@@ -115,6 +118,23 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_together(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Writes new versions of several tables as one change.
+
+        Each version folder carries a change id and counts only once the
+        change's marker is written, after every table has been written; a
+        failure before that leaves all previous versions current.
+        """
+        change = uuid.uuid4().hex[:16]
+        paths = {}
+        for name, df in tables.items():
+            latest = self.latest(name)
+            number = latest.number + 1 if latest else 1
+            paths[name] = f"{self.store}/{name}/v{number:08d}-t{change}"
+            df.write.mode("errorifexists").parquet(paths[name])
+        self.spark.createDataFrame([(change,)], "change string").write.parquet(f"{self.store}/_txn/{change}")
+        return {name: self.spark.read.parquet(path) for name, path in paths.items()}
+
     def append_rows(self, name: str, df: DataFrame) -> None:
         """Appends rows to a log-like table (rejects, reports); each call is one more version."""
         self.write(name, df)
