@@ -59,3 +59,21 @@ def test_matches_sql(spark, name, folder):
     job, sql = CASES[name]
     root = data_dir(folder)
     assert_same(job(spark, root), sql, root)
+
+
+from landfall.sources import requests as rq  # noqa: E402
+
+REQUESTS = {
+    "city_page_requests": (rq.city_page_requests, rq.CITY_PAGE_REQUESTS_SQL),
+    "forecast_requests": (rq.forecast_requests, rq.FORECAST_REQUESTS_SQL),
+    "airport_search_requests": (rq.airport_search_requests, rq.AIRPORT_SEARCH_REQUESTS_SQL),
+    "arrival_requests": (rq.arrival_requests, rq.ARRIVAL_REQUESTS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REQUESTS))
+def test_requests_match_sql(spark, name, folder):
+    job, sql = REQUESTS[name]
+    root = data_dir(folder)
+    assert_same(job(spark, root), sql, root)
