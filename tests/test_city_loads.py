@@ -14,7 +14,8 @@ def test_load_cities_appends_new_names(spark):
     old = read_stored(spark, root, "city")
     new_table = cities.load_cities(spark, root).cache()
     old_max = old.agg(F.max("city_id")).first()[0]
-    assert new_table.join(old, list(old.columns), "left_semi").count() == old.count()
+    kept = new_table.where(F.col("city_id") <= old_max)
+    assert kept.exceptAll(old).count() == 0 and old.exceptAll(kept).count() == 0
     added = new_table.where(F.col("city_id") > old_max)
     pages = read_stored(spark, root, "city_pages")
     names = pages.select("city_name").distinct().join(old.select("city_name"), "city_name", "left_anti")
