@@ -50,3 +50,10 @@ def utc_offset_minutes(s: Column) -> Column:
 
 def to_utc(wall: Column, offset_minutes: Column) -> Column:
     return add_minutes(wall, -offset_minutes)
+
+
+def floor_time(ts: Column, seconds: int) -> Column:
+    """``ts`` rounded down to a multiple of ``seconds`` since midnight 1970-01-01 (no zone)."""
+    step = seconds * 1_000_000
+    micros = F.floor(epoch_micros(ts) / F.lit(step)).cast("long") * F.lit(step)
+    return F.timestamp_add("MICROSECOND", micros, _epoch())

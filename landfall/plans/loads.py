@@ -234,9 +234,22 @@ def flight_batch(arrival_replies: DataFrame, airports: DataFrame, city: DataFram
     return batch, rejects
 
 
-def merge_flights(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upserts a flight batch on (flight_num, arrival_time, arrival_icao); NULL numbers always insert."""
+def merge_flights(target: DataFrame, batch: DataFrame, skip_seen: bool = False) -> DataFrame:
+    """Upserts a flight batch on (flight_num, arrival_time, arrival_icao); NULL numbers always insert.
+
+    With ``skip_seen`` a number-less arrival whose reply element (airport,
+    fetch time, position) is already stored is not inserted again, so a
+    reply delivered twice to a stream adds its rows once.
+    """
     t = with_provenance(with_columns_of(target, schemas.FLIGHT_LOADED)).select(*FLIGHT_COLUMNS, *PROVENANCE)
+    if skip_seen:
+        seen = t.where(F.col("flight_num").isNull() & F.col("_fetched_at").isNotNull()).select(
+            "arrival_icao", "_fetched_at", "_position"
+        )
+        fresh_nulls = batch.where(F.col("flight_num").isNull()).join(
+            seen, ["arrival_icao", "_fetched_at", "_position"], "left_anti"
+        )
+        batch = batch.where(F.col("flight_num").isNotNull()).unionByName(fresh_nulls)
     return keys.upsert(
         t,
         batch,
@@ -248,7 +261,9 @@ def merge_flights(target: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def load_flights_into(wh: Warehouse, arrival_replies: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
+def load_flights_into(
+    wh: Warehouse, arrival_replies: DataFrame | None = None, batch_id: int | None = None, skip_seen: bool = False
+) -> DataFrame:
     """Parses arrival replies and upserts them into ``flight``; returns the current version.
 
     With no usable arrival the table is left as it is (no new version).
@@ -258,7 +273,7 @@ def load_flights_into(wh: Warehouse, arrival_replies: DataFrame | None = None, b
     _quarantine(wh, unusable_replies(ar, "arrival_replies"), rejects)
     if batch.isEmpty():
         return wh.read("flight")
-    return wh.write("flight", merge_flights(wh.read("flight"), batch), batch=batch_id)
+    return wh.write("flight", merge_flights(wh.read("flight"), batch, skip_seen), batch=batch_id)
 
 
 def load_flights(spark: SparkSession, root: str) -> DataFrame:

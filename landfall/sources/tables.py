@@ -118,7 +118,7 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def write_together(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_together(self, tables: dict[str, DataFrame], batch: int | None = None) -> dict[str, DataFrame]:
         """Writes new versions of several tables as one change.
 
         Each version folder carries a change id and counts only once the
@@ -130,7 +130,8 @@ class Warehouse:
         for name, df in tables.items():
             latest = self.latest(name)
             number = latest.number + 1 if latest else 1
-            paths[name] = f"{self.store}/{name}/v{number:08d}-t{change}"
+            suffix = f"-b{batch}" if batch is not None else ""
+            paths[name] = f"{self.store}/{name}/v{number:08d}{suffix}-t{change}"
             df.write.mode("errorifexists").parquet(paths[name])
         self.spark.createDataFrame([(change,)], "change string").write.parquet(f"{self.store}/_txn/{change}")
         return {name: self.spark.read.parquet(path) for name, path in paths.items()}
