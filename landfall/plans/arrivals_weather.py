@@ -105,15 +105,16 @@ WHERE NOT EXISTS (SELECT 1 FROM fw WHERE fw.flight_id = f.flight_id)
 """
 
 
-def arrivals_per_forecast_slot(spark: SparkSession, root: str, tolerance_minutes: int = 90) -> DataFrame:
-    """One row per forecast slot with the number of flights paired with it, as a demand signal.
+def slot_arrivals(
+    flight: DataFrame, airports: DataFrame, weather: DataFrame, measures: list[str], tolerance_minutes: int = 90
+) -> DataFrame:
+    """Every forecast slot with ``measures`` and the number of flights paired with it.
 
     The forecast side is the preserved side of an outer band join, so each
     slot is joined and counted in one pass with no second join back.
     """
-    flight, airports, weather = _tables(spark, root)
     fc = bandjoin.flights_by_city(flight.select("flight_id", "arrival_icao", "arrival_time"), airports)
-    slot_cols = ["weather_id", "city_id", "forecast_time", "outlook", "temperature", "rain_prob"]
+    slot_cols = ["weather_id", "city_id", "forecast_time", *measures]
     joined = bandjoin.band_join(
         fc.withColumnRenamed("city_id", "_city"),
         weather.select(*slot_cols).withColumnRenamed("city_id", "_city"),
@@ -123,12 +124,16 @@ def arrivals_per_forecast_slot(spark: SparkSession, root: str, tolerance_minutes
         tolerance_minutes,
         how="right",
     )
-    counted = joined.groupBy("weather_id", "_city", "forecast_time", "outlook", "temperature", "rain_prob").agg(
+    counted = joined.groupBy("weather_id", "_city", "forecast_time", *measures).agg(
         F.count("flight_id").alias("arrivals")
     )
-    return counted.select(
-        F.col("_city").alias("city_id"), "forecast_time", "arrivals", "outlook", "temperature", "rain_prob"
-    )
+    return counted.select(F.col("_city").alias("city_id"), "forecast_time", "arrivals", *measures)
+
+
+def arrivals_per_forecast_slot(spark: SparkSession, root: str, tolerance_minutes: int = 90) -> DataFrame:
+    """One row per forecast slot with the number of flights paired with it, as a demand signal."""
+    flight, airports, weather = _tables(spark, root)
+    return slot_arrivals(flight, airports, weather, ["outlook", "temperature", "rain_prob"], tolerance_minutes)
 
 
 ARRIVALS_PER_FORECAST_SLOT_SQL = f"""
