@@ -16,13 +16,26 @@ LOCAL_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2})(Z|[+-]\d{2}:\d{2})$"
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp (session zone plays no part)."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp.
+
+    Built from the calendar day and the wall-clock fields, which carry no
+    zone; ``timestamp_diff`` would first cast to a zoned timestamp in the
+    session zone and shift across daylight-saving changes.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        day * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
 
 
 def minutes_between(start: Column, end: Column) -> Column:
-    """Whole minutes from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("MINUTE", start, end)
+    """Whole minutes from ``start`` to ``end``, truncated towards zero (negative when ``end`` is earlier)."""
+    diff = epoch_micros(end) - epoch_micros(start)
+    return (F.signum(diff) * F.floor(F.abs(diff) / F.lit(60_000_000))).cast("long")
 
 
 def add_minutes(ts: Column, minutes: Column | int) -> Column:

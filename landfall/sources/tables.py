@@ -33,6 +33,16 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.STORED[name])
 
 
+CORE_TABLES = ["city", "population", "airports", "weather", "flight"]
+
+
+def create_tables(spark: SparkSession, root: str) -> None:
+    """Writes the five stored tables, empty and typed, as ``<root>/<table>.parquet``.
+    Refuses to overwrite existing tables."""
+    for name in CORE_TABLES:
+        empty_table(spark, name).write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
+
+
 class _Fs:
     """Thin access to the Hadoop file system of a path (works for local, HDFS, object stores)."""
 
@@ -136,8 +146,13 @@ class Warehouse:
         self.spark.createDataFrame([(change,)], "change string").write.parquet(f"{self.store}/_txn/{change}")
         return {name: self.spark.read.parquet(path) for name, path in paths.items()}
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Appends rows to a stored table without any duplicate check (a new version holding both)."""
+        current = self.read(name)
+        return self.write(name, current.unionByName(rows.select(*current.columns)))
+
     def append_rows(self, name: str, df: DataFrame) -> None:
-        """Appends rows to a log-like table (rejects, reports); each call is one more version."""
+        """Adds rows to a log-like table (rejects, reports); each call is one more version."""
         self.write(name, df)
 
     def read_all(self, name: str) -> DataFrame | None:

@@ -77,3 +77,20 @@ def test_requests_match_sql(spark, name, folder):
     job, sql = REQUESTS[name]
     root = data_dir(folder)
     assert_same(job(spark, root), sql, root)
+
+
+ZONE_SENSITIVE = [
+    "flight_weather", "flight_nearest_weather", "weather_at_arrival_daily", "flight_reschedules",
+    "weather_slot_gaps", "flatten_arrivals", "flight_weather_utc", "forecast_revisions",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_zone(spark, name):
+    job, sql = CASES[name]
+    root = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(job(spark, root), sql, root)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
