@@ -55,10 +55,17 @@ def usable(replies: DataFrame, feed: str) -> DataFrame:
     return classified(replies, feed).where(F.col("outcome") == "ok")
 
 
+def usable_of(replies: DataFrame, feed: str) -> DataFrame:
+    """Usable replies of a raw feed, or of a feed already passed through :func:`classified`."""
+    if "outcome" in replies.columns:
+        return replies.where(F.col("outcome") == "ok")
+    return usable(replies, feed)
+
+
 def reply_summary(replies: DataFrame, feed: str) -> DataFrame:
     """feed, request_key (as text), fetched_at, status, outcome, copies."""
     label, key = schemas.FEED_KEYS[feed]
-    c = classified(replies, feed)
+    c = replies if "outcome" in replies.columns else classified(replies, feed)
     return c.select(
         F.lit(label).alias("feed"),
         F.col(key).cast("string").alias("request_key"),
@@ -82,7 +89,7 @@ def forecast_elements(replies: DataFrame) -> DataFrame:
     Reasons: ``bad_time`` (dt_txt absent or not ``yyyy-MM-dd HH:mm:ss``) wins
     over ``empty_weather`` (weather absent or an empty array).
     """
-    u = usable(replies, "forecast_replies").select("city_id", "fetched_at", F.col("body"))
+    u = usable_of(replies, "forecast_replies").select("city_id", "fetched_at", F.col("body"))
     blocks = u.select(
         "city_id",
         "fetched_at",
@@ -131,7 +138,7 @@ def flatten_forecasts(replies: DataFrame) -> DataFrame:
 
 def flatten_airport_search(replies: DataFrame) -> DataFrame:
     """(city_name, fetched_at, position, arrival_icao) per item with a present, non-empty code."""
-    u = usable(replies, "airport_replies").select("city_name", "fetched_at", "body")
+    u = usable_of(replies, "airport_replies").select("city_name", "fetched_at", "body")
     items = u.select(
         "city_name",
         "fetched_at",
@@ -159,7 +166,7 @@ def arrival_elements(replies: DataFrame) -> DataFrame:
     """Every element of every usable arrivals reply, typed, with ``reject_reason``:
     ``no_time`` (scheduled local time absent or null) or ``bad_time`` (not
     ``yyyy-MM-dd HH:mm`` plus ``±hh:mm`` or ``Z``)."""
-    u = usable(replies, "arrival_replies").select("arrival_icao", "fetched_at", "body")
+    u = usable_of(replies, "arrival_replies").select("arrival_icao", "fetched_at", "body")
     elems = u.select(
         "arrival_icao",
         "fetched_at",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall import schemas
+from landfall.functions.times import epoch_micros
 from landfall.operators import bandjoin, replies
 from landfall.sources.tables import read_stored
 
@@ -371,3 +372,45 @@ WITH l AS (SELECT a.arrival_icao, a.city_id, c.city_name FROM airports a JOIN ci
 SELECT f.arrival_icao, f.fetched_at, f.position, f.flight_num, f.departure_icao, f.arrival_time, l.city_id, l.city_name
 FROM ({FLATTEN_ARRIVALS_SQL}) f LEFT JOIN l USING (arrival_icao)
 """
+
+
+# -- forecast skill --------------------------------------------------------------------
+
+
+def forecast_skill_by_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """How far ahead forecasts can be trusted: per city and lead day (forecast slot minus fetch
+    time, whole days), how earlier replies compare with the newest reply for the same slot.
+
+    For every slot, each reply older than the newest one is paired with the newest (an
+    equi-join on (city_id, forecast_time) of the flattened blocks with the latest-per-slot
+    table); temperature and rain-probability errors are averaged per lead day, NULLs ignored.
+    """
+    f = replies.flatten_forecasts(_feed(spark, root, "forecast_replies"))
+    newest = replies.latest_per_key(f, ["city_id", "forecast_time"], ["fetched_at", "position"]).select(
+        "city_id", "forecast_time",
+        F.col("fetched_at").alias("_nf"), F.col("temperature").alias("_nt"),
+        F.col("rain_prob").alias("_nr"), F.col("outlook").alias("_no"),
+    )
+    older = f.join(newest, ["city_id", "forecast_time"]).where(F.col("fetched_at") < F.col("_nf"))
+    lead = epoch_micros(F.col("forecast_time")) - epoch_micros(F.col("fetched_at"))
+    lead_day = F.floor(lead / F.lit(86_400_000_000)).cast("int")
+    return older.groupBy("city_id", lead_day.alias("lead_day")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(F.abs(F.col("temperature") - F.col("_nt"))).alias("mean_abs_temperature_error"),
+        F.avg(F.abs(F.col("rain_prob") - F.col("_nr"))).alias("mean_abs_rain_prob_error"),
+        F.avg(F.col("outlook").eqNullSafe(F.col("_no")).cast("double")).alias("same_outlook_share"),
+    )
+
+
+FORECAST_SKILL_BY_LEAD_TIME_SQL = f"""
+WITH f AS ({FLATTEN_FORECASTS_SQL}),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city_id, forecast_time ORDER BY fetched_at DESC, position DESC) AS rn
+                     FROM f) WHERE rn = 1)
+SELECT f.city_id, CAST(floor((epoch_us(f.forecast_time) - epoch_us(f.fetched_at)) / 86400000000) AS INTEGER) AS lead_day,
+       count(*) AS pairs, avg(abs(f.temperature - n.temperature)) AS mean_abs_temperature_error,
+       avg(abs(f.rain_prob - n.rain_prob)) AS mean_abs_rain_prob_error,
+       avg(CAST(f.outlook IS NOT DISTINCT FROM n.outlook AS DOUBLE)) AS same_outlook_share
+FROM f JOIN n ON f.city_id = n.city_id AND f.forecast_time = n.forecast_time
+WHERE f.fetched_at < n.fetched_at
+GROUP BY ALL
+"""

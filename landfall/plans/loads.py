@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from landfall import schemas
 from landfall.operators import bandjoin, keys, replies
 from landfall.plans.feeds import FLATTEN_ARRIVALS_SQL, FLATTEN_FORECASTS_SQL
+from landfall.session import materialize
 from landfall.sources.tables import Warehouse, read_stored
 
 PROVENANCE = ["_fetched_at", "_position"]
@@ -65,10 +66,13 @@ def _quarantine(wh: Warehouse, reply_rejects: DataFrame | None, element_rejects:
 # -- weather ---------------------------------------------------------------------------
 
 
-def weather_batch(forecast_replies: DataFrame, city: DataFrame) -> tuple[DataFrame, DataFrame]:
+def weather_batch(forecast_replies: DataFrame, city: DataFrame, once: bool = False) -> tuple[DataFrame, DataFrame]:
     """(batch, rejects): one row per (city_id, forecast_time) from the latest element, and
-    the elements that cannot load (bad blocks, unknown cities)."""
+    the elements that cannot load (bad blocks, unknown cities). ``once`` materializes the
+    parsed elements so both outputs share one parse."""
     elements = replies.forecast_elements(forecast_replies)
+    if once:
+        elements = materialize(elements)
     good = elements.where(F.col("reject_reason").isNull())
     known_ids = city.select("city_id").where(F.col("city_id").isNotNull()).distinct()
     known = good.join(known_ids, "city_id", "left_semi")
@@ -108,7 +112,8 @@ def merge_weather(target: DataFrame, batch: DataFrame) -> DataFrame:
 def load_weather_into(wh: Warehouse, forecast_replies: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
     """Parses forecast replies and upserts them into ``weather``; returns the new version."""
     fr = forecast_replies if forecast_replies is not None else wh.feed("forecast_replies")
-    batch, rejects = weather_batch(fr, wh.read("city"))
+    fr = materialize(replies.classified(fr, "forecast_replies"))
+    batch, rejects = weather_batch(fr, wh.read("city"), once=True)
     _quarantine(wh, unusable_replies(fr, "forecast_replies"), rejects)
     return wh.write("weather", merge_weather(wh.read("weather"), batch), batch=batch_id)
 
@@ -134,7 +139,7 @@ def weather_upsert_changes(spark: SparkSession, root: str) -> DataFrame:
 def airports_from_search(airport_replies: DataFrame, city: DataFrame) -> DataFrame:
     """One row per airport code from each city name's latest usable search reply; a code found
     for several city rows goes to the highest city id."""
-    usable = replies.usable(airport_replies, "airport_replies")
+    usable = replies.usable_of(airport_replies, "airport_replies")
     latest = usable.groupBy("city_name").agg(F.max("fetched_at").alias("fetched_at"))
     items = replies.flatten_airport_search(airport_replies).join(latest, ["city_name", "fetched_at"], "left_semi")
     pairs = items.select("city_name", "arrival_icao").distinct()
@@ -154,7 +159,7 @@ def orphaned_flights(flight: DataFrame, airports: DataFrame) -> DataFrame:
 
 def load_airports_into(wh: Warehouse) -> DataFrame:
     """Replaces ``airports`` from the latest search replies; reports flights left without an airport."""
-    ar = wh.feed("airport_replies")
+    ar = materialize(replies.classified(wh.feed("airport_replies"), "airport_replies"))
     new = airports_from_search(ar, wh.read("city")).select("arrival_icao", "city_id")
     _quarantine(wh, unusable_replies(ar, "airport_replies"), None)
     written = wh.write("airports", new)
@@ -207,10 +212,14 @@ def airport_names(airports: DataFrame, city: DataFrame) -> DataFrame:
     return top.join(city.select("city_id", "city_name"), "city_id", "left").select("arrival_icao", "city_name")
 
 
-def flight_batch(arrival_replies: DataFrame, airports: DataFrame, city: DataFrame) -> tuple[DataFrame, DataFrame]:
+def flight_batch(
+    arrival_replies: DataFrame, airports: DataFrame, city: DataFrame, once: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """(batch, rejects): parsed arrivals with their city name, one per non-null key (latest element);
-    number-less arrivals all stay."""
+    number-less arrivals all stay. ``once`` materializes the parsed elements."""
     elements = replies.arrival_elements(arrival_replies)
+    if once:
+        elements = materialize(elements)
     good = elements.where(F.col("reject_reason").isNull()).select(*replies.ARRIVAL_COLUMNS)
     named = good.join(bandjoin.broadcast_if_small(airport_names(airports, city)), "arrival_icao", "left")
     latest = replies.latest_per_key(named, FLIGHT_KEY, ["fetched_at", "position"], keep_null_keys=True)
@@ -269,7 +278,8 @@ def load_flights_into(
     With no usable arrival the table is left as it is (no new version).
     """
     ar = arrival_replies if arrival_replies is not None else wh.feed("arrival_replies")
-    batch, rejects = flight_batch(ar, wh.read("airports"), wh.read("city"))
+    ar = materialize(replies.classified(ar, "arrival_replies"))
+    batch, rejects = flight_batch(ar, wh.read("airports"), wh.read("city"), once=True)
     _quarantine(wh, unusable_replies(ar, "arrival_replies"), rejects)
     if batch.isEmpty():
         return wh.read("flight")

@@ -360,3 +360,27 @@ CITIES_WITHOUT_AIRPORTS_SQL = """
 SELECT city_id, city_name, latitude IS NOT NULL AND longitude IS NOT NULL AS has_coordinates
 FROM city c WHERE NOT EXISTS (SELECT 1 FROM airports a WHERE a.city_id = c.city_id)
 """
+
+
+def city_arrival_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, each city's share of all stored arrivals (through its airports), to split the
+    fleet between cities. A flight at an airport serving two cities counts for both; the day
+    total counts every flight row once."""
+    f = read_stored(spark, root, "flight").select("arrival_icao", F.to_date("arrival_time").alias("arrival_date"))
+    totals = f.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("day_flights"))
+    per_city = bandjoin.flights_by_city(f, read_stored(spark, root, "airports")).groupBy(
+        "city_id", "arrival_date"
+    ).agg(F.count(F.lit(1)).alias("flights"))
+    return per_city.join(totals, "arrival_date").select(
+        "city_id", "arrival_date", "flights", "day_flights", (F.col("flights") / F.col("day_flights")).alias("share")
+    )
+
+
+CITY_ARRIVAL_SHARE_DAILY_SQL = """
+WITH a AS (SELECT DISTINCT arrival_icao, city_id FROM airports WHERE city_id IS NOT NULL),
+t AS (SELECT CAST(arrival_time AS DATE) AS arrival_date, count(*) AS day_flights FROM flight GROUP BY ALL),
+c AS (SELECT a.city_id, CAST(f.arrival_time AS DATE) AS arrival_date, count(*) AS flights
+      FROM flight f JOIN a USING (arrival_icao) GROUP BY ALL)
+SELECT c.city_id, c.arrival_date, c.flights, t.day_flights, c.flights / t.day_flights AS share
+FROM c JOIN t USING (arrival_date)
+"""

@@ -49,3 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/landfall/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Writes ``df`` once to the shared checkpoint folder and cuts its lineage.
+
+    Used where one result feeds several writes, so that the work behind it
+    runs once and a lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

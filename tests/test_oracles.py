@@ -37,6 +37,8 @@ CASES = {
     "conform_violations": (ig.conform_violations, ig.CONFORM_VIOLATIONS_SQL),
     "airports_within_radius": (geo.airports_within_radius, geo.AIRPORTS_WITHIN_RADIUS_SQL),
     "metro_clusters": (geo.metro_clusters, geo.METRO_CLUSTERS_SQL),
+    "forecast_skill_by_lead_time": (fd.forecast_skill_by_lead_time, fd.FORECAST_SKILL_BY_LEAD_TIME_SQL),
+    "city_arrival_share_daily": (sr.city_arrival_share_daily, sr.CITY_ARRIVAL_SHARE_DAILY_SQL),
     "flatten_forecasts": (fd.flatten_forecasts, fd.FLATTEN_FORECASTS_SQL),
     "flatten_arrivals": (fd.flatten_arrivals, fd.FLATTEN_ARRIVALS_SQL),
     "flatten_airport_search": (fd.flatten_airport_search, fd.FLATTEN_AIRPORT_SEARCH_SQL),
