@@ -34,20 +34,36 @@ def parsed(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def outcome(feed: str, status: Column, body: Column) -> Column:
-    """``http_error`` (status not 200), ``bad_json``, ``no_list`` (forecast without an array list) or ``ok``."""
+DOC = "_doc"
+
+
+def outcome_of(feed: str, status: Column, doc: Column | None) -> Column:
+    """Outcome from the status and the parsed body (``doc``, NULL when the body is not JSON)."""
     o = F.when(status != 200, "http_error")
     if feed in JSON_FEEDS:
-        v = parsed(body)
-        o = o.when(v.isNull(), "bad_json")
+        o = o.when(doc.isNull(), "bad_json")
         if feed == "forecast_replies":
-            o = o.when(_vget(v, "$.list", "array<variant>").isNull(), "no_list")
+            o = o.when(_vget(doc, "$.list", "array<variant>").isNull(), "no_list")
     return o.otherwise("ok")
 
 
+def outcome(feed: str, status: Column, body: Column) -> Column:
+    """``http_error`` (status not 200), ``bad_json``, ``no_list`` (forecast without an array list) or ``ok``."""
+    return outcome_of(feed, status, parsed(body) if feed in JSON_FEEDS else None)
+
+
 def classified(replies: DataFrame, feed: str) -> DataFrame:
-    """Distinct replies of one feed with their ``outcome`` and ``copies``."""
-    return distinct_replies(replies).withColumn("outcome", outcome(feed, F.col("status"), F.col("body")))
+    """Distinct replies of one feed with their ``outcome`` and ``copies``. JSON feeds also carry
+    the parsed body (``_doc``) so that later steps do not parse it again."""
+    d = distinct_replies(replies)
+    if feed in JSON_FEEDS:
+        d = d.withColumn(DOC, parsed(F.col("body")))
+        return d.withColumn("outcome", outcome_of(feed, F.col("status"), F.col(DOC)))
+    return d.withColumn("outcome", outcome_of(feed, F.col("status"), None))
+
+
+def _doc_of(df: DataFrame) -> Column:
+    return F.col(DOC) if DOC in df.columns else parsed(F.col("body"))
 
 
 def usable(replies: DataFrame, feed: str) -> DataFrame:
@@ -89,11 +105,11 @@ def forecast_elements(replies: DataFrame) -> DataFrame:
     Reasons: ``bad_time`` (dt_txt absent or not ``yyyy-MM-dd HH:mm:ss``) wins
     over ``empty_weather`` (weather absent or an empty array).
     """
-    u = usable_of(replies, "forecast_replies").select("city_id", "fetched_at", F.col("body"))
+    u = usable_of(replies, "forecast_replies")
     blocks = u.select(
         "city_id",
         "fetched_at",
-        F.posexplode(_vget(parsed(F.col("body")), "$.list", "array<variant>")).alias("position", "e"),
+        F.posexplode(_vget(_doc_of(u), "$.list", "array<variant>")).alias("position", "e"),
     )
     e = F.col("e")
     weather = _vget(e, "$.weather", "array<variant>")
@@ -138,11 +154,11 @@ def flatten_forecasts(replies: DataFrame) -> DataFrame:
 
 def flatten_airport_search(replies: DataFrame) -> DataFrame:
     """(city_name, fetched_at, position, arrival_icao) per item with a present, non-empty code."""
-    u = usable_of(replies, "airport_replies").select("city_name", "fetched_at", "body")
+    u = usable_of(replies, "airport_replies")
     items = u.select(
         "city_name",
         "fetched_at",
-        F.posexplode(_vget(parsed(F.col("body")), "$.items", "array<variant>")).alias("position", "e"),
+        F.posexplode(_vget(_doc_of(u), "$.items", "array<variant>")).alias("position", "e"),
     )
     code = _vget(F.col("e"), "$.icao", "string")
     return items.where(code.isNotNull() & (code != "")).select(
@@ -166,11 +182,11 @@ def arrival_elements(replies: DataFrame) -> DataFrame:
     """Every element of every usable arrivals reply, typed, with ``reject_reason``:
     ``no_time`` (scheduled local time absent or null) or ``bad_time`` (not
     ``yyyy-MM-dd HH:mm`` plus ``±hh:mm`` or ``Z``)."""
-    u = usable_of(replies, "arrival_replies").select("arrival_icao", "fetched_at", "body")
+    u = usable_of(replies, "arrival_replies")
     elems = u.select(
         "arrival_icao",
         "fetched_at",
-        F.posexplode(_vget(parsed(F.col("body")), "$.arrivals", "array<variant>")).alias("position", "e"),
+        F.posexplode(_vget(_doc_of(u), "$.arrivals", "array<variant>")).alias("position", "e"),
     )
     e = F.col("e")
     local = _vget(e, "$.arrival.scheduledTime.local", "string")
