@@ -178,11 +178,18 @@ def departure_code(e: Column) -> Column:
     )
 
 
-def arrival_elements(replies: DataFrame) -> DataFrame:
+def usable_rows(replies: DataFrame, feed: str) -> DataFrame:
+    """Usable reply rows without de-duplication (for streams, where state absorbs repeats)."""
+    doc = parsed(F.col("body"))
+    return replies.withColumn(DOC, doc).where(outcome_of(feed, F.col("status"), F.col(DOC)) == "ok")
+
+
+def arrival_elements(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every element of every usable arrivals reply, typed, with ``reject_reason``:
     ``no_time`` (scheduled local time absent or null) or ``bad_time`` (not
-    ``yyyy-MM-dd HH:mm`` plus ``±hh:mm`` or ``Z``)."""
-    u = usable_of(replies, "arrival_replies")
+    ``yyyy-MM-dd HH:mm`` plus ``±hh:mm`` or ``Z``). ``dedupe=False`` keeps a
+    reply landed twice as two rows."""
+    u = usable_of(replies, "arrival_replies") if dedupe else usable_rows(replies, "arrival_replies")
     elems = u.select(
         "arrival_icao",
         "fetched_at",

@@ -7,17 +7,18 @@
   hour and are never dropped.
 * ``stream_arrivals_per_slot`` and ``stream_flight_weather`` need "latest
   reply wins" per flight key, which can move a flight to another window or
-  replace its pairs. They keep a state table of the latest parsed arrival
-  per key (number-less arrivals kept once per reply element) and an output
-  table, both rewritten per micro-batch as one change tagged with the
-  batch id.
+  replace its pairs. The latest element per key lives in Spark's state store
+  (``applyInPandasWithState``), which emits +1/-1 changes; each micro-batch
+  appends only its own changes (window counts, new pairs, retracted
+  elements), tagged with the batch id, so the work per batch follows the
+  batch, not the table.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
@@ -84,41 +85,60 @@ def stream_reply_status(spark: SparkSession, root: str) -> DataFrame:
 # -- latest arrivals -------------------------------------------------------------------
 
 ARRIVAL_STATE_COLUMNS = replies.ARRIVAL_COLUMNS
+DELTA_SCHEMA = (
+    "delta int, arrival_icao string, fetched_at timestamp_ntz, position int, flight_num string, "
+    "departure_icao string, arrival_time timestamp_ntz, utc_offset_minutes int, arrival_time_utc timestamp_ntz"
+)
+STATE_SCHEMA = (
+    "fetched_at timestamp_ntz, position int, arrival_icao string, flight_num string, departure_icao string, "
+    "arrival_time timestamp_ntz, utc_offset_minutes int, arrival_time_utc timestamp_ntz"
+)
+_FIELDS = ["fetched_at", "position", "arrival_icao", "flight_num", "departure_icao", "arrival_time",
+           "utc_offset_minutes", "arrival_time_utc"]
+
+
+def _latest_element(key, batches, state):
+    """Per flight key: keep the newest (fetched_at, position) element in state and emit -1 for
+    the element it replaces and +1 for itself; an element no newer than the state emits nothing."""
+    import pandas as pd
+
+    best = None
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        top = pdf.sort_values(["fetched_at", "position"]).iloc[-1]
+        if best is None or (top["fetched_at"], top["position"]) > (best["fetched_at"], best["position"]):
+            best = top
+    if best is None:
+        return
+    rows = []
+    if state.exists:
+        old = dict(zip(_FIELDS, state.get))
+        if (pd.Timestamp(best["fetched_at"]), int(best["position"])) <= (pd.Timestamp(old["fetched_at"]), int(old["position"])):
+            return
+        rows.append({"delta": -1, **old})
+    new = {f: best[f] for f in _FIELDS}
+    rows.append({"delta": 1, **new})
+    state.update(tuple(None if pd.isna(new[f]) else new[f] for f in _FIELDS))
+    yield pd.DataFrame.from_records(rows, columns=["delta", *ARRIVAL_STATE_COLUMNS])
 
 
-def merge_latest_arrivals(state: DataFrame, batch_rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new state, winners, superseded keys) after applying parsed arrivals to the state.
+def arrival_deltas(arrival_stream: DataFrame) -> DataFrame:
+    """+1/-1 changes of the set of current arrivals, from a stream of arrival replies.
 
-    A numbered key is replaced only by a strictly newer (fetched_at, position);
-    a number-less arrival is added once per reply element.
+    Grouped by flight key in Spark's state store; a number-less arrival is its own key (its
+    reply element), so it is added once even if its reply lands twice.
     """
-    b = replies.latest_per_key(batch_rows, ARRIVAL_KEY, ["fetched_at", "position"], keep_null_keys=True)
-    numbered = F.col("flight_num").isNotNull()
-    seen_nulls = state.where(~numbered).select(*ELEMENT_ID)
-    new_nulls = b.where(~numbered).join(seen_nulls, ELEMENT_ID, "left_anti")
-    stored = state.where(numbered).select(
-        *ARRIVAL_KEY, F.col("fetched_at").alias("_sf"), F.col("position").alias("_sp")
+    a = replies.arrival_elements(arrival_stream, dedupe=False).where(F.col("reject_reason").isNull()).select(
+        *ARRIVAL_STATE_COLUMNS
     )
-    j = b.where(numbered).join(stored, ARRIVAL_KEY, "left")
-    newer = F.struct("fetched_at", "position") > F.struct(F.col("_sf").alias("fetched_at"), F.col("_sp").alias("position"))
-    keyed_winners = j.where(F.col("_sf").isNull() | newer).select(*ARRIVAL_STATE_COLUMNS)
-    superseded = keyed_winners.select(*ARRIVAL_KEY)
-    new_state = (
-        state.where(numbered)
-        .join(superseded, ARRIVAL_KEY, "left_anti")
-        .unionByName(keyed_winners)
-        .unionByName(state.where(~numbered))
-        .unionByName(new_nulls.select(*ARRIVAL_STATE_COLUMNS))
+    element = F.when(
+        F.col("flight_num").isNull(),
+        F.concat_ws("#", F.col("arrival_icao"), F.col("fetched_at").cast("string"), F.col("position").cast("string")),
     )
-    winners = keyed_winners.unionByName(new_nulls.select(*ARRIVAL_STATE_COLUMNS))
-    return new_state, winners, superseded
-
-
-def _empty_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "arrival_icao string, fetched_at timestamp_ntz, position int, flight_num string, departure_icao string, "
-        "arrival_time timestamp_ntz, utc_offset_minutes int, arrival_time_utc timestamp_ntz",
+    keyed = a.withColumn("_element", element)
+    return keyed.groupBy("_element", "flight_num", "arrival_time", "arrival_icao").applyInPandasWithState(
+        _latest_element, DELTA_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
     )
 
 
@@ -126,17 +146,11 @@ PAIR_COLUMNS = [
     "arrival_icao", "fetched_at", "position", "flight_num", "arrival_time_utc",
     "city_id", "forecast_time", "outlook", "temperature", "rain_prob",
 ]
+ELEMENT = ["arrival_icao", "fetched_at", "position"]
 
 
-def _pairs(arrivals: DataFrame, airports: DataFrame, weather: DataFrame, tolerance_minutes: int) -> DataFrame:
-    p = bandjoin.flight_weather(
-        arrivals.select(*PAIR_COLUMNS[:5], F.col("arrival_time").alias("_arrival_time")),
-        airports,
-        weather,
-        tolerance_minutes,
-        time_col="arrival_time_utc",
-    )
-    return p.select(*PAIR_COLUMNS, "_arrival_time")
+def window_start(ts: Column, hours: int = 3) -> Column:
+    return floor_time(ts, hours * 3600)
 
 
 def stream_latest_arrivals_into(
@@ -146,39 +160,65 @@ def stream_latest_arrivals_into(
     max_files_per_batch: int | None = None,
     tolerance_minutes: int = 90,
 ) -> None:
-    """Streams arrival replies into the ``latest_arrivals`` state and the ``arrival_weather``
-    output (pairs of the current arrivals with forecasts on UTC time)."""
+    """Streams arrival replies through the latest-arrival state and records, per micro-batch:
+
+    * ``arrival_slot_deltas``: the change of arrivals per airport and 3-hour UTC window;
+    * ``arrival_weather_log``: pairs of newly current arrivals with forecasts on UTC time;
+    * ``arrival_retractions``: elements that stopped being current (their pairs no longer count).
+
+    All three are append-only and tagged with the batch id, so a replayed batch is skipped.
+    """
     spark = wh.spark
     airports, weather = wh.read("airports"), wh.read("weather")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if wh.has_batch("latest_arrivals", batch_id):
+    def apply(deltas: DataFrame, batch_id: int) -> None:
+        if wh.has_batch("arrival_slot_deltas", batch_id):
             return
-        batch.persist()
+        deltas.persist()
         try:
-            state = wh.read("latest_arrivals") if wh.latest("latest_arrivals") else _empty_state(spark)
-            out_cols = [*PAIR_COLUMNS, "_arrival_time"]
-            output = (
-                wh.read("arrival_weather")
-                if wh.latest("arrival_weather")
-                else _pairs(_empty_state(spark), airports, weather, tolerance_minutes)
+            timed = deltas.where(F.col("arrival_time_utc").isNotNull())
+            slots = timed.groupBy("arrival_icao", window_start(F.col("arrival_time_utc")).alias("window_start")).agg(
+                F.sum("delta").cast("long").alias("arrivals")
+            )
+            added = deltas.where(F.col("delta") > 0)
+            pairs = bandjoin.flight_weather(
+                added.select(*PAIR_COLUMNS[:5]), airports, weather, tolerance_minutes, time_col="arrival_time_utc"
+            ).select(*PAIR_COLUMNS)
+            retracted = deltas.where(F.col("delta") < 0).select(*ELEMENT)
+            wh.write_together(
+                {"arrival_weather_log": pairs, "arrival_retractions": retracted, "arrival_slot_deltas": slots},
+                batch=batch_id,
             )
-            new_state, winners, superseded = merge_latest_arrivals(state, replies.flatten_arrivals(batch))
-            gone = superseded.withColumnRenamed("arrival_time", "_arrival_time")
-            kept = output.join(gone, ["flight_num", "_arrival_time", "arrival_icao"], "left_anti")
-            new_output = kept.unionByName(_pairs(winners, airports, weather, tolerance_minutes)).select(*out_cols)
-            wh.write_together({"latest_arrivals": new_state, "arrival_weather": new_output}, batch=batch_id)
         finally:
-            batch.unpersist()
+            deltas.unpersist()
 
-    stream = feed_stream(spark, folder, "arrival_replies", pattern, max_files_per_batch)
+    stream = arrival_deltas(feed_stream(spark, folder, "arrival_replies", pattern, max_files_per_batch))
     run_until_caught_up(stream, apply, f"{wh.store}/_checkpoints/latest_arrivals")
 
 
-def arrivals_per_slot(latest_arrivals: DataFrame, hours: int = 3) -> DataFrame:
-    a = latest_arrivals.where(F.col("arrival_time_utc").isNotNull())
-    return a.groupBy("arrival_icao", floor_time(F.col("arrival_time_utc"), hours * 3600).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("arrivals")
+def current_arrival_weather(wh: Warehouse) -> DataFrame:
+    """Pairs of the arrivals that are current now: the pair log without retracted elements."""
+    log = wh.read_all("arrival_weather_log")
+    if log is None:
+        return wh.spark.createDataFrame([], _pair_schema())
+    gone = wh.read_all("arrival_retractions")
+    return log if gone is None else log.join(gone.distinct(), ELEMENT, "left_anti")
+
+
+def current_arrivals_per_slot(wh: Warehouse) -> DataFrame:
+    """Arrivals per airport and window: the sum of all recorded changes, windows with arrivals only."""
+    deltas = wh.read_all("arrival_slot_deltas")
+    if deltas is None:
+        return wh.spark.createDataFrame([], "arrival_icao string, window_start timestamp_ntz, arrivals long")
+    total = deltas.groupBy("arrival_icao", "window_start").agg(F.sum("arrivals").cast("long").alias("arrivals"))
+    return total.where(F.col("arrivals") > 0)
+
+
+def _pair_schema() -> str:
+    return (
+        "arrival_icao string, fetched_at timestamp_ntz, position int, flight_num string, "
+        "arrival_time_utc timestamp_ntz, city_id long, forecast_time timestamp_ntz, outlook string, "
+        "temperature double, rain_prob double"
     )
 
 
@@ -186,14 +226,14 @@ def stream_arrivals_per_slot(spark: SparkSession, root: str) -> DataFrame:
     """Expected arrivals per airport and 3-hour UTC window, from the arrival replies streamed under ``root``."""
     wh = Warehouse.scratch(spark, root, "stream_arrivals_per_slot")
     stream_latest_arrivals_into(wh, root)
-    return arrivals_per_slot(wh.read("latest_arrivals"))
+    return current_arrivals_per_slot(wh)
 
 
 def stream_flight_weather(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals streamed from the replies under ``root`` paired with forecasts on UTC time."""
     wh = Warehouse.scratch(spark, root, "stream_flight_weather")
     stream_latest_arrivals_into(wh, root)
-    return wh.read("arrival_weather").select(*PAIR_COLUMNS)
+    return current_arrival_weather(wh).select(*PAIR_COLUMNS)
 
 
 STREAM_REPLY_STATUS_SQL = """

@@ -62,8 +62,9 @@ def test_streams_resume_after_a_stop(spark):
     flights = sloads.stream_flights_into(wh, landing, "arrival_replies-*.parquet", max_files_per_batch=2)
     monitors.stream_latest_arrivals_into(wh, landing, "arrival_replies-*.parquet", max_files_per_batch=2)
     assert_same(flights.select(*loads.FLIGHT_COLUMNS), loads.LOAD_FLIGHTS_SQL, root, ignore=("flight_id",))
-    pairs = wh.read("arrival_weather").select(*monitors.PAIR_COLUMNS)
+    pairs = monitors.current_arrival_weather(wh).select(*monitors.PAIR_COLUMNS)
     assert_same(pairs, monitors.STREAM_FLIGHT_WEATHER_SQL, root)
+    assert_same(monitors.current_arrivals_per_slot(wh), monitors.STREAM_ARRIVALS_PER_SLOT_SQL, root)
     # a batch applied again (as after a crash before its commit) changes nothing
     versions = len(wh.versions("flight"))
     batch = wh.versions("flight")[-1].batch
