@@ -16,32 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.times import add_minutes, epoch_micros, minutes_between
+from landfall.operators.sizing import broadcast_if_small
 
 WEATHER_MEASURES = ["outlook", "temperature", "feels_like", "wind_speed", "rain_prob"]
 BIN = "_band_bin"
 
-# Dimension sides estimated at or under this size are broadcast; larger ones are shuffled.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (from file sizes and column widths; an upper
-    bound for filters and aggregates over them), or None if it cannot tell."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Broadcasts ``df`` only when its estimated size is at most ``max_bytes``; otherwise the
-    join shuffles both sides (and AQE may still switch to a broadcast at run time)."""
-    size = estimated_bytes(df)
-    if size is not None and size <= max_bytes:
-        return F.broadcast(df)
-    return df
-
-
 def airport_cities(airports: DataFrame) -> DataFrame:
     """The distinct (arrival_icao, city_id) links; NULL on either side never matches."""
     return (

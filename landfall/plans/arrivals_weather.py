@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.sizing import broadcast_if_small
 from landfall.operators import bandjoin
 from landfall.sources.tables import read_stored
 
@@ -83,7 +84,7 @@ def unmatched_flights(spark: SparkSession, root: str, tolerance_minutes: int = 9
     cols = ["flight_id", "arrival_icao", "arrival_time"]
     nearest = bandjoin.nearest_weather(flight.select(*cols), airports, weather, cols, tolerance_minutes)
     unmatched = nearest.where(F.col("forecast_time").isNull()).select(*cols)
-    flagged = unmatched.join(bandjoin.broadcast_if_small(airport_flags), "arrival_icao", "left")
+    flagged = unmatched.join(broadcast_if_small(airport_flags), "arrival_icao", "left")
     reason = (
         F.when(F.col("has_weather").isNull(), "no_airport")
         .when(~F.col("has_weather"), "no_weather")

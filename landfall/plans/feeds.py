@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall import schemas
 from landfall.functions.times import epoch_micros
+from landfall.operators.sizing import broadcast_if_small
 from landfall.operators import bandjoin, replies
 from landfall.sources.tables import read_stored
 
@@ -361,7 +362,7 @@ def flights_with_city(spark: SparkSession, root: str) -> DataFrame:
     """Parsed arrivals with the cities their airport serves; arrivals without one keep NULLs."""
     a = replies.flatten_arrivals(_feed(spark, root, "arrival_replies"))
     links = airport_city_names(read_stored(spark, root, "airports"), read_stored(spark, root, "city"))
-    j = a.join(bandjoin.broadcast_if_small(links), "arrival_icao", "left")
+    j = a.join(broadcast_if_small(links), "arrival_icao", "left")
     return j.select(
         "arrival_icao", "fetched_at", "position", "flight_num", "departure_icao", "arrival_time", "city_id", "city_name"
     )

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
+from landfall.operators.sizing import broadcast_if_small
 from landfall.operators import bandjoin, keys, replies
 from landfall.plans.feeds import FLATTEN_ARRIVALS_SQL, FLATTEN_FORECASTS_SQL
 from landfall.session import materialize
@@ -221,7 +222,7 @@ def flight_batch(
     if once:
         elements = materialize(elements)
     good = elements.where(F.col("reject_reason").isNull()).select(*replies.ARRIVAL_COLUMNS)
-    named = good.join(bandjoin.broadcast_if_small(airport_names(airports, city)), "arrival_icao", "left")
+    named = good.join(broadcast_if_small(airport_names(airports, city)), "arrival_icao", "left")
     latest = replies.latest_per_key(named, FLIGHT_KEY, ["fetched_at", "position"], keep_null_keys=True)
     batch = latest.select(
         "flight_num",
