@@ -14,7 +14,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall import schemas
 from landfall.session import scratch_folder
@@ -151,10 +150,6 @@ class Warehouse:
         current = self.read(name)
         return self.write(name, current.unionByName(rows.select(*current.columns)))
 
-    def append_rows(self, name: str, df: DataFrame) -> None:
-        """Adds rows to a log-like table (rejects, reports); each call is one more version."""
-        self.write(name, df)
-
     def read_all(self, name: str) -> DataFrame | None:
         """Every version of a log-like table, unioned; None if nothing was written."""
         versions = self.versions(name)
@@ -162,6 +157,3 @@ class Warehouse:
             return None
         return self.spark.read.parquet(*[v.path for v in versions])
 
-
-def with_batch_column(df: DataFrame, batch: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch).cast("long"))

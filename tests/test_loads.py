@@ -73,3 +73,21 @@ def test_daily_refresh_pairs_new_tables(spark):
      AND f.arrival_time BETWEEN w.forecast_time - INTERVAL 90 MINUTE AND w.forecast_time + INTERVAL 90 MINUTE
     """
     assert_same(out, sql, root, ignore=("flight_id",))
+
+
+def test_two_daily_runs_equal_one_load(spark):
+    root = data_dir("sf0.01")
+    feed = read_stored(spark, root, "forecast_replies")
+    cut = feed.select(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY fetched_at)")).first()[0]
+    wh = Warehouse.scratch(spark, root, "test-two-runs")
+    loads.load_weather_into(wh, forecast_replies=feed.where(F.col("fetched_at") <= cut))
+    # the second run brings newer replies and, like a late delivery, some of the first run's again
+    late = feed.where(F.col("fetched_at") <= cut).sample(fraction=0.2, seed=3)
+    two = loads.load_weather_into(wh, forecast_replies=feed.where(F.col("fetched_at") > cut).unionByName(late))
+    one = loads.load_weather(spark, root)
+    cols = ["city_id", "forecast_time", "outlook", "temperature", "feels_like", "wind_speed", "rain_prob"]
+    a, b = two.select(*cols), one.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    stored = read_stored(spark, root, "weather").select("city_id", "forecast_time", "weather_id")
+    kept = two.join(stored, ["city_id", "forecast_time", "weather_id"], "left_semi").count()
+    assert kept == stored.count()
