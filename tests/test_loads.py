@@ -78,7 +78,8 @@ def test_daily_refresh_pairs_new_tables(spark):
 def test_two_daily_runs_equal_one_load(spark):
     root = data_dir("sf0.01")
     feed = read_stored(spark, root, "forecast_replies")
-    cut = feed.select(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY fetched_at)")).first()[0]
+    lo, hi = feed.select(F.min("fetched_at"), F.max("fetched_at")).first()
+    cut = lo + (hi - lo) / 2
     wh = Warehouse.scratch(spark, root, "test-two-runs")
     loads.load_weather_into(wh, forecast_replies=feed.where(F.col("fetched_at") <= cut))
     # the second run brings newer replies and, like a late delivery, some of the first run's again
