@@ -65,7 +65,7 @@ class Element:
     def texts(self) -> list[str]:
         out = []
         for node in self.iter():
-            if isinstance(node, Text) and not _in_non_text(node):
+            if isinstance(node, Text) and not in_non_text(node):
                 out.append(node.value)
         return out
 
@@ -105,7 +105,8 @@ class Element:
         return None
 
 
-def _in_non_text(node: Text) -> bool:
+def in_non_text(node: Text) -> bool:
+    """Whether a text sits inside script, style or template (not page text)."""
     parent = node.parent
     while parent is not None:
         if parent.name in NON_TEXT_ELEMENTS:

@@ -46,7 +46,7 @@ def read_page(body: str) -> dict:
 
     order = html.document_order(root)
     for i, node in enumerate(order):
-        if isinstance(node, html.Text) and node.value == "Population" and not html._in_non_text(node):
+        if isinstance(node, html.Text) and node.value == "Population" and not html.in_non_text(node):
             for later in order[i + 1 :]:
                 if isinstance(later, html.Element) and later.name == "td":
                     out["primary_td"] = later.text()

@@ -300,9 +300,7 @@ def flight_upsert_changes(spark: SparkSession, root: str) -> DataFrame:
     )
     target = read_stored(spark, root, "flight")
     preview = keys.changes_preview(target, batch, FLIGHT_KEY, ["departure_icao", "city_name"])
-    return preview.select(
-        *FLIGHT_KEY[:3], "departure_icao", "old_departure_icao", "action"
-    ).select("flight_num", "arrival_time", "arrival_icao", "departure_icao", "old_departure_icao", "action")
+    return preview.select("flight_num", "arrival_time", "arrival_icao", "departure_icao", "old_departure_icao", "action")
 
 
 # -- cascade ---------------------------------------------------------------------------

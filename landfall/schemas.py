@@ -102,28 +102,3 @@ FEED_KEYS = {
     "arrival_replies": ("arrival", "arrival_icao"),
     "city_pages": ("page", "city_name"),
 }
-
-# Reply payloads, read with from_json. Only the fields the loads use are declared;
-# whether a leaf was absent or JSON null is read separately where it matters.
-FORECAST_BODY = T.StructType(
-    [
-        T.StructField(
-            "list",
-            T.ArrayType(
-                _struct(
-                    ("dt_txt", T.StringType()),
-                    ("weather", T.ArrayType(_struct(("description", T.StringType())))),
-                    ("main", _struct(("temp", T.DoubleType()), ("feels_like", T.DoubleType()))),
-                    ("wind", _struct(("speed", T.DoubleType()))),
-                    ("pop", T.DoubleType()),
-                )
-            ),
-        )
-    ]
-)
-
-AIRPORT_BODY = T.StructType([T.StructField("items", T.ArrayType(_struct(("icao", T.StringType()))))])
-
-# Arrival elements stay raw JSON text so that an absent key and a JSON null
-# can be told apart (departure_icao is 'N/D' for one and NULL for the other).
-ARRIVAL_BODY = T.StructType([T.StructField("arrivals", T.ArrayType(T.StringType()))])
