@@ -10,6 +10,7 @@ from landfall.plans import feeds as fd
 from landfall.plans import geography as geo
 from landfall.plans import integrity as ig
 from landfall.plans import stored_reports as sr
+from landfall.sources import requests as rq
 
 CASES = {
     "flight_weather": (aw.flight_weather, aw.FLIGHT_WEATHER_SQL),
@@ -63,8 +64,6 @@ def test_matches_sql(spark, name, folder):
     assert_same(job(spark, root), sql, root)
 
 
-from landfall.sources import requests as rq  # noqa: E402
-
 REQUESTS = {
     "city_page_requests": (rq.city_page_requests, rq.CITY_PAGE_REQUESTS_SQL),
     "forecast_requests": (rq.forecast_requests, rq.FORECAST_REQUESTS_SQL),
