@@ -3,11 +3,14 @@
 Spark plans ``a.key = b.key AND a.t BETWEEN b.s - tol AND b.s + tol`` as an
 equi-join on ``key`` with the range as a residual filter, so every flight of
 a city meets every forecast of that city. Instead both sides get a time bin
-of width ``2 * tol``: a forecast at ``s`` lies in bin ``floor(s / w)``, and a
-flight at ``t`` can only match forecasts in the bins from ``floor((t - tol) / w)``
-to ``floor((t + tol) / w)`` (at most two). The join is then an equi-join on
-``(key, bin)`` that shuffles on a high-cardinality key, followed by the exact
-``BETWEEN``. A forecast sits in exactly one bin, so no pair is produced twice.
+of width ``w = 2 * tol``: each flight sits in the one bin ``floor(t / w)``,
+and each forecast is copied into the bins its window ``[s - tol, s + tol]``
+touches, from ``floor((s - tol) / w)`` to ``floor((s + tol) / w)`` (at most
+two). The join is then an equi-join on ``(key, bin)``, a high-cardinality
+key that spreads a busy city over all its time bins, followed by the exact
+``BETWEEN``. A flight has one bin and a forecast at most one copy per bin,
+so no pair is produced twice. Copying the forecast side, the smaller one,
+keeps the shuffled volume at flights + 2 x forecasts.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def flights_by_city(flight: DataFrame, airports: DataFrame, how: str = "inner")
 
 
 def with_probe_bins(df: DataFrame, time_col: str, tolerance_minutes: int) -> DataFrame:
-    """One row per bin a time can match in (rows with a NULL time keep one row with a NULL bin)."""
+    """One row per bin the window ``[t - tol, t + tol]`` touches (a NULL time keeps one row, NULL bin)."""
     tol = tolerance_minutes * 60_000_000
     width = 2 * tol
     t = epoch_micros(F.col(time_col))
@@ -61,12 +64,15 @@ def band_join(
 ) -> DataFrame:
     """Rows of ``left`` and ``right`` with equal ``keys`` and ``right_time - tol <= left_time <= right_time + tol``.
 
-    Returns ``left``'s columns followed by ``right``'s non-key columns. With
-    ``how='left'`` a left row without a partner appears with NULLs, once per
-    probed bin; callers aggregate per left row.
+    ``left`` rows keep one time bin; ``right`` rows are copied into the bins
+    their window touches, so ``right`` should be the smaller side. Returns
+    ``left``'s columns followed by ``right``'s non-key columns. With
+    ``how='right'`` a right row without a partner appears with NULLs once per
+    copy; callers aggregate per right row.
     """
-    lb = with_probe_bins(left, left_time, tolerance_minutes).alias("_l")
-    rb = with_home_bin(right.where(F.col(right_time).isNotNull()), right_time, tolerance_minutes).alias("_r")
+    lb = with_home_bin(left.where(F.col(left_time).isNotNull()) if how in ("inner", "right") else left,
+                       left_time, tolerance_minutes).alias("_l")
+    rb = with_probe_bins(right.where(F.col(right_time).isNotNull()), right_time, tolerance_minutes).alias("_r")
     cond = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys]
     cond.append(F.col(f"_l.{BIN}") == F.col(f"_r.{BIN}"))
     cond.append(
@@ -114,9 +120,9 @@ def nearest_weather(
 
     Ties go to the earlier forecast, then the lower city id. Groups with no
     forecast in range keep one row with NULL forecast columns. Implemented as
-    a left band join followed by a hash aggregation that takes the minimum of
-    a (no-match, |gap|, forecast_time, city_id, ...) struct, so it needs no
-    sort-based window.
+    a left band join followed by an aggregation taking the minimum of a
+    (no-match, |gap|, forecast_time, city_id, ...) struct, partially
+    aggregated before its shuffle; no window over the flights.
     """
     how = "inner" if per_city else "left"
     fc = flights_by_city(flight, airports, how)
