@@ -7,20 +7,13 @@ from pyspark.sql import functions as F
 
 from landfall import schemas
 from landfall.operators import keys, pages
+from landfall.session import materialize
 from landfall.sources.tables import Warehouse, read_stored
 
 CITY_COLUMNS = [f.name for f in schemas.CITY.fields]
 POPULATION_COLUMNS = [f.name for f in schemas.POPULATION.fields]
 
 
-def page_facts(city_pages: DataFrame) -> DataFrame:
-    """One row per distinct page with its geo and population facts (one pass over the HTML)."""
-    raw = pages.raw_cells(pages.distinct_pages(city_pages))
-    geo = pages.geo_columns(raw)
-    pop = pages.population_columns(raw).drop("status")
-    return geo.join(pop, ["city_name", "fetched_at"])
-
-
 def extract_city_geo(spark: SparkSession, root: str) -> DataFrame:
     """Country and coordinates read out of every landed city page (defaults where missing)."""
     raw = pages.raw_cells(pages.distinct_pages(read_stored(spark, root, "city_pages")))
@@ -86,7 +79,7 @@ def load_population_into(wh: Warehouse) -> DataFrame:
     city = wh.read("city")
     population = wh.read("population").select(*POPULATION_COLUMNS)
     chosen = pages.distinct_pages(cp).join(chosen_pages(cp), ["city_name", "fetched_at"], "left_semi")
-    facts = pages.population_columns(pages.raw_cells(chosen))
+    facts = materialize(pages.population_columns(pages.raw_cells(chosen)))
     ids = city.select("city_name", "city_id").where(F.col("city_id").isNotNull())
     wh.write("report_unmatched_pages", facts.join(ids, "city_name", "left_anti").select("city_name", "fetched_at"))
     rows = facts.join(ids, "city_name").select(

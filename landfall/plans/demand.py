@@ -15,7 +15,7 @@ accuracy; slots after it are the forecast.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -29,8 +29,9 @@ from landfall.sources.tables import read_stored
 MEASURES = ["temperature", "feels_like", "wind_speed", "rain_prob"]
 
 
-def demand_slots(flight: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
-    """Forecast slots with their arrivals, calendar features and whether arrivals were observed."""
+def demand_slots(flight: DataFrame, airports: DataFrame, weather: DataFrame) -> tuple[DataFrame, date | None]:
+    """Forecast slots with their arrivals, calendar features and whether arrivals were observed,
+    and the last day with stored flights."""
     slots = slot_arrivals(flight, airports, weather, ["outlook", *MEASURES])
     first_day, last_day = flight.select(F.min(F.to_date("arrival_time")), F.max(F.to_date("arrival_time"))).first()
     day = F.to_date("forecast_time")

@@ -69,6 +69,7 @@ REQUESTS = {
     "forecast_requests": (rq.forecast_requests, rq.FORECAST_REQUESTS_SQL),
     "airport_search_requests": (rq.airport_search_requests, rq.AIRPORT_SEARCH_REQUESTS_SQL),
     "arrival_requests": (rq.arrival_requests, rq.ARRIVAL_REQUESTS_SQL),
+    "cities_without_coordinates": (rq.cities_without_coordinates, rq.CITIES_WITHOUT_COORDINATES_SQL),
 }
 
 
