@@ -16,4 +16,12 @@ Layout:
 * ``streaming``   the same loads and monitors under Structured Streaming.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The Python stages (page reader, fetcher, stream state) ship their code to the
+# executors by value, so they run even where this package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["schemas", "session"]
