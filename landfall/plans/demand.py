@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans.arrivals_weather import slot_arrivals
+from landfall.session import materialize
 from landfall.sources.tables import read_stored
 
 MEASURES = ["temperature", "feels_like", "wind_speed", "rain_prob"]
@@ -90,7 +91,7 @@ def demand_forecast(flight: DataFrame, airports: DataFrame, weather: DataFrame,
     """Expected arrivals for every forecast slot, with the observed count where there is one and the
     part each slot played: ``train``, ``holdout`` or ``forecast``."""
     slots, last_day = demand_slots(flight, airports, weather)
-    slots = slots.checkpoint()
+    slots = materialize(slots)
     cutoff = last_day - timedelta(days=holdout_days) if last_day is not None else None
     part = (
         F.when(~F.col("observed"), "forecast")
