@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.operators.sizing import broadcast_if_small
+
 # Declared primary and unique keys: (table, key columns).
 UNIQUE_KEYS = [
     ("city", ["city_id"]),
@@ -92,7 +94,9 @@ def check_foreign_keys(tables: dict[str, DataFrame], refs=FOREIGN_KEYS) -> DataF
 
 def enforce_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> tuple[DataFrame, DataFrame]:
     """Splits ``child`` into rows whose reference holds (or is NULL) and rows that dangle."""
-    parents = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+    parents = broadcast_if_small(
+        parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+    )
     marked = child.join(parents, F.col(column) == F.col("_parent_key"), "left")
     ok = marked.where(F.col(column).isNull() | F.col("_parent_key").isNotNull()).drop("_parent_key")
     bad = marked.where(F.col(column).isNotNull() & F.col("_parent_key").isNull()).drop("_parent_key")
@@ -100,27 +104,33 @@ def enforce_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent
 
 
 def violations(df: DataFrame, table: str) -> DataFrame:
-    """One row per violating row and rule: not_null, too_long or out_of_range."""
-    first = df.columns[0]
-    row_id = F.col(first).cast("string")
-    parts = []
-
-    def part(cond: Column, column: str, rule: str, value: Column) -> DataFrame:
-        return df.where(cond).select(
-            F.lit(table).alias("table_name"),
-            row_id.alias("row_id"),
-            F.lit(column).alias("column_name"),
-            F.lit(rule).alias("rule"),
-            value.cast("string").alias("value"),
-        )
+    """One row per violating row and rule: not_null, too_long or out_of_range.
 
+    All rules of a table are evaluated in one pass over it: each row yields
+    an array with one entry per broken rule, which is then exploded.
+    """
+    first = df.columns[0]
+    checks = []
     for column in [first, *NOT_NULL.get(table, [])]:
-        parts.append(part(F.col(column).isNull(), column, "not_null", F.lit(None)))
+        checks.append((F.col(column).isNull(), column, "not_null", F.lit(None)))
     for column, limit in MAX_LENGTHS.get(table, {}).items():
-        parts.append(part(F.length(column) > limit, column, "too_long", F.col(column)))
+        checks.append((F.length(column) > limit, column, "too_long", F.col(column)))
     for column, (lo, hi) in RANGES.get(table, {}).items():
-        parts.append(part(~F.col(column).between(lo, hi), column, "out_of_range", F.col(column)))
-    return reduce(DataFrame.unionByName, parts)
+        checks.append((~F.col(column).between(lo, hi), column, "out_of_range", F.col(column)))
+    found = F.array(
+        *[
+            F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+                                  value.cast("string").alias("value")))
+            for cond, column, rule, value in checks
+        ]
+    )
+    broken = F.filter(found, lambda v: v.isNotNull())
+    rows = df.select(F.col(first).cast("string").alias("row_id"), broken.alias("_v")).where(F.size("_v") > 0)
+    return rows.select(
+        F.lit(table).alias("table_name"),
+        "row_id",
+        F.explode("_v").alias("_one"),
+    ).select("table_name", "row_id", "_one.column_name", "_one.rule", "_one.value")
 
 
 def check_conformance(tables: dict[str, DataFrame]) -> DataFrame:

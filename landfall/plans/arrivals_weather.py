@@ -111,24 +111,21 @@ def slot_arrivals(
 ) -> DataFrame:
     """Every forecast slot with ``measures`` and the number of flights paired with it.
 
-    The forecast side is the preserved side of an outer band join, so each
-    slot is joined and counted in one pass with no second join back.
+    An inner band join (whose flight side AQE can split when one city and
+    time bin is hot) feeds a count per forecast row, partially aggregated
+    in each task; the counts are then joined back to every forecast row, so
+    slots without flights get 0.
     """
     fc = bandjoin.flights_by_city(flight.select("flight_id", "arrival_icao", "arrival_time"), airports)
-    slot_cols = ["weather_id", "city_id", "forecast_time", *measures]
-    joined = bandjoin.band_join(
-        fc.withColumnRenamed("city_id", "_city"),
-        weather.select(*slot_cols).withColumnRenamed("city_id", "_city"),
-        ["_city"],
-        "arrival_time",
-        "forecast_time",
+    slots = weather.select("weather_id", "city_id", "forecast_time", *measures)
+    pairs = bandjoin.band_join(
+        fc, slots.select("weather_id", "city_id", "forecast_time"), ["city_id"], "arrival_time", "forecast_time",
         tolerance_minutes,
-        how="right",
     )
-    counted = joined.groupBy("weather_id", "_city", "forecast_time", *measures).agg(
-        F.count("flight_id").alias("arrivals")
+    counts = pairs.groupBy("weather_id").agg(F.count(F.lit(1)).alias("_n"))
+    return slots.join(counts, "weather_id", "left").select(
+        "city_id", "forecast_time", F.coalesce("_n", F.lit(0)).alias("arrivals"), *measures
     )
-    return counted.select(F.col("_city").alias("city_id"), "forecast_time", "arrivals", *measures)
 
 
 def arrivals_per_forecast_slot(spark: SparkSession, root: str, tolerance_minutes: int = 90) -> DataFrame:

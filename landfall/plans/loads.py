@@ -75,7 +75,7 @@ def weather_batch(forecast_replies: DataFrame, city: DataFrame, once: bool = Fal
     if once:
         elements = materialize(elements)
     good = elements.where(F.col("reject_reason").isNull())
-    known_ids = city.select("city_id").where(F.col("city_id").isNotNull()).distinct()
+    known_ids = broadcast_if_small(city.select("city_id").where(F.col("city_id").isNotNull()).distinct())
     known = good.join(known_ids, "city_id", "left_semi")
     unknown = good.join(known_ids, "city_id", "left_anti").withColumn("reject_reason", F.lit("unknown_city"))
     rejects = elements.where(F.col("reject_reason").isNotNull()).unionByName(unknown).select(
@@ -152,7 +152,7 @@ def orphaned_flights(flight: DataFrame, airports: DataFrame) -> DataFrame:
     """Stored flights per airport code that the airports table no longer lists."""
     return (
         flight.where(F.col("arrival_icao").isNotNull())
-        .join(airports.select("arrival_icao"), "arrival_icao", "left_anti")
+        .join(broadcast_if_small(airports.select("arrival_icao").distinct()), "arrival_icao", "left_anti")
         .groupBy("arrival_icao")
         .agg(F.count(F.lit(1)).alias("flights"))
     )
@@ -315,11 +315,13 @@ def cascade_delete(tables: dict[str, DataFrame], condition: str) -> dict[str, Da
     """
     city = tables["city"]
     doomed = city.where(F.coalesce(F.expr(condition), F.lit(False)))
-    gone_ids = doomed.select("city_id").where(F.col("city_id").isNotNull()).distinct()
+    gone_ids = broadcast_if_small(doomed.select("city_id").where(F.col("city_id").isNotNull()).distinct())
     kept = {"city": city.where(~F.coalesce(F.expr(condition), F.lit(False)))}
     for name in ["population", "weather", "airports"]:
         kept[name] = tables[name].join(gone_ids, "city_id", "left_anti")
-    gone_codes = tables["airports"].join(gone_ids, "city_id", "left_semi").select("arrival_icao").distinct()
+    gone_codes = broadcast_if_small(
+        tables["airports"].join(gone_ids, "city_id", "left_semi").select("arrival_icao").distinct()
+    )
     kept["flight"] = tables["flight"].join(gone_codes, "arrival_icao", "left_anti")
     return {name: kept[name].select(*tables[name].columns) for name in tables}
 
