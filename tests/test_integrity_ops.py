@@ -9,6 +9,7 @@ from landfall.operators import integrity
 
 
 def test_conform_coerces_and_fills(spark):
+    # rows made up for the test
     batch = spark.createDataFrame([("7", "Berlin", "52.5200001", "x"), ("y", "Hamburg", None, "9.99")],
                                   "city_id string, city_name string, latitude string, longitude string")
     out = integrity.conform(batch, schemas.CITY)
@@ -19,6 +20,7 @@ def test_conform_coerces_and_fills(spark):
 
 
 def test_enforce_foreign_key_splits_rows(spark):
+    # rows made up for the test
     child = spark.createDataFrame([(1, 10), (2, 11), (3, None)], "population_id long, city_id long")
     parent = spark.createDataFrame([(10,), (10,)], "city_id long")
     ok, bad = integrity.enforce_foreign_key(child, "city_id", parent, "city_id")
