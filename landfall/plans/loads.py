@@ -115,6 +115,7 @@ def load_weather_into(wh: Warehouse, forecast_replies: DataFrame | None = None,
     fr = forecast_replies if forecast_replies is not None else wh.feed("forecast_replies")
     fr = materialize(replies.classified(fr, "forecast_replies"))
     batch, rejects = weather_batch(fr, wh.read("city"), once=True)
+    batch = materialize(batch)
     _quarantine(wh, unusable_replies(fr, "forecast_replies"), rejects)
     return wh.write("weather", merge_weather(wh.read("weather"), batch), batch=batch_id)
 
@@ -281,6 +282,7 @@ def load_flights_into(
     ar = arrival_replies if arrival_replies is not None else wh.feed("arrival_replies")
     ar = materialize(replies.classified(ar, "arrival_replies"))
     batch, rejects = flight_batch(ar, wh.read("airports"), wh.read("city"), once=True)
+    batch = materialize(batch)
     _quarantine(wh, unusable_replies(ar, "arrival_replies"), rejects)
     if batch.isEmpty():
         return wh.read("flight")
