@@ -94,20 +94,31 @@ def _read_batches(batches):
         )
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One page per (city_name, fetched_at); a page landed twice counts once."""
-    best = pages.groupBy("city_name", "fetched_at").agg(F.max(F.struct("status", "url", "body")).alias("_p"))
-    return best.select("city_name", "fetched_at", F.col("_p.status").alias("status"), F.col("_p.body").alias("body"))
-
-
 def raw_cells(pages: DataFrame) -> DataFrame:
-    """The page pass: raw cell texts per page. Bodies of failed fetches are not shipped to Python."""
+    """The page pass: raw cell texts per landed page row, computed where the row is read.
+
+    Bodies never cross the network: each row is parsed in place (bodies of
+    failed fetches are not even shipped to Python), and only the small
+    extracted texts are shuffled afterwards by :func:`distinct_cells`.
+    """
     p = pages.select(
         "city_name", "fetched_at", "status", F.when(F.col("status") == 200, F.col("body")).alias("body")
     )
     return p.mapInPandas(_read_batches, RAW_SCHEMA)
 
 
+def distinct_cells(raw: DataFrame) -> DataFrame:
+    """One row per (city_name, fetched_at); a page landed twice counts once."""
+    fields = ["status", *RAW_FIELDS]
+    best = raw.groupBy("city_name", "fetched_at").agg(F.max(F.struct(*fields)).alias("_p"))
+    return best.select("city_name", "fetched_at", *[F.col(f"_p.{f}").alias(f) for f in fields])
+
+
+def page_cells(pages: DataFrame) -> DataFrame:
+    """Raw cell texts of every distinct landed page."""
+    return distinct_cells(raw_cells(pages))
+
+
 def _number(text: Column) -> Column:
     t = strip_unicode(text)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))

@@ -16,14 +16,12 @@ POPULATION_COLUMNS = [f.name for f in schemas.POPULATION.fields]
 
 def extract_city_geo(spark: SparkSession, root: str) -> DataFrame:
     """Country and coordinates read out of every landed city page (defaults where missing)."""
-    raw = pages.raw_cells(pages.distinct_pages(read_stored(spark, root, "city_pages")))
-    return pages.geo_columns(raw)
+    return pages.geo_columns(pages.page_cells(read_stored(spark, root, "city_pages")))
 
 
 def extract_city_population(spark: SparkSession, root: str) -> DataFrame:
     """Population, size in millions, census year and the reading method of every landed city page."""
-    raw = pages.raw_cells(pages.distinct_pages(read_stored(spark, root, "city_pages")))
-    return pages.population_columns(raw).select(
+    return pages.population_columns(pages.page_cells(read_stored(spark, root, "city_pages"))).select(
         "city_name", "fetched_at", "population", "population_size", "census_year", "method"
     )
 
@@ -51,8 +49,8 @@ def load_cities_into(wh: Warehouse) -> DataFrame:
     Failed page fetches are reported."""
     cp = wh.feed("city_pages")
     city = wh.read("city").select(*CITY_COLUMNS)
-    chosen = chosen_pages(cp)
-    facts = pages.geo_columns(pages.raw_cells(pages.distinct_pages(cp).join(chosen, ["city_name", "fetched_at"], "left_semi")))
+    cells = pages.page_cells(cp).join(chosen_pages(cp), ["city_name", "fetched_at"], "left_semi")
+    facts = pages.geo_columns(cells)
     new = facts.join(city.select("city_name"), "city_name", "left_anti").select(
         "city_name",
         "country",
@@ -78,8 +76,8 @@ def load_population_into(wh: Warehouse) -> DataFrame:
     cp = wh.feed("city_pages")
     city = wh.read("city")
     population = wh.read("population").select(*POPULATION_COLUMNS)
-    chosen = pages.distinct_pages(cp).join(chosen_pages(cp), ["city_name", "fetched_at"], "left_semi")
-    facts = materialize(pages.population_columns(pages.raw_cells(chosen)))
+    cells = pages.page_cells(cp).join(chosen_pages(cp), ["city_name", "fetched_at"], "left_semi")
+    facts = materialize(pages.population_columns(cells))
     ids = city.select("city_name", "city_id").where(F.col("city_id").isNotNull())
     wh.write("report_unmatched_pages", facts.join(ids, "city_name", "left_anti").select("city_name", "fetched_at"))
     rows = facts.join(ids, "city_name").select(

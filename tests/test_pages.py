@@ -74,7 +74,7 @@ def facts(spark):
     rows = [(name, "https://encyclopedia.example/wiki/x", status, body, at) for name, status, body, *_ in CASES]
     rows.append(rows[0])  # the same page landed twice counts once
     df = spark.createDataFrame(rows, "city_name string, url string, status int, body string, fetched_at timestamp_ntz")
-    raw = pages.raw_cells(pages.distinct_pages(df)).cache()
+    raw = pages.page_cells(df).cache()
     g = {r["city_name"]: r for r in pages.geo_columns(raw).collect()}
     p = {r["city_name"]: r for r in pages.population_columns(raw).collect()}
     assert len(g) == len(CASES)

@@ -59,3 +59,13 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
         assert_same(feeds.latest_forecasts(spark, root), feeds.LATEST_FORECASTS_SQL, root)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_page_bodies_are_parsed_in_place_not_shuffled(spark):
+    from landfall.plans import cities
+
+    plan = plan_of(cities.extract_city_geo(spark, data_dir("sf0.01")))
+    lines = plan.split("\n")
+    python_at = next(i for i, line in enumerate(lines) if "MapInPandas" in line)
+    # every shuffle sits above (after) the page pass, so no exchange carries the HTML bodies
+    assert all(i < python_at for i, line in enumerate(lines) if "Exchange" in line)
