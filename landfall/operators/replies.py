@@ -21,9 +21,13 @@ from landfall.functions.times import local_wall_clock, parse_forecast_time, to_u
 JSON_FEEDS = {"forecast_replies", "airport_replies", "arrival_replies"}
 
 
-def distinct_replies(replies: DataFrame) -> DataFrame:
-    """One row per distinct reply (equal in every column), with ``copies`` = rows landed."""
-    return replies.groupBy(*replies.columns).agg(F.count(F.lit(1)).alias("copies"))
+REPLY = "_reply"
+DOC = "_doc"
+
+
+def reply_digest(replies: DataFrame) -> Column:
+    """SHA-256 of a landed row (every column): rows equal in all columns are one reply."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in replies.columns])), 256)
 
 
 def _vget(v: Column, path: str, dtype: str) -> Column:
@@ -34,9 +38,6 @@ def parsed(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-DOC = "_doc"
-
-
 def outcome_of(feed: str, status: Column, doc: Column | None) -> Column:
     """Outcome from the status and the parsed body (``doc``, NULL when the body is not JSON)."""
     o = F.when(status != 200, "http_error")
@@ -53,29 +54,36 @@ def outcome(feed: str, status: Column, body: Column) -> Column:
 
 
 def classified(replies: DataFrame, feed: str) -> DataFrame:
-    """Distinct replies of one feed with their ``outcome`` and ``copies``. JSON feeds also carry
-    the parsed body (``_doc``) so that later steps do not parse it again."""
-    d = distinct_replies(replies)
-    if feed in JSON_FEEDS:
-        d = d.withColumn(DOC, parsed(F.col("body")))
-        return d.withColumn("outcome", outcome_of(feed, F.col("status"), F.col(DOC)))
-    return d.withColumn("outcome", outcome_of(feed, F.col("status"), None))
+    """Distinct replies of one feed (every column but the body) with ``outcome`` and ``copies``.
 
-
-def _doc_of(df: DataFrame) -> Column:
-    return F.col(DOC) if DOC in df.columns else parsed(F.col("body"))
+    Each landed row is classified where it is read; the de-duplication then
+    groups on the envelope and the body's digest, so no body is shuffled.
+    """
+    envelope = [c for c in replies.columns if c != "body"]
+    tagged = replies.select(
+        *envelope, reply_digest(replies).alias(REPLY), outcome(feed, F.col("status"), F.col("body")).alias("outcome")
+    )
+    return tagged.groupBy(*envelope, REPLY, "outcome").agg(F.count(F.lit(1)).alias("copies")).drop(REPLY)
 
 
 def usable(replies: DataFrame, feed: str) -> DataFrame:
-    """Distinct usable replies (outcome ``ok``), each once."""
+    """Distinct usable replies (outcome ``ok``), each once, without their bodies."""
     return classified(replies, feed).where(F.col("outcome") == "ok")
 
 
-def usable_of(replies: DataFrame, feed: str) -> DataFrame:
-    """Usable replies of a raw feed, or of a feed already passed through :func:`classified`."""
-    if "outcome" in replies.columns:
-        return replies.where(F.col("outcome") == "ok")
-    return usable(replies, feed)
+def usable_rows(replies: DataFrame, feed: str) -> DataFrame:
+    """Usable landed rows, not de-duplicated, with the parsed body (``_doc``) and the reply digest."""
+    return (
+        replies.withColumn(REPLY, reply_digest(replies))
+        .withColumn(DOC, parsed(F.col("body")))
+        .where(outcome_of(feed, F.col("status"), F.col(DOC)) == "ok")
+    )
+
+
+def _once_per_reply(elements: DataFrame, dedupe: bool) -> DataFrame:
+    """Elements of a reply landed twice count once: distinct on (reply digest, element columns),
+    a hash aggregation over small typed rows."""
+    return (elements.distinct() if dedupe else elements).drop(REPLY)
 
 
 def reply_summary(replies: DataFrame, feed: str) -> DataFrame:
@@ -99,17 +107,19 @@ def all_reply_summaries(feeds: dict[str, DataFrame]) -> DataFrame:
 # -- forecasts -------------------------------------------------------------------------
 
 
-def forecast_elements(replies: DataFrame) -> DataFrame:
+def forecast_elements(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every block of every usable forecast reply, typed, with ``reject_reason`` (NULL if it loads).
 
     Reasons: ``bad_time`` (dt_txt absent or not ``yyyy-MM-dd HH:mm:ss``) wins
-    over ``empty_weather`` (weather absent or an empty array).
+    over ``empty_weather`` (weather absent or an empty array). Each landed row
+    is parsed in place; a reply landed twice counts once.
     """
-    u = usable_of(replies, "forecast_replies")
+    u = usable_rows(replies, "forecast_replies")
     blocks = u.select(
         "city_id",
         "fetched_at",
-        F.posexplode(_vget(_doc_of(u), "$.list", "array<variant>")).alias("position", "e"),
+        REPLY,
+        F.posexplode(_vget(F.col(DOC), "$.list", "array<variant>")).alias("position", "e"),
     )
     e = F.col("e")
     weather = _vget(e, "$.weather", "array<variant>")
@@ -117,9 +127,10 @@ def forecast_elements(replies: DataFrame) -> DataFrame:
     reason = F.when(forecast_time.isNull(), "bad_time").when(
         weather.isNull() | (F.size(weather) == 0), "empty_weather"
     )
-    return blocks.select(
+    typed = blocks.select(
         "city_id",
         "fetched_at",
+        REPLY,
         F.col("position").cast("int").alias("position"),
         forecast_time.alias("forecast_time"),
         _vget(e, "$.weather[0].description", "string").alias("outlook"),
@@ -129,6 +140,7 @@ def forecast_elements(replies: DataFrame) -> DataFrame:
         _vget(e, "$.pop", "double").alias("rain_prob"),
         reason.alias("reject_reason"),
     )
+    return _once_per_reply(typed, dedupe)
 
 
 FORECAST_COLUMNS = [
@@ -154,16 +166,18 @@ def flatten_forecasts(replies: DataFrame) -> DataFrame:
 
 def flatten_airport_search(replies: DataFrame) -> DataFrame:
     """(city_name, fetched_at, position, arrival_icao) per item with a present, non-empty code."""
-    u = usable_of(replies, "airport_replies")
+    u = usable_rows(replies, "airport_replies")
     items = u.select(
         "city_name",
         "fetched_at",
-        F.posexplode(_vget(_doc_of(u), "$.items", "array<variant>")).alias("position", "e"),
+        REPLY,
+        F.posexplode(_vget(F.col(DOC), "$.items", "array<variant>")).alias("position", "e"),
     )
     code = _vget(F.col("e"), "$.icao", "string")
-    return items.where(code.isNotNull() & (code != "")).select(
-        "city_name", "fetched_at", F.col("position").cast("int").alias("position"), code.alias("arrival_icao")
+    typed = items.where(code.isNotNull() & (code != "")).select(
+        "city_name", "fetched_at", REPLY, F.col("position").cast("int").alias("position"), code.alias("arrival_icao")
     )
+    return _once_per_reply(typed, True)
 
 
 # -- arrivals --------------------------------------------------------------------------
@@ -178,31 +192,27 @@ def departure_code(e: Column) -> Column:
     )
 
 
-def usable_rows(replies: DataFrame, feed: str) -> DataFrame:
-    """Usable reply rows without de-duplication (for streams, where state absorbs repeats)."""
-    doc = parsed(F.col("body"))
-    return replies.withColumn(DOC, doc).where(outcome_of(feed, F.col("status"), F.col(DOC)) == "ok")
-
-
 def arrival_elements(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every element of every usable arrivals reply, typed, with ``reject_reason``:
     ``no_time`` (scheduled local time absent or null) or ``bad_time`` (not
     ``yyyy-MM-dd HH:mm`` plus ``±hh:mm`` or ``Z``). ``dedupe=False`` keeps a
     reply landed twice as two rows."""
-    u = usable_of(replies, "arrival_replies") if dedupe else usable_rows(replies, "arrival_replies")
+    u = usable_rows(replies, "arrival_replies")
     elems = u.select(
         "arrival_icao",
         "fetched_at",
-        F.posexplode(_vget(_doc_of(u), "$.arrivals", "array<variant>")).alias("position", "e"),
+        REPLY,
+        F.posexplode(_vget(F.col(DOC), "$.arrivals", "array<variant>")).alias("position", "e"),
     )
     e = F.col("e")
     local = _vget(e, "$.arrival.scheduledTime.local", "string")
     wall = local_wall_clock(local)
     offset = utc_offset_minutes(local)
     reason = F.when(local.isNull(), "no_time").when(wall.isNull() | offset.isNull(), "bad_time")
-    return elems.select(
+    typed = elems.select(
         "arrival_icao",
         "fetched_at",
+        REPLY,
         F.col("position").cast("int").alias("position"),
         _vget(e, "$.number", "string").alias("flight_num"),
         departure_code(e).alias("departure_icao"),
@@ -211,6 +221,7 @@ def arrival_elements(replies: DataFrame, dedupe: bool = True) -> DataFrame:
         to_utc(wall, offset).alias("arrival_time_utc"),
         reason.alias("reject_reason"),
     )
+    return _once_per_reply(typed, dedupe)
 
 
 ARRIVAL_COLUMNS = [

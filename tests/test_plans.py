@@ -69,3 +69,22 @@ def test_page_bodies_are_parsed_in_place_not_shuffled(spark):
     python_at = next(i for i, line in enumerate(lines) if "MapInPandas" in line)
     # every shuffle sits above (after) the page pass, so no exchange carries the HTML bodies
     assert all(i < python_at for i, line in enumerate(lines) if "Exchange" in line)
+
+
+def _exchange_inputs(df) -> list[str]:
+    """The input column lists of every shuffle in the formatted plan."""
+    text = formatted(df)
+    blocks = text.split("\n\n")
+    return [b for b in blocks if b.lstrip().startswith("(") and " Exchange" in b.split("\n")[0]]
+
+
+@pytest.mark.parametrize(
+    "job", [feeds.flatten_arrivals, feeds.flatten_forecasts, feeds.classify_replies, feeds.latest_forecasts,
+            feeds.flight_weather_utc, feeds.flatten_airport_search],
+    ids=lambda j: j.__name__,
+)
+def test_reply_bodies_are_never_shuffled(spark, job):
+    exchanges = _exchange_inputs(job(spark, data_dir("sf0.01")))
+    assert exchanges
+    for block in exchanges:
+        assert "body" not in block, block
