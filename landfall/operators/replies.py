@@ -1,11 +1,13 @@
 """Landed HTTP replies: de-duplication, classification and flattening to typed rows.
 
-Bodies are parsed once with ``try_parse_json`` into a VARIANT. Unlike
-``from_json`` this keeps an absent key (SQL NULL) apart from a JSON null
-(a variant null), rejects invalid JSON outright, and lets each element of a
-reply be addressed by path without a second parse. Every flattening keeps
-the reply's request key, ``fetched_at`` and the element position, so "last
-wins" rules downstream have an explicit order.
+Bodies are parsed with ``try_parse_json`` into a VARIANT where they are
+read. Unlike ``from_json`` this keeps an absent key (SQL NULL) apart from a
+JSON null (a variant null), rejects invalid JSON outright, and lets each
+element of a reply be addressed by path. Bodies are never shuffled: a reply
+landed twice is recognised by a SHA-256 digest of its row, and flattened
+elements are de-duplicated on (digest, position) as small typed rows. Every
+flattening keeps the reply's request key, ``fetched_at`` and the element
+position, so "last wins" rules downstream have an explicit order.
 """
 
 from __future__ import annotations
