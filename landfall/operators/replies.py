@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from landfall import schemas
 from landfall.functions.times import local_wall_clock, parse_forecast_time, to_utc, utc_offset_minutes
+from landfall.operators.sizing import spread_rows
 
 JSON_FEEDS = {"forecast_replies", "airport_replies", "arrival_replies"}
 
@@ -62,7 +63,7 @@ def classified(replies: DataFrame, feed: str) -> DataFrame:
     groups on the envelope and the body's digest, so no body is shuffled.
     """
     envelope = [c for c in replies.columns if c != "body"]
-    tagged = replies.select(
+    tagged = spread_rows(replies).select(
         *envelope, reply_digest(replies).alias(REPLY), outcome(feed, F.col("status"), F.col("body")).alias("outcome")
     )
     return tagged.groupBy(*envelope, REPLY, "outcome").agg(F.count(F.lit(1)).alias("copies")).drop(REPLY)
@@ -76,7 +77,7 @@ def usable(replies: DataFrame, feed: str) -> DataFrame:
 def usable_rows(replies: DataFrame, feed: str) -> DataFrame:
     """Usable landed rows, not de-duplicated, with the parsed body (``_doc``) and the reply digest."""
     return (
-        replies.withColumn(REPLY, reply_digest(replies))
+        spread_rows(replies).withColumn(REPLY, reply_digest(replies))
         .withColumn(DOC, parsed(F.col("body")))
         .where(outcome_of(feed, F.col("status"), F.col(DOC)) == "ok")
     )

@@ -67,8 +67,10 @@ def test_page_bodies_are_parsed_in_place_not_shuffled(spark):
     plan = plan_of(cities.extract_city_geo(spark, data_dir("sf0.01")))
     lines = plan.split("\n")
     python_at = next(i for i, line in enumerate(lines) if "MapInPandas" in line)
-    # every shuffle sits above (after) the page pass, so no exchange carries the HTML bodies
-    assert all(i < python_at for i, line in enumerate(lines) if "Exchange" in line)
+    below = [line for i, line in enumerate(lines) if "Exchange" in line and i > python_at]
+    # keyed shuffles sit above (after) the page pass; below it at most a round-robin spread of a coarse input
+    assert any("Exchange hashpartitioning" in line for i, line in enumerate(lines) if i < python_at)
+    assert all("RoundRobinPartitioning" in line for line in below), below
 
 
 def _exchange_inputs(df) -> list[str]:
@@ -83,8 +85,23 @@ def _exchange_inputs(df) -> list[str]:
             feeds.flight_weather_utc, feeds.flatten_airport_search],
     ids=lambda j: j.__name__,
 )
-def test_reply_bodies_are_never_shuffled(spark, job):
+def test_reply_bodies_are_never_shuffled_by_key(spark, job):
     exchanges = _exchange_inputs(job(spark, data_dir("sf0.01")))
-    assert exchanges
-    for block in exchanges:
+    keyed = [b for b in exchanges if "hashpartitioning" in b]
+    assert keyed
+    for block in keyed:
         assert "body" not in block, block
+    # the only exchanges that may carry bodies spread a coarse input round-robin over the cores
+    for block in exchanges:
+        if "body" in block:
+            assert "RoundRobinPartitioning" in block, block
+
+
+def test_spread_rows_only_when_the_input_is_coarse(spark):
+    from landfall.operators.sizing import spread_rows
+
+    cores = spark.sparkContext.defaultParallelism
+    coarse = spark.range(100).coalesce(1)
+    fine = spark.range(0, 1000, 1, cores * 2)
+    assert spread_rows(coarse).rdd.getNumPartitions() == cores
+    assert spread_rows(fine) is fine
