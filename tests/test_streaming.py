@@ -15,13 +15,15 @@ from landfall.streaming import loads as sloads
 from landfall.streaming import monitors
 
 
-def test_stream_weather_equals_batch_load(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_weather_equals_batch_load(spark, folder):
+    root = data_dir(folder)
     assert_same(sloads.stream_weather(spark, root), loads.LOAD_WEATHER_SQL, root, ignore=("weather_id",))
 
 
-def test_stream_flights_equals_batch_load(spark):
-    root = data_dir("odd")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_flights_equals_batch_load(spark, folder):
+    root = data_dir(folder)
     assert_same(sloads.stream_flights(spark, root), loads.LOAD_FLIGHTS_SQL, root, ignore=("flight_id",))
 
 
