@@ -92,3 +92,15 @@ def test_two_daily_runs_equal_one_load(spark):
     stored = read_stored(spark, root, "weather").select("city_id", "forecast_time", "weather_id")
     kept = two.join(stored, ["city_id", "forecast_time", "weather_id"], "left_semi").count()
     assert kept == stored.count()
+
+
+def test_stale_forecasts_as_of(spark):
+    from landfall.plans import feeds
+
+    root = data_dir("sf0.01")
+    cities = read_stored(spark, root, "city").count()
+    later = feeds.stale_forecasts(spark, root, as_of="2030-01-01 00:00:00")
+    assert later.count() == cities
+    never = feeds.stale_forecasts(spark, root).where(F.col("last_usable").isNull()).count()
+    earlier = feeds.stale_forecasts(spark, root, as_of="2000-01-01 00:00:00")
+    assert earlier.count() == never
