@@ -104,3 +104,22 @@ def test_stale_forecasts_as_of(spark):
     never = feeds.stale_forecasts(spark, root).where(F.col("last_usable").isNull()).count()
     earlier = feeds.stale_forecasts(spark, root, as_of="2000-01-01 00:00:00")
     assert earlier.count() == never
+
+
+def test_cascade_delete_with_another_condition(spark):
+    import pyarrow.parquet as pq
+
+    root = data_dir("sf0.01")
+    t = {n: pq.read_table(f"{root}/{n}.parquet").to_pandas() for n in ["city", "population", "airports", "weather", "flight"]}
+    gone = set(t["city"].loc[t["city"]["city_id"] <= 2, "city_id"])
+    codes = set(t["airports"].loc[t["airports"]["city_id"].isin(gone), "arrival_icao"])
+    want = {
+        "city": len(gone),
+        "population": int(t["population"]["city_id"].isin(gone).sum()),
+        "airports": int(t["airports"]["city_id"].isin(gone).sum()),
+        "weather": int(t["weather"]["city_id"].isin(gone).sum()),
+        "flight": int(t["flight"]["arrival_icao"].isin(codes).sum()),
+    }
+    got = {r["table_name"]: r for r in loads.cascade_delete_city(spark, root, condition="city_id <= 2").collect()}
+    assert {name: got[name]["rows_deleted"] for name in want} == want
+    assert all(got[n]["rows_before"] - got[n]["rows_deleted"] == got[n]["rows_after"] for n in got)
