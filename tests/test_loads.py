@@ -75,8 +75,9 @@ def test_daily_refresh_pairs_new_tables(spark):
     assert_same(out, sql, root, ignore=("flight_id",))
 
 
-def test_two_daily_runs_equal_one_load(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_two_daily_runs_equal_one_load(spark, folder):
+    root = data_dir(folder)
     feed = read_stored(spark, root, "forecast_replies")
     lo, hi = feed.select(F.min("fetched_at"), F.max("fetched_at")).first()
     cut = lo + (hi - lo) / 2
