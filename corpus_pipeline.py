@@ -23,7 +23,9 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs`` whose id is among ``ids``; rows without an id count as one document."""
+    ids = ids.select(F.col("doc_id").alias("_kept"))
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near copies."""
-    return _keep(docs, similar_groups(docs).where("component_id = doc_id"))
+    return _keep(docs, similar_groups(docs).where("component_id <=> doc_id"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +50,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A character that a cut leaves incomplete goes too.
     """
-    cut = remove_repeats(docs).select("doc_id", F.regexp_replace(F.decode("kept", "UTF-8"), "\ufffd", "").alias("_text"))
-    joined = docs.drop("text").join(cut.where(F.trim("_text") != ""), "doc_id").withColumnRenamed("_text", "text")
-    return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = remove_repeats(docs, carry=others)
+    whole = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.col("n_spans") > 0, F.regexp_replace(whole, "\ufffd", "")).otherwise(whole)
+    left = cut.select("doc_id", text.alias("text"), *(F.col("carried")[c].alias(c) for c in others)).where(F.trim("text") != "")
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

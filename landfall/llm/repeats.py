@@ -15,6 +15,8 @@ Only names that may repeat are compared across the corpus, in three rounds of ev
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -123,18 +125,19 @@ def _spans(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 RESULT = "doc_id long, n_bytes long, n_spans long, starts binary, ends binary, kept binary"
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: Sequence[str] = ()) -> DataFrame:
     """Cuts every byte covered by a ``length``-byte string that also starts earlier (64 bytes at least).
 
     Earlier means in a document with a smaller doc_id, or before it in the same one; strings are judged on the input, not on
     what is left. Nulls in doc_id come first, and rows that share an id are ordered by text. Returns doc_id, n_bytes,
-    n_spans, starts and ends of the removed runs (64-bit little-endian byte offsets) and the kept bytes. A null text is an
-    empty one.
+    n_spans, starts and ends of the removed runs (64-bit little-endian byte offsets), the kept bytes, and the columns named
+    in ``carry`` as fields of the struct ``carried``. A null text is an empty one.
     """
     if length < 2 * SEED:
         raise ValueError(f"length must be at least {2 * SEED}")
     parts = part_count(docs, PART_BYTES)
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
+    carried = f"carried {docs.schema['carried'].dataType.simpleString()}"
     # Parts are ranges of ids with about as many bytes each.
     weighed = docs.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.ceil((F.octet_length("text") + 1) / 4096).cast("int"))))
     cuts = weighed.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 100 * parts)).first()[0]
@@ -143,9 +146,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def deal(batches):
         for batch in batches:
             part = np.searchsorted(cuts, pc.fill_null(batch["doc_id"], np.iinfo(np.int64).min).to_numpy(zero_copy_only=False), "right")
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], pa.array(part.astype(np.int64))], ["doc_id", "text", "part"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], pa.array(part.astype(np.int64)), batch["carried"]], ["doc_id", "text", "part", "carried"])
 
-    dealt = docs.mapInArrow(deal, "doc_id long, text string, part long").groupBy("part")
+    dealt = docs.mapInArrow(deal, f"doc_id long, text string, part long, {carried}").groupBy("part")
 
     def asks(part: int, keys: np.ndarray, round_: int, count: bool) -> pa.Table:
         keys, counts = distinct_counts(keys)
@@ -184,7 +187,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 values = (ids[a + i], len(own), len(edges) // 2, edges[::2].tobytes(), edges[1::2].tobytes(), (text[~own] if len(edges) else text).tobytes())
                 for name, value in zip(rows, values):
                     rows[name].append(value)
-        return as_table(rows, RESULT)
+        return as_table(rows, RESULT).append_column("carried", part.table["carried"])
 
     def is_earlier(part: int, facts: np.ndarray) -> np.ndarray:
         return (facts < part).astype("u1")
@@ -196,7 +199,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     seed = ask(dealt.cogroup(stretch.groupBy("part")).applyInArrow(by_seed, _ASKED), "sum", lambda bucket, keys, n: (n > 1).astype("u1"), lambda part, facts: facts)
     both = stretch.union(seed)
     string = ask(dealt.cogroup(both.groupBy("part")).applyInArrow(by_string, _ASKED), "min", first_part, is_earlier)
-    return dealt.cogroup(both.union(string).groupBy("part")).applyInArrow(cut, RESULT)
+    return dealt.cogroup(both.union(string).groupBy("part")).applyInArrow(cut, f"{RESULT}, {carried}")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
