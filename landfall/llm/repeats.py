@@ -27,7 +27,7 @@ from landfall.llm.arrays import chunks, distinct_counts, mix, pair, text_buffers
 from landfall.llm.keyed import answers, as_table, ask, ask_rows, part_count
 
 LENGTH, SEED = 100, 32
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 _ASKED = "part long, bucket long, keys binary, amounts binary"
 
 
