@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import LOWER, chunks, distinct_counts, mix, pair, span_hashes, spaced, text_buffers, word_spans
@@ -20,11 +20,11 @@ from landfall.operators.components import components_of_edges
 from landfall.session import checkpoint_root
 
 SHINGLE, SIMILAR_PERCENT = 5, 80
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 #: Tokens of more documents than this are indexed in pairs.
 RARE = 24
-#: Documents compared in one task at once; larger index entries are split into blocks.
-BLOCK = 2048
+#: Documents, and tokens of theirs, compared in one task at once; larger groups are split into blocks.
+BLOCK, BLOCK_TOKENS = 2048, 4_000_000
 _ASKED = "part long, bucket long, keys binary, amounts binary"
 #: Token counts are asked for by the first 48 bits: a clash only moves a token in the order, for all documents alike.
 _COUNTED = ~np.uint64(0xFFFF)
@@ -125,6 +125,10 @@ def _sets_of(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     return sets, mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64))
 
 
+def _blocks(size: str, tokens: str) -> Column:
+    return F.greatest(F.ceil(F.col(size) / BLOCK), F.ceil(F.col(tokens) / BLOCK_TOKENS)).alias("blocks")
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id reachable over links of similarity 0.8 or more.
 
@@ -184,13 +188,22 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     token = ask(dealt.cogroup(name.groupBy("part")).applyInArrow(by_token, _ASKED), "sum", lambda bucket, keys, n: np.minimum(n, 65535).astype("<u2"), lambda part, facts: facts)
     rows = dealt.cogroup(name.union(token).groupBy("part")).applyInArrow(index, "doc_id long, n_shingles long, leader long, tokens binary, entries array<long>").checkpoint()
 
-    entries = rows.select("doc_id", F.explode("entries").alias("entry"))
-    members = entries.groupBy("entry").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
+    entries = rows.select("doc_id", "n_shingles", F.explode("entries").alias("entry"))
+    members = entries.groupBy("entry").agg(
+        F.count("*").alias("size"), F.sum("n_shingles").alias("tokens"), F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y")
+    )
     # Entries that hold the same documents need one look.
-    distinct = members.where("size > 1").groupBy("size", "x", "y").agg(F.min("entry").alias("entry")).select("entry", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    distinct = members.where("size > 1").groupBy("size", "tokens", "first", "x", "y").agg(F.min("entry").alias("entry"))
+    shared = entries.join(distinct.select("entry", "first", _blocks("size", "tokens")), "entry").checkpoint()
+    # Documents tied by entries are compared as one group where a task can hold it, so that each is sent once; else by entry.
+    tied = components_of_edges(shared, "doc_id", "first")
+    sizes = tied.join(rows.select("doc_id", "n_shingles"), F.col("node") == F.col("doc_id")).groupBy("component").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("tokens"))
+    tied = tied.join(sizes.select("component", (_blocks("size", "tokens") == 1).alias("whole")), "component")
+    whole = tied.where("whole").select(F.col("node").alias("doc_id"), "whole", F.col("component").alias("entry"), F.lit(1).alias("blocks"))
+    split = shared.join(tied.where("not whole"), F.col("doc_id") == F.col("node")).select("doc_id", "whole", "entry", "blocks")
     share = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    placed = entries.join(distinct, "entry").select("doc_id", "entry", share.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
-    placed = placed.select("doc_id", "entry", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"))
+    placed = whole.union(split).select("doc_id", "whole", "entry", share.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
+    placed = placed.select("doc_id", "whole", "entry", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"))
     compared = placed.join(rows.where("tokens is not null").select("doc_id", "n_shingles", "tokens"), "doc_id")
 
     def link(group: pa.Table) -> pa.Table:
@@ -199,7 +212,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         own = np.flatnonzero(top != np.arange(len(ids)))
         return pa.table({"a": ids[own], "b": ids[top[own]]})
 
-    links = compared.groupBy("entry", "i", "j").applyInArrow(link, "a long, b long")
+    links = compared.groupBy("whole", "entry", "i", "j").applyInArrow(link, "a long, b long")
     found = components_of_edges(links, "a", "b")
     grouped = rows.select("doc_id", "n_shingles", "leader").join(found, F.col("leader") == F.col("node"), "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "leader", "doc_id").alias("component_id"))
