@@ -22,7 +22,9 @@ ORDER = 6
 #: Share of one sighting that each follower of a context gives up to the escape.
 DISCOUNT = 0.4
 #: Text in a part; the trie is dealt into as many key ranges as there are parts.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
+#: Keys that a task collects before it merges them.
+MERGED = 1 << 20
 #: 0xFF is in no UTF-8 text: it stands before and after each document.
 EDGE = 0xFF
 END_OF_TEXT = np.uint64(0x5851F42D4C957F2D)
@@ -131,13 +133,17 @@ def _distinct(docs: pa.Table, of) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of a part and their counts in its training documents."""
     data, offsets = text_buffers(docs["text"])
     held = docs["held_out"].to_numpy()
-    found = []
+    found, size = [], 0
     for a, b in chunks(offsets):
         keys, bounds = of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
         learned = np.repeat(~held[a:b], np.diff(bounds))
         found.append(distinct_counts(keys[learned]))
         rest = distinct_counts(keys[~learned])[0]
         found.append((rest, np.zeros(len(rest), np.int64)))
+        size += len(found[-1][0]) + len(found[-2][0])
+        if size > MERGED:
+            found = [_merge(found)]
+            size = len(found[0][0]) // 2
     return _merge(found)
 
 
