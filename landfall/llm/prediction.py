@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import LOWER, HashTable, chunks, distinct_counts, span_hashes, spaced, sums, text_buffers, word_spans
+from landfall.llm.arrays import LOWER, HashTable, chunks, span_hashes, spaced, sums, text_buffers, word_spans
 from landfall.llm.keyed import answers, as_table, ask, ask_rows, part_count, spread
 
 ORDER = 6
@@ -23,11 +23,9 @@ ORDER = 6
 DISCOUNT = 0.4
 #: Text in a part; the trie is dealt into as many key ranges as there are parts.
 PART_BYTES = 8 << 20
-#: Keys that a task collects before it merges them.
-MERGED = 1 << 20
 #: 0xFF is in no UTF-8 text: it stands before and after each document.
 EDGE = 0xFF
-END_OF_TEXT = np.uint64(0x5851F42D4C957F2D)
+END_OF_TEXT = 0x5851F42D4C957F2C
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -49,23 +47,10 @@ def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of each text and one end after them, with each text's bounds."""
-    text, starts = spaced(LOWER[data], offsets, after=2)
-    # The second filler byte becomes a word of its own: the end.
-    ends_at = starts + np.diff(offsets) + 1
-    text = np.concatenate([text, [0x20]]).astype(np.uint8)
-    text[ends_at] = 0x00
-    first, end = _with_ends(text, ends_at)
-    hashes = span_hashes(text, first, end)
-    hashes[np.searchsorted(first, ends_at)] = END_OF_TEXT
-    return hashes, np.searchsorted(first, np.append(starts, len(text)))
-
-
-def _with_ends(text: np.ndarray, ends_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word spans where each end stands alone, though the next text may begin right after it."""
+    """Even hashes of the lower-cased words of each text, with each text's bounds."""
+    text, starts = spaced(LOWER[data], offsets)
     first, end = word_spans(text)
-    joined = np.setdiff1d(ends_at + 1, end)
-    return np.union1d(first, joined), np.union1d(end, joined)
+    return span_hashes(text, first, end) & ~np.uint64(1), np.searchsorted(first, np.append(starts, len(text)))
 
 
 def _groups(values: np.ndarray) -> tuple[np.ndarray, int]:
@@ -121,37 +106,32 @@ def code_lengths(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.
     return out
 
 
-def _merge(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[at], np.add.reduceat(counts, at)
+def _distinct(docs: pa.Table, of, once: int | None = None, extra: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of a part, with their counts in its training documents. Keys are even.
 
-
-def _distinct(docs: pa.Table, of) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of a part and their counts in its training documents."""
+    ``once`` is a key that each document has once; ``extra`` keys are asked about besides.
+    """
     data, offsets = text_buffers(docs["text"])
     held = docs["held_out"].to_numpy()
-    found, size = [], 0
+    found = [extra | np.uint64(1)]
+    if once is not None:
+        found.append(np.uint64(once) | held)
     for a, b in chunks(offsets):
         keys, bounds = of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-        learned = np.repeat(~held[a:b], np.diff(bounds))
-        found.append(distinct_counts(keys[learned]))
-        rest = distinct_counts(keys[~learned])[0]
-        found.append((rest, np.zeros(len(rest), np.int64)))
-        size += len(found[-1][0]) + len(found[-2][0])
-        if size > MERGED:
-            found = [_merge(found)]
-            size = len(found[0][0]) // 2
-    return _merge(found)
+        # The lowest bit marks what isn't learned from, so that one sort serves both.
+        found.append(keys | np.repeat(held[a:b], np.diff(bounds)))
+    keys = np.concatenate(found)
+    keys.sort()
+    at = np.flatnonzero(np.concatenate([[True], keys[1:] >> np.uint64(1) != keys[:-1] >> np.uint64(1)])[: len(keys)])
+    learned = np.concatenate([[0], np.cumsum(keys & np.uint64(1) == 0)])
+    return keys[at] & ~np.uint64(1), np.diff(learned[np.append(at, len(keys))])
 
 
 def _roll_call(buckets: int) -> np.ndarray:
     """Two keys of each key range, by which a part learns the range's distinct words and their total."""
     of = spread(np.arange(1 << 16, dtype=np.uint64) << np.uint64(48), buckets)
     _, first = np.unique(of, return_index=True)
-    return np.sort(np.concatenate([first.astype(np.uint64) << np.uint64(48), (first.astype(np.uint64) << np.uint64(48)) + np.uint64(1)]))
+    return np.sort(np.concatenate([first.astype(np.uint64) << np.uint64(48), (first.astype(np.uint64) << np.uint64(48)) + np.uint64(2)]))
 
 
 def byte_pairs(docs: DataFrame) -> np.ndarray:
@@ -162,8 +142,9 @@ def byte_pairs(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             data, offsets = text_buffers(batch["text"])
             for a, b in chunks(offsets):
-                keys, _ = contexts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                total += np.bincount((keys >> np.uint64(56) << np.uint64(8) | keys >> np.uint64(56 - 8 * ORDER) & np.uint64(0xFF)).astype(np.int64), minlength=1 << 16)
+                text, _ = spaced(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], before=1, after=1, fill=EDGE)
+                total += np.bincount(text[:-1].astype(np.int64) << 8 | text[1:], minlength=1 << 16)
+                total[-1] -= b - a - 1  # the edges of neighbouring texts
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
 
@@ -184,7 +165,7 @@ def score(docs: DataFrame) -> DataFrame:
     pairs, calls = byte_pairs(docs), _roll_call(parts)
 
     def distinct_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return _merge([_distinct(table, words), (calls, np.zeros(len(calls), np.int64))])
+        return _distinct(table, words, END_OF_TEXT, calls)
 
     def request(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
@@ -196,8 +177,8 @@ def score(docs: DataFrame) -> DataFrame:
             return code_lengths(keys, counts, pairs).astype("<f4")
         facts, own = counts.astype("<i8"), np.searchsorted(calls, keys)
         at = np.flatnonzero(calls[np.minimum(own, len(calls) - 1)] == keys)
-        facts[at[keys[at] & np.uint64(1) == 0]] = (counts > 0).sum()
-        facts[at[keys[at] & np.uint64(1) == 1]] = counts.sum()
+        facts[at[keys[at] & np.uint64(2) == 0]] = (counts > 0).sum()
+        facts[at[keys[at] & np.uint64(2) > 0]] = counts.sum()
         return facts
 
     def results(table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -206,8 +187,9 @@ def score(docs: DataFrame) -> DataFrame:
         keys, _ = distinct_words(table)
         count = answers(replies, keys, parts, "<i8", first=parts)
         called = count[np.searchsorted(keys, calls)]
-        kinds, total = int(called[calls & np.uint64(1) == 0].sum()), int(called[calls & np.uint64(1) == 1].sum())
+        kinds, total = int(called[calls & np.uint64(2) == 0].sum()), int(called[calls & np.uint64(2) > 0].sum())
         known = HashTable(keys, count)
+        ends = count[np.searchsorted(keys, np.uint64(END_OF_TEXT))]
         data, offsets = text_buffers(table["text"])
         out = {name: [] for name in ("n_tokens", "n_known", "base_score", "score")}
         for a, b in chunks(offsets):
@@ -216,9 +198,9 @@ def score(docs: DataFrame) -> DataFrame:
             out["score"].append(sums(code.get(keys, 0).astype(np.float64), bounds))
             keys, bounds = words(part, own)
             counts = known.get(keys, 0)
-            out["n_tokens"].append(np.diff(bounds))
-            out["n_known"].append(sums(counts > 0, bounds))
-            out["base_score"].append(sums(np.log10((counts + 1) / (total + kinds + 1)), bounds))
+            out["n_tokens"].append(np.diff(bounds) + 1)
+            out["n_known"].append(sums(counts > 0, bounds) + (ends > 0))
+            out["base_score"].append(sums(np.log10((counts + 1) / (total + kinds + 1)), bounds) + np.log10((ends + 1) / (total + kinds + 1)))
         columns = {k: pa.array(np.concatenate(v)) for k, v in out.items()}
         columns |= {"doc_id": table["doc_id"], "held_out": table["held_out"], "train_tokens": pa.array(np.full(table.num_rows, total))}
         return pa.table({f.split()[0]: columns[f.split()[0]] for f in SCORED.split(", ")})
