@@ -54,10 +54,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--root", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "orc"])
+    parser.add_argument("--store", help="lasting folder for table versions, so that runs build on each other (loads and streams)")
     args = parser.parse_args(argv)
+    job = available[args.job]
+    if args.store and "store" not in job.__code__.co_varnames[: job.__code__.co_argcount]:
+        parser.error(f"{args.job} keeps no tables")
 
     spark = SparkSession.builder.appName(f"landfall-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.root)
+    result = job(spark, args.root, **({"store": args.store} if args.store else {}))
     result.write.mode("errorifexists").format(args.format).save(args.out)
     return 0
 

@@ -52,7 +52,7 @@ RANGES = {"city": {"latitude": (-90, 90), "longitude": (-180, 180)}}
 def as_text(c: Column, dtype: T.DataType) -> Column:
     """Value as text; times as ``yyyy-MM-dd HH:mm:ss``."""
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.substring(c.cast("string"), 1, 19)
     return c.cast("string")
 
 

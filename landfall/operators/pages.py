@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from landfall.functions import html
 from landfall.functions.text import digits_only, first_year, strip_unicode
-from landfall.operators.sizing import spread_rows
 
 RAW_SCHEMA = (
     "city_name string, fetched_at timestamp_ntz, status int, country_text string, geo_text string, "
@@ -102,7 +101,7 @@ def raw_cells(pages: DataFrame) -> DataFrame:
     failed fetches are not even shipped to Python), and only the small
     extracted texts are shuffled afterwards by :func:`distinct_cells`.
     """
-    p = spread_rows(pages).select(
+    p = pages.select(
         "city_name", "fetched_at", "status", F.when(F.col("status") == 200, F.col("body")).alias("body")
     )
     return p.mapInPandas(_read_batches, RAW_SCHEMA)

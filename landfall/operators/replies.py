@@ -14,18 +14,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
 from landfall.functions.times import local_wall_clock, parse_forecast_time, to_utc, utc_offset_minutes
-from landfall.operators.sizing import spread_rows
 
 JSON_FEEDS = {"forecast_replies", "airport_replies", "arrival_replies"}
 
 
 REPLY = "_reply"
 DOC = "_doc"
+_END = "end of reply"
 
 
 def reply_digest(replies: DataFrame) -> Column:
@@ -38,7 +38,14 @@ def _vget(v: Column, path: str, dtype: str) -> Column:
 
 
 def parsed(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as VARIANT, NULL unless all of it is one JSON value. Of a repeated key the last value counts.
+
+    The parser stops after the first value; inside a list that ends in a mark, text after the body shows.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    whole = (_vget(listed, "$[1]", "string") == _END) & _vget(listed, "$[2]", "variant").isNull()
+    return F.when(whole, _vget(listed, "$[0]", "variant"))
 
 
 def outcome_of(feed: str, status: Column, doc: Column | None) -> Column:
@@ -63,7 +70,7 @@ def classified(replies: DataFrame, feed: str) -> DataFrame:
     groups on the envelope and the body's digest, so no body is shuffled.
     """
     envelope = [c for c in replies.columns if c != "body"]
-    tagged = spread_rows(replies).select(
+    tagged = replies.select(
         *envelope, reply_digest(replies).alias(REPLY), outcome(feed, F.col("status"), F.col("body")).alias("outcome")
     )
     return tagged.groupBy(*envelope, REPLY, "outcome").agg(F.count(F.lit(1)).alias("copies")).drop(REPLY)
@@ -77,7 +84,7 @@ def usable(replies: DataFrame, feed: str) -> DataFrame:
 def usable_rows(replies: DataFrame, feed: str) -> DataFrame:
     """Usable landed rows, not de-duplicated, with the parsed body (``_doc``) and the reply digest."""
     return (
-        spread_rows(replies).withColumn(REPLY, reply_digest(replies))
+        replies.withColumn(REPLY, reply_digest(replies))
         .withColumn(DOC, parsed(F.col("body")))
         .where(outcome_of(feed, F.col("status"), F.col(DOC)) == "ok")
     )

@@ -25,16 +25,3 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
     if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spreads rows round-robin over the cluster's cores when the input has fewer splits than
-    cores (a few large files or row groups), so CPU-heavy per-row work such as parsing runs in
-    parallel. Inputs already split at least that finely are returned as they are, with no shuffle,
-    as are streams (whose micro-batches Spark splits itself)."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

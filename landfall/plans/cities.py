@@ -65,9 +65,9 @@ def load_cities_into(wh: Warehouse) -> DataFrame:
     return wh.write("city", city.unionByName(appended))
 
 
-def load_cities(spark: SparkSession, root: str) -> DataFrame:
+def load_cities(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The city table after appending the new names of the landed pages under ``root``."""
-    return load_cities_into(Warehouse.scratch(spark, root, "load_cities"))
+    return load_cities_into(Warehouse.open(spark, root, "load_cities", store))
 
 
 def load_population_into(wh: Warehouse) -> DataFrame:
@@ -89,8 +89,8 @@ def load_population_into(wh: Warehouse) -> DataFrame:
     return wh.write("population", population.unionByName(appended))
 
 
-def load_population(spark: SparkSession, root: str) -> DataFrame:
+def load_population(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The population table after loading cities, then population, from the landed pages under ``root``."""
-    wh = Warehouse.scratch(spark, root, "load_population")
+    wh = Warehouse.open(spark, root, "load_population", store)
     load_cities_into(wh)
     return load_population_into(wh)

@@ -57,11 +57,14 @@ def unusable_replies(replies_df: DataFrame, feed: str) -> DataFrame:
     return replies.reply_summary(replies_df, feed).where(F.col("outcome") != "ok")
 
 
-def _quarantine(wh: Warehouse, reply_rejects: DataFrame | None, element_rejects: DataFrame | None) -> None:
-    if reply_rejects is not None:
-        wh.write("quarantine_replies", reply_rejects)
+def _quarantine(wh: Warehouse, feed: str, reply_rejects: DataFrame, element_rejects: DataFrame | None, batch: int | None = None) -> None:
+    """Records what can't load, in tables of its own for each feed; a replayed batch is recorded once."""
+    rejected = {f"quarantine_replies_{feed}": reply_rejects}
     if element_rejects is not None:
-        wh.write("quarantine_elements", element_rejects.select(*REJECT_COLUMNS))
+        rejected[f"quarantine_elements_{feed}"] = element_rejects.select(*REJECT_COLUMNS)
+    for name, rows in rejected.items():
+        if batch is None or not wh.has_batch(name, batch):
+            wh.write(name, rows, batch=batch)
 
 
 # -- weather ---------------------------------------------------------------------------
@@ -115,13 +118,13 @@ def load_weather_into(wh: Warehouse, forecast_replies: DataFrame | None = None,
     fr = forecast_replies if forecast_replies is not None else wh.feed("forecast_replies")
     batch, rejects = weather_batch(fr, wh.read("city"), once=True)
     batch = materialize(batch)
-    _quarantine(wh, unusable_replies(fr, "forecast_replies"), rejects)
+    _quarantine(wh, "forecast", unusable_replies(fr, "forecast_replies"), rejects, batch_id)
     return wh.write("weather", merge_weather(wh.read("weather"), batch), batch=batch_id)
 
 
-def load_weather(spark: SparkSession, root: str) -> DataFrame:
+def load_weather(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The weather table after loading every landed forecast reply under ``root``."""
-    wh = Warehouse.scratch(spark, root, "load_weather")
+    wh = Warehouse.open(spark, root, "load_weather", store)
     return load_weather_into(wh).select(*WEATHER_COLUMNS)
 
 
@@ -162,15 +165,15 @@ def load_airports_into(wh: Warehouse) -> DataFrame:
     """Replaces ``airports`` from the latest search replies; reports flights left without an airport."""
     ar = wh.feed("airport_replies")
     new = airports_from_search(ar, wh.read("city")).select("arrival_icao", "city_id")
-    _quarantine(wh, unusable_replies(ar, "airport_replies"), None)
+    _quarantine(wh, "airport", unusable_replies(ar, "airport_replies"), None)
     written = wh.write("airports", new)
     wh.write("report_orphaned_flights", orphaned_flights(wh.read("flight"), written))
     return written
 
 
-def load_airports(spark: SparkSession, root: str) -> DataFrame:
+def load_airports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The airports table rebuilt from the landed airport-search replies under ``root``."""
-    wh = Warehouse.scratch(spark, root, "load_airports")
+    wh = Warehouse.open(spark, root, "load_airports", store)
     return load_airports_into(wh)
 
 
@@ -281,15 +284,15 @@ def load_flights_into(
     ar = arrival_replies if arrival_replies is not None else wh.feed("arrival_replies")
     batch, rejects = flight_batch(ar, wh.read("airports"), wh.read("city"), once=True)
     batch = materialize(batch)
-    _quarantine(wh, unusable_replies(ar, "arrival_replies"), rejects)
+    _quarantine(wh, "arrival", unusable_replies(ar, "arrival_replies"), rejects, batch_id)
     if batch.isEmpty():
         return wh.read("flight")
     return wh.write("flight", merge_flights(wh.read("flight"), batch, skip_seen), batch=batch_id)
 
 
-def load_flights(spark: SparkSession, root: str) -> DataFrame:
+def load_flights(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The flight table after loading every landed arrivals reply under ``root``."""
-    wh = Warehouse.scratch(spark, root, "load_flights")
+    wh = Warehouse.open(spark, root, "load_flights", store)
     return with_columns_of(load_flights_into(wh), schemas.FLIGHT_LOADED).select(*FLIGHT_COLUMNS)
 
 
@@ -326,10 +329,10 @@ def cascade_delete(tables: dict[str, DataFrame], condition: str) -> dict[str, Da
     return {name: kept[name].select(*tables[name].columns) for name in tables}
 
 
-def cascade_delete_city(spark: SparkSession, root: str, condition: str = "country = 'Not found'") -> DataFrame:
+def cascade_delete_city(spark: SparkSession, root: str, condition: str = "country = 'Not found'", store: str | None = None) -> DataFrame:
     """Deletes the cities matching ``condition`` with their dependents, writing all five tables as one
     change; returns rows before, deleted and after per table."""
-    wh = Warehouse.scratch(spark, root, "cascade_delete")
+    wh = Warehouse.open(spark, root, "cascade_delete", store)
     names = ["city", "population", "airports", "weather", "flight"]
     before = {name: wh.read(name) for name in names}
     after = wh.write_together(cascade_delete(before, condition))
@@ -374,9 +377,9 @@ def daily_refresh_into(wh: Warehouse, tolerance_minutes: int = 90) -> DataFrame:
     )
 
 
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The daily run over the tables and landed feeds under ``root``."""
-    return daily_refresh_into(Warehouse.scratch(spark, root, "daily_refresh"))
+    return daily_refresh_into(Warehouse.open(spark, root, "daily_refresh", store))
 
 
 # -- DuckDB statements of the loads (surrogate ids of new rows are open: NULL here) ----------

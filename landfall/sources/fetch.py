@@ -23,6 +23,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -89,5 +90,8 @@ def fetch(requests: DataFrame, transport, min_interval_s: float = 0.0, partition
 
 def fetch_and_land(requests: DataFrame, transport, landing_path: str, min_interval_s: float = 0.0, partitions: int = 1) -> DataFrame:
     """Fetches every request once, writes the replies to ``landing_path`` and returns them as landed."""
-    fetch(requests, transport, min_interval_s, partitions).write.mode("errorifexists").parquet(landing_path)
+    replies = fetch(requests, transport, min_interval_s, partitions)
+    if "params" in replies.columns and isinstance(replies.schema["params"].dataType, T.MapType):
+        replies = replies.withColumn("params", F.map_entries("params"))  # as the landed feeds declare it
+    replies.write.mode("errorifexists").parquet(landing_path)
     return requests.sparkSession.read.parquet(landing_path)

@@ -85,6 +85,11 @@ class Warehouse:
         """A warehouse over ``base`` whose new versions go to a fresh folder under the checkpoint root."""
         return cls(spark, base.rstrip("/"), scratch_folder(spark, purpose))
 
+    @classmethod
+    def open(cls, spark: SparkSession, base: str, purpose: str, store: str | None) -> "Warehouse":
+        """A warehouse in the lasting folder ``store``, where runs build on each other; a scratch one without it."""
+        return cls(spark, base.rstrip("/"), store.rstrip("/")) if store else cls.scratch(spark, base, purpose)
+
     # -- versions ---------------------------------------------------------
     def versions(self, name: str) -> list[Version]:
         folder = f"{self.store}/{name}"
@@ -106,6 +111,11 @@ class Warehouse:
     def has_batch(self, name: str, batch: int) -> bool:
         return any(v.batch == batch for v in self.versions(name))
 
+    def next_number(self, name: str) -> int:
+        """The number of the next version: above every folder there is, so one that a failed write left is no obstacle."""
+        folder = f"{self.store}/{name}"
+        return 1 + max((int(m.group(1)) for c in _Fs(self.spark, folder).children(folder) if (m := _VERSION.match(c))), default=0)
+
     # -- reads and writes -------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """The newest complete version of a table, else its base snapshot."""
@@ -120,8 +130,7 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame, batch: int | None = None) -> DataFrame:
         """Writes ``df`` as the next complete version of ``name`` and returns it as read back."""
-        latest = self.latest(name)
-        number = latest.number + 1 if latest else 1
+        number = self.next_number(name)
         suffix = f"-b{batch}" if batch is not None else ""
         path = f"{self.store}/{name}/v{number:08d}{suffix}"
         df.write.mode("errorifexists").parquet(path)
@@ -137,8 +146,7 @@ class Warehouse:
         change = uuid.uuid4().hex[:16]
         paths = {}
         for name, df in tables.items():
-            latest = self.latest(name)
-            number = latest.number + 1 if latest else 1
+            number = self.next_number(name)
             suffix = f"-b{batch}" if batch is not None else ""
             paths[name] = f"{self.store}/{name}/v{number:08d}{suffix}-t{change}"
             df.write.mode("errorifexists").parquet(paths[name])

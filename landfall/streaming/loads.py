@@ -25,12 +25,13 @@ from landfall.sources.tables import Warehouse
 def feed_stream(
     spark: SparkSession, folder: str, feed: str, pattern: str | None = None, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """A landed feed read as a stream: every file of ``folder`` matching ``pattern``
-    (default ``<feed>.parquet``), with the feed's declared schema."""
-    reader = spark.readStream.schema(schemas.FEEDS[feed]).option("pathGlobFilter", pattern or f"{feed}.parquet")
+    """A landed feed read as a stream, with its declared schema: everything in ``folder`` whose name
+    matches ``pattern`` (default ``<feed>.parquet``), be it a file or a folder of part files."""
+    reader = spark.readStream.schema(schemas.FEEDS[feed])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    # A glob, even without a wildcard's choice, is resolved for files and folders alike.
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern or f'{feed}.parque[t]'}")
 
 
 def run_until_caught_up(stream: DataFrame, apply, checkpoint: str) -> None:
@@ -69,9 +70,9 @@ def stream_weather_into(
     return wh.read("weather")
 
 
-def stream_weather(spark: SparkSession, root: str) -> DataFrame:
+def stream_weather(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The weather table after streaming the landed forecast replies under ``root``."""
-    wh = Warehouse.scratch(spark, root, "stream_weather")
+    wh = Warehouse.open(spark, root, "stream_weather", store)
     return stream_weather_into(wh, root).select(*loads.WEATHER_COLUMNS)
 
 
@@ -89,7 +90,7 @@ def stream_flights_into(
     return loads.with_columns_of(wh.read("flight"), schemas.FLIGHT_LOADED)
 
 
-def stream_flights(spark: SparkSession, root: str) -> DataFrame:
+def stream_flights(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The flight table after streaming the landed arrival replies under ``root``."""
-    wh = Warehouse.scratch(spark, root, "stream_flights")
+    wh = Warehouse.open(spark, root, "stream_flights", store)
     return stream_flights_into(wh, root).select(*loads.FLIGHT_COLUMNS)

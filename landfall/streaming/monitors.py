@@ -76,9 +76,9 @@ def stream_reply_status_into(wh: Warehouse, folder: str, patterns: dict[str, str
     return wh.read("reply_status")
 
 
-def stream_reply_status(spark: SparkSession, root: str) -> DataFrame:
+def stream_reply_status(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Running counts of landed replies per feed, hour and outcome, over the feeds under ``root``."""
-    wh = Warehouse.scratch(spark, root, "stream_reply_status")
+    wh = Warehouse.open(spark, root, "stream_reply_status", store)
     return stream_reply_status_into(wh, root).select("feed", "fetch_hour", "outcome", "replies")
 
 
@@ -222,16 +222,16 @@ def _pair_schema() -> str:
     )
 
 
-def stream_arrivals_per_slot(spark: SparkSession, root: str) -> DataFrame:
+def stream_arrivals_per_slot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Expected arrivals per airport and 3-hour UTC window, from the arrival replies streamed under ``root``."""
-    wh = Warehouse.scratch(spark, root, "stream_arrivals_per_slot")
+    wh = Warehouse.open(spark, root, "stream_arrivals_per_slot", store)
     stream_latest_arrivals_into(wh, root)
     return current_arrivals_per_slot(wh)
 
 
-def stream_flight_weather(spark: SparkSession, root: str) -> DataFrame:
+def stream_flight_weather(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Arrivals streamed from the replies under ``root`` paired with forecasts on UTC time."""
-    wh = Warehouse.scratch(spark, root, "stream_flight_weather")
+    wh = Warehouse.open(spark, root, "stream_flight_weather", store)
     stream_latest_arrivals_into(wh, root)
     return current_arrival_weather(wh).select(*PAIR_COLUMNS)
 

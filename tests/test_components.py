@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from landfall.operators.components import connected_components
+from landfall.operators.components import components_of_edges, connected_components
 
 
 def _union_find(nodes, links):
@@ -46,3 +46,10 @@ def test_components_match_union_find(spark, seed):
     got = {r["city_id"]: r["component"] for r in connected_components(node_df, link_df, "city_id", "arrival_icao").collect()}
     want = _union_find(nodes, [(n, h) for n, h in links if n is not None and h is not None])
     assert got == want
+
+
+def test_long_chain_with_shuffled_ids_is_one_cluster(spark):
+    ids = random.Random(5).sample(range(10_000), 2000)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long").repartition(16)
+    got = components_of_edges(edges, "a", "b").collect()
+    assert len(got) == 2000 and {r["component"] for r in got} == {min(ids)}

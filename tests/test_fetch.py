@@ -5,10 +5,10 @@ from __future__ import annotations
 import tempfile
 import time
 
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from landfall.operators import replies
+from landfall import schemas
 from landfall.sources import fetch
 from landfall.sources.requests import arrival_requests
 
@@ -35,7 +35,7 @@ def test_fetch_lands_one_reply_per_request(spark):
     landed = fetch.fetch_and_land(reqs, fake_arrivals(), landing, partitions=2).cache()
     assert landed.count() == reqs.count()
     assert landed.select("arrival_icao").distinct().count() == reqs.count()
-    parsed = replies.flatten_arrivals(landed.select("arrival_icao", "url", F.lit(None).cast("array<struct<key:string,value:string>>").alias("params"), "status", "body", "fetched_at"))
+    parsed = replies.flatten_arrivals(spark.read.schema(schemas.FEEDS["arrival_replies"]).parquet(landing))
     ok = landed.where("status = 200").count()
     assert parsed.count() == ok
     assert parsed.where("departure_icao = 'EDDB' AND utc_offset_minutes = 120").count() == ok

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from landfall.operators import replies
 
 AT = dt.datetime(2026, 7, 27, 7, 0)
@@ -93,3 +95,11 @@ def test_airport_search_items(spark):
     df = spark.createDataFrame(rows, "city_name string, " + ENVELOPE)
     got = sorted((r["city_name"], r["position"], r["arrival_icao"]) for r in replies.flatten_airport_search(df).collect())
     assert got == [("Berlin", 0, "EDDB"), ("Berlin", 1, "EDDB"), ("Berlin", 5, " eddt")]
+
+
+def test_only_whole_json_bodies_count(spark):
+    # made-up bodies: a repeated key, text after the document, a cut document
+    bodies = [('{"x":1,"x":2}', "2"), ('{"a":1} xyz', None), ('{"a":1}]xyz', None), ('{"a":', None), ("", None), (None, None)]
+    rows = spark.createDataFrame(bodies, "body string, x string").withColumn("doc", replies.parsed(F.col("body")))
+    for row in rows.select("x", F.try_variant_get("doc", "$.x", "string").alias("got"), F.col("doc").isNull().alias("bad")).collect():
+        assert row["got"] == row["x"] and row["bad"] == (row["x"] is None)

@@ -95,13 +95,3 @@ def test_reply_bodies_are_never_shuffled_by_key(spark, job):
     for block in exchanges:
         if "body" in block:
             assert "RoundRobinPartitioning" in block, block
-
-
-def test_spread_rows_only_when_the_input_is_coarse(spark):
-    from landfall.operators.sizing import spread_rows
-
-    cores = spark.sparkContext.defaultParallelism
-    coarse = spark.range(100).coalesce(1)
-    fine = spark.range(0, 1000, 1, cores * 2)
-    assert spread_rows(coarse).rdd.getNumPartitions() == cores
-    assert spread_rows(fine) is fine

@@ -10,7 +10,7 @@ import pytest
 
 from conftest import assert_same, data_dir
 from landfall.plans import loads
-from landfall.sources.tables import Warehouse
+from landfall.sources.tables import Warehouse, read_stored
 from landfall.streaming import loads as sloads
 from landfall.streaming import monitors
 
@@ -73,3 +73,19 @@ def test_streams_resume_after_a_stop(spark):
     apply = sloads._once_per_batch(wh, "flight", lambda b, bid: loads.load_flights_into(wh, b, bid, skip_seen=True))
     apply(spark.read.parquet(os.path.join(landing, names[-1])), batch)
     assert len(wh.versions("flight")) == versions
+
+
+def test_stream_reads_a_feed_stored_as_part_files(spark, sf001, tmp_path):
+    feed = read_stored(spark, sf001, "arrival_replies")
+    feed.repartition(3).write.parquet(f"{tmp_path}/arrival_replies.parquet")
+    for root in (str(tmp_path), sf001):
+        stream = sloads.feed_stream(spark, root, "arrival_replies")
+        query = stream.writeStream.format("memory").queryName("landed").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table("landed").count() == feed.count()
+
+
+def test_second_load_builds_on_the_first(spark, sf001, tmp_path):
+    first = loads.load_weather(spark, sf001, store=str(tmp_path)).count()
+    again = loads.load_weather(spark, sf001, store=str(tmp_path))
+    assert again.count() == first == again.select("weather_id").distinct().count()

@@ -43,3 +43,12 @@ def test_append_and_create(spark):
     root = tempfile.mkdtemp(prefix="fresh-", dir="/tmp") + "/store"
     create_tables(spark, root)
     assert read_stored(spark, root, "flight").count() == 0
+
+
+def test_write_succeeds_after_a_failed_attempt(spark):
+    wh = Warehouse.scratch(spark, data_dir("sf0.001"), "test-retry")
+    city = wh.read("city")
+    with pytest.raises(Exception):
+        wh.write("city", city.withColumn("city_id", F.expr("raise_error('boom')").cast("long")), batch=3)
+    assert wh.write("city", city, batch=3).count() == city.count()
+    assert wh.has_batch("city", 3)
