@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import HashTable
-from landfall.llm.words import WordEncoder, character_classes, tokenizer_json
+from landfall.llm.words import WordEncoder, character_classes, slices, tokenizer_json
 
 #: Words of more bytes than this are merged with a queue.
 SHORT = 64
@@ -153,7 +153,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     def run(batches):
         vocabulary = Vocabulary(definition)
         encode, decimal = encoder(vocabulary, classes).encode, [str(i) for i in range(len(vocabulary.bytes))]
-        for batch in batches:
+        for batch in slices(batches):
             counts, written, decoded = [], [], []
             for raw in encode(batch["text"].to_pylist()):
                 ids = np.frombuffer(raw, "<u4")

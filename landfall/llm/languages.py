@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import LOWER, HashTable, chunks, distinct_counts, mix, span_hashes, spaced, text_buffers, word_spans
-from landfall.llm.words import LETTER, character_classes
+from landfall.llm.words import LETTER, character_classes, slices
 
 #: Labelled documents that the model is fitted to, at most: those with the smallest hash of their id.
 FITTED_ROWS = 3000
@@ -197,7 +197,7 @@ def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
 
     def run(batches):
         chains = Chains.load(model) if model else None
-        for batch in batches:
+        for batch in slices(batches):
             data, offsets = text_buffers(batch["text"])
             names, scores = np.full(len(offsets) - 1, UNDETERMINED, object), np.zeros(len(offsets) - 1)
             for a, b in chunks(offsets) if chains else ():

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.words import character_classes, library_encoder, tokenizer_json
+from landfall.llm.words import character_classes, library_encoder, slices, tokenizer_json
 from landfall.session import checkpoint_root
 
 CAPACITY, END_ID = 1024, 2
@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, end
 
     def run(batches):
         encoder = library_encoder(definition, classes)
-        for batch in batches:
+        for batch in slices(batches):
             rows = {name: [] for name in PIECE.names}
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 ids += end

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.words import REMEMBERED, groups
+from landfall.llm.words import REMEMBERED, groups, slices
 
 MARK, UNKNOWN_PENALTY = "▁", 10.0
 
@@ -79,7 +79,7 @@ def count_pieces(docs: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFr
 
     def run(batches):
         counter = PieceCounter(vocabulary)
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for group in groups(batch["text"].to_pylist()):
                 found += map(counter.count, group)

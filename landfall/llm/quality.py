@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import IS_SPACE, chunks, pair, span_hashes, spaced, sums, text_buffers, word_spans
+from landfall.llm.words import slices
 
 #: Labelled rows that the classifier is fitted to, at most; those with the smallest hash of their id.
-FITTED_ROWS = 4000
+FITTED_ROWS = 2500
 MIN_WORDS, MAX_REPEATED_SHARE, MIN_PROBABILITY = 50, 0.5, 0.5
 BITS = 17
 _SYMBOL = np.zeros(256, bool)
@@ -160,7 +161,7 @@ def judge(docs: DataFrame, weights: np.ndarray, threshold: float = MIN_PROBABILI
     weights, slope, offset = weights[:-2].astype(np.float32), float(weights[-2]), float(weights[-1])
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             data, offsets = text_buffers(batch["text"])
             found = []
             for a, b in chunks(offsets):

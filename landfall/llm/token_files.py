@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.words import character_classes, library_encoder, tokenizer_json
+from landfall.llm.words import character_classes, library_encoder, slices, tokenizer_json
 from landfall.session import checkpoint_root, scratch_folder
 
 SCALE_BITS, LANES, STRETCH, BLOCK_TOKENS = 20, 1024, 256, 1 << 18
@@ -190,7 +190,7 @@ def encoded_documents(docs: DataFrame, definition: str, end_id: int = END_ID) ->
 
     def run(batches):
         encoder = library_encoder(definition, classes)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 

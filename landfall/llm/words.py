@@ -13,10 +13,15 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 #: Characters of text worked on together, and distinct pre-tokens remembered by a task.
-GROUP_CHARS, REMEMBERED = 1 << 20, 700_000
+GROUP_CHARS, REMEMBERED = 1 << 20, 400_000
+#: How a blank is written in byte-level vocabularies.
+BLANK_CHARACTER = "Ġ"
+#: Documents whose results a task holds before it hands them on.
+HANDED_ON = 1000
 OTHER, LETTER, DIGIT, WHITE, BLANK = range(5)
 
 
@@ -66,6 +71,13 @@ def split_words(text: str, classes: np.ndarray) -> list[str]:
     return out.tobytes().decode("utf-32-le").split(mark)[1:]
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, HANDED_ON):
+            yield batch.slice(first, HANDED_ON)
+
+
 def groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Texts in lists of about GROUP_CHARS characters; a null is an empty text."""
     held, size = [], 0
@@ -123,22 +135,32 @@ def library_encoder(definition: str, classes: np.ndarray) -> WordEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = tokenizer.encode_batch_fast
+    vocabulary = tokenizer.get_vocab()
+    blank_first = np.zeros(max(vocabulary.values()) + 1, bool)
+    blank_first[[i for token, i in vocabulary.items() if token[0] == BLANK_CHARACTER]] = True
     (line_end,) = encode(["\n"], add_special_tokens=False)[0].ids
 
     def one_by_one(words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in encode(words, add_special_tokens=False)]
 
     def learn(words: list[str]) -> list[bytes]:
-        # One call for all: a line end between two pre-tokens keeps them apart and is a token of its own.
+        # One call for all. Those that begin with a blank keep apart by themselves, and only their first token begins with
+        # one; between others, a line end is a token of its own.
         out: dict[str, bytes] = {}
         plain = [w for w in words if not w.isspace()]
-        if plain:
-            ids = np.array(encode(["\n".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        blank, other = [w for w in plain if w[0] == " "], [w for w in plain if w[0] != " "]
+        if blank:
+            ids = np.array(encode(["".join(blank)], add_special_tokens=False)[0].ids, "<u4")
+            first = np.flatnonzero(blank_first[ids])
+            if len(first) == len(blank):
+                raw, cuts = ids.tobytes(), [*(first * 4).tolist(), 4 * len(ids)]
+                out.update(zip(blank, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
+        if other:
+            ids = np.array(encode(["\n".join(other)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(ids == line_end)
-            if len(ends) == len(plain) - 1:
-                raw, first = ids.tobytes(), [0, *((ends + 1) * 4).tolist()]
-                last = [*(ends * 4).tolist(), len(raw)]
-                out = {w: raw[a:b] for w, a, b in zip(plain, first, last)}
+            if len(ends) == len(other) - 1:
+                raw, first, last = ids.tobytes(), [0, *((ends + 1) * 4).tolist()], [*(ends * 4).tolist(), 4 * len(ids)]
+                out.update(zip(other, [raw[a:b] for a, b in zip(first, last)]))
         rest = [w for w in words if w not in out]
         out.update(zip(rest, one_by_one(rest)) if rest else ())
         return [out[w] for w in words]
