@@ -121,10 +121,14 @@ def _distinct(docs: pa.Table, of, once: int | None = None, extra: np.ndarray = n
         # The lowest bit marks what isn't learned from, so that one sort serves both.
         found.append(keys | np.repeat(held[a:b], np.diff(bounds)))
     keys = np.concatenate(found)
+    found.clear()
     keys.sort()
-    at = np.flatnonzero(np.concatenate([[True], keys[1:] >> np.uint64(1) != keys[:-1] >> np.uint64(1)])[: len(keys)])
-    learned = np.concatenate([[0], np.cumsum(keys & np.uint64(1) == 0)])
-    return keys[at] & ~np.uint64(1), np.diff(learned[np.append(at, len(keys))])
+    new = np.ones(len(keys), bool)
+    np.greater(keys[1:] ^ keys[:-1], 1, out=new[1:])
+    at = np.flatnonzero(new)
+    learned = np.zeros(len(keys) + 1, np.uint32)
+    np.cumsum(keys & np.uint64(1) == 0, out=learned[1:])
+    return keys[at] & ~np.uint64(1), np.diff(learned[np.append(at, len(keys))]).astype(np.int64)
 
 
 def _roll_call(buckets: int) -> np.ndarray:
