@@ -91,6 +91,20 @@ def band_join(
     return lb.join(rb, on, how).select(*cols)
 
 
+def without_partner(
+    left: DataFrame, right: DataFrame, keys: list[str], left_time: str, right_time: str, tolerance_minutes: int
+) -> DataFrame:
+    """Rows of ``left`` that :func:`band_join` would pair with no row of ``right``."""
+    lb = with_home_bin(left, left_time, tolerance_minutes).alias("_l")
+    rb = with_probe_bins(right.where(F.col(right_time).isNotNull()), right_time, tolerance_minutes).alias("_r")
+    on = F.col(f"_l.{left_time}").between(
+        add_minutes(F.col(f"_r.{right_time}"), -tolerance_minutes), add_minutes(F.col(f"_r.{right_time}"), tolerance_minutes)
+    )
+    for k in [*keys, BIN]:
+        on = on & (F.col(f"_l.{k}") == F.col(f"_r.{k}"))
+    return lb.join(rb, on, "left_anti").select(*left.columns)
+
+
 def flight_weather(
     flight: DataFrame,
     airports: DataFrame,

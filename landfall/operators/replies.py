@@ -166,9 +166,10 @@ FORECAST_COLUMNS = [
 ]
 
 
-def flatten_forecasts(replies: DataFrame) -> DataFrame:
-    """One typed row per loadable block of every usable forecast reply."""
-    return forecast_elements(replies).where(F.col("reject_reason").isNull()).select(*FORECAST_COLUMNS)
+def flatten_forecasts(replies: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One typed row per loadable block of every usable forecast reply; ``dedupe=False`` keeps those of a
+    reply landed twice twice, which saves a shuffle where repeats don't matter."""
+    return forecast_elements(replies, dedupe).where(F.col("reject_reason").isNull()).select(*FORECAST_COLUMNS)
 
 
 # -- airport search --------------------------------------------------------------------

@@ -82,8 +82,11 @@ def unmatched_flights(spark: SparkSession, root: str, tolerance_minutes: int = 9
         .agg(F.max(F.coalesce("_has_weather", F.lit(False))).alias("has_weather"))
     )
     cols = ["flight_id", "arrival_icao", "arrival_time"]
-    nearest = bandjoin.nearest_weather(flight.select(*cols), airports, weather, cols, tolerance_minutes)
-    unmatched = nearest.where(F.col("forecast_time").isNull()).select(*cols)
+    slots = weather.select("city_id", "forecast_time").join(broadcast_if_small(links), "city_id")
+    slots = slots.select("arrival_icao", "forecast_time").distinct()
+    unmatched = bandjoin.without_partner(
+        flight.select(*cols), slots, ["arrival_icao"], "arrival_time", "forecast_time", tolerance_minutes
+    )
     flagged = unmatched.join(broadcast_if_small(airport_flags), "arrival_icao", "left")
     reason = (
         F.when(F.col("has_weather").isNull(), "no_airport")

@@ -66,8 +66,11 @@ def load_cities_into(wh: Warehouse) -> DataFrame:
 
 
 def load_cities(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The city table after appending the new names of the landed pages under ``root``."""
-    return load_cities_into(Warehouse.open(spark, root, "load_cities", store))
+    """The city table after appending the new names of the landed pages under ``root``; their population is loaded too."""
+    wh = Warehouse.open(spark, root, "load_cities", store)
+    city = load_cities_into(wh)
+    load_population_into(wh)
+    return city
 
 
 def load_population_into(wh: Warehouse) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from landfall.sources.tables import read_stored
 
 
-def approx_distinct_flights(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct flight numbers landing per airport and day (HyperLogLog++)."""
+def approx_distinct_flights(spark: SparkSession, root: str, log2_registers: int = 14) -> DataFrame:
+    """Estimated distinct flight numbers landing per airport and day (HyperLogLog sketches, which stay small for small groups)."""
     f = read_stored(spark, root, "flight")
     return f.groupBy("arrival_icao", F.to_date("arrival_time").alias("arrival_date")).agg(
-        F.approx_count_distinct("flight_num", rsd).alias("estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("flight_num", log2_registers)).alias("estimate")
     )
 
 

@@ -15,7 +15,7 @@ from landfall import schemas
 from landfall.functions.times import epoch_micros
 from landfall.operators.sizing import broadcast_if_small
 from landfall.operators import bandjoin, replies
-from landfall.sources.tables import read_stored
+from landfall.sources.tables import Warehouse, read_stored
 
 
 def _feed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -158,14 +158,22 @@ FROM ({ARRIVAL_ELEMENTS_SQL}) WHERE reject_reason IS NOT NULL
 # -- health ----------------------------------------------------------------------------
 
 
-def classify_replies(spark: SparkSession, root: str) -> DataFrame:
+def reply_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct landed reply of the four feeds: usable (``ok``) or why not, and how often it landed."""
     return replies.all_reply_summaries(_all_feeds(spark, root))
 
 
+def classify_replies(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The outcome of every landed reply, stored as ``reply_outcomes``; the failed ones also as ``rejected_replies``."""
+    wh = Warehouse.open(spark, root, "classify_replies", store)
+    outcomes = wh.write("reply_outcomes", reply_outcomes(spark, root))
+    wh.write("rejected_replies", outcomes.where(F.col("outcome") != "ok"))
+    return outcomes
+
+
 def reply_status_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily health of the four feeds: distinct replies and rows landed per outcome."""
-    c = classify_replies(spark, root)
+    c = reply_outcomes(spark, root)
     return c.groupBy("feed", F.to_date("fetched_at").alias("fetch_date"), "outcome").agg(
         F.count(F.lit(1)).alias("replies"), F.sum("copies").alias("copies")
     )
@@ -223,7 +231,7 @@ WHERE l.last_usable IS NULL OR l.last_usable < a.as_of - INTERVAL 24 HOUR
 
 def latest_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """The newest forecast per city and slot across all replies (latest fetch, then later block)."""
-    f = replies.flatten_forecasts(_feed(spark, root, "forecast_replies"))
+    f = replies.flatten_forecasts(_feed(spark, root, "forecast_replies"), dedupe=False)
     latest = replies.latest_per_key(f, ["city_id", "forecast_time"], ["fetched_at", "position"])
     return latest.select("city_id", "forecast_time", "fetched_at", *bandjoin.WEATHER_MEASURES)
 
@@ -237,7 +245,8 @@ SELECT city_id, forecast_time, fetched_at, outlook, temperature, feels_like, win
 
 def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
     """How each city slot's forecast changed across the replies that covered it."""
-    f = replies.flatten_forecasts(_feed(spark, root, "forecast_replies"))
+    # A reply landed twice brings equal neighbours, which change none of these figures.
+    f = replies.flatten_forecasts(_feed(spark, root, "forecast_replies"), dedupe=False)
     w = Window.partitionBy("city_id", "forecast_time").orderBy("fetched_at", "position")
     prev = F.lag(F.struct("outlook")).over(w)
     with_change = f.withColumn(

@@ -7,18 +7,16 @@
   hour and are never dropped.
 * ``stream_arrivals_per_slot`` and ``stream_flight_weather`` need "latest
   reply wins" per flight key, which can move a flight to another window or
-  replace its pairs. The latest element per key lives in Spark's state store
-  (``applyInPandasWithState``), which emits +1/-1 changes; each micro-batch
-  appends only its own changes (window counts, new pairs, retracted
-  elements), tagged with the batch id, so the work per batch follows the
-  batch, not the table.
+  replace its pairs. Each micro-batch appends its own newest elements (and
+  their pairs) to a log tagged with the batch id, so its work follows the
+  batch; readers reduce the log to the newest element per key.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
@@ -84,156 +82,98 @@ def stream_reply_status(spark: SparkSession, root: str, store: str | None = None
 
 # -- latest arrivals -------------------------------------------------------------------
 
-ARRIVAL_STATE_COLUMNS = replies.ARRIVAL_COLUMNS
-DELTA_SCHEMA = (
-    "delta int, arrival_icao string, fetched_at timestamp_ntz, position int, flight_num string, "
-    "departure_icao string, arrival_time timestamp_ntz, utc_offset_minutes int, arrival_time_utc timestamp_ntz"
-)
-STATE_SCHEMA = (
-    "fetched_at timestamp_ntz, position int, arrival_icao string, flight_num string, departure_icao string, "
-    "arrival_time timestamp_ntz, utc_offset_minutes int, arrival_time_utc timestamp_ntz"
+PAIR_COLUMNS = [
+    "arrival_icao", "fetched_at", "position", "flight_num", "arrival_time_utc",
+    "city_id", "forecast_time", "outlook", "temperature", "rain_prob",
+]
+ARRIVAL_LOG_SCHEMA = (
+    "arrival_icao string, fetched_at timestamp_ntz, position int, flight_num string, departure_icao string, "
+    "arrival_time timestamp_ntz, utc_offset_minutes int, arrival_time_utc timestamp_ntz, batch long"
 )
-_FIELDS = ["fetched_at", "position", "arrival_icao", "flight_num", "departure_icao", "arrival_time",
-           "utc_offset_minutes", "arrival_time_utc"]
-
-
-def _latest_element(key, batches, state):
-    """Per flight key: keep the newest (fetched_at, position) element in state and emit -1 for
-    the element it replaces and +1 for itself; an element no newer than the state emits nothing."""
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values(["fetched_at", "position"]).iloc[-1]
-        if best is None or (top["fetched_at"], top["position"]) > (best["fetched_at"], best["position"]):
-            best = top
-    if best is None:
-        return
-    rows = []
-    if state.exists:
-        old = dict(zip(_FIELDS, state.get))
-        if (pd.Timestamp(best["fetched_at"]), int(best["position"])) <= (pd.Timestamp(old["fetched_at"]), int(old["position"])):
-            return
-        rows.append({"delta": -1, **old})
-    new = {f: best[f] for f in _FIELDS}
-    rows.append({"delta": 1, **new})
-    state.update(tuple(None if pd.isna(new[f]) else new[f] for f in _FIELDS))
-    yield pd.DataFrame.from_records(rows, columns=["delta", *ARRIVAL_STATE_COLUMNS])
 
 
-def arrival_deltas(arrival_stream: DataFrame) -> DataFrame:
-    """+1/-1 changes of the set of current arrivals, from a stream of arrival replies.
+def _log_arrivals(wh: Warehouse, stream: DataFrame, log: str, more=lambda newest: {}) -> None:
+    """Appends each micro-batch's newest element per flight key to ``log``, with the tables that ``more`` makes of them."""
 
-    Grouped by flight key in Spark's state store; a number-less arrival is its own key (its
-    reply element), so it is added once even if its reply lands twice.
-    """
-    a = replies.arrival_elements(arrival_stream, dedupe=False).where(F.col("reject_reason").isNull()).select(
-        *ARRIVAL_STATE_COLUMNS
-    )
-    element = F.when(
-        F.col("flight_num").isNull(),
-        F.concat_ws("#", F.col("arrival_icao"), F.col("fetched_at").cast("string"), F.col("position").cast("string")),
-    )
-    keyed = a.withColumn("_element", element)
-    return keyed.groupBy("_element", "flight_num", "arrival_time", "arrival_icao").applyInPandasWithState(
-        _latest_element, DELTA_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
-    )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if wh.has_batch(log, batch_id):
+            return
+        parsed = replies.flatten_arrivals(batch).persist()
+        try:
+            newest = replies.latest_per_key(parsed, ARRIVAL_KEY, ["fetched_at", "position"], keep_null_keys=True)
+            newest = newest.withColumn("batch", F.lit(batch_id).cast("long"))
+            wh.write_together({**more(newest), log: newest}, batch=batch_id)
+        finally:
+            parsed.unpersist()
 
+    run_until_caught_up(stream, apply, f"{wh.store}/_checkpoints/{log}")
 
-PAIR_COLUMNS = [
-    "arrival_icao", "fetched_at", "position", "flight_num", "arrival_time_utc",
-    "city_id", "forecast_time", "outlook", "temperature", "rain_prob",
-]
-ELEMENT = ["arrival_icao", "fetched_at", "position"]
 
-
-def window_start(ts: Column, hours: int = 3) -> Column:
-    return floor_time(ts, hours * 3600)
+def stream_arrivals_into(
+    wh: Warehouse, folder: str, pattern: str | None = None, max_files_per_batch: int | None = None
+) -> None:
+    """Streams arrival replies into ``arrival_log``."""
+    _log_arrivals(wh, feed_stream(wh.spark, folder, "arrival_replies", pattern, max_files_per_batch), "arrival_log")
 
 
-def stream_latest_arrivals_into(
+def stream_arrival_weather_into(
     wh: Warehouse,
     folder: str,
     pattern: str | None = None,
     max_files_per_batch: int | None = None,
     tolerance_minutes: int = 90,
 ) -> None:
-    """Streams arrival replies through the latest-arrival state and records, per micro-batch:
+    """Streams arrival replies into ``paired_arrival_log``, and their forecasts on UTC time into ``arrival_weather_log``."""
+    airports, weather = wh.read("airports"), wh.read("weather")
 
-    * ``arrival_slot_deltas``: the change of arrivals per airport and 3-hour UTC window;
-    * ``arrival_weather_log``: pairs of newly current arrivals with forecasts on UTC time;
-    * ``arrival_retractions``: elements that stopped being current (their pairs no longer count).
+    def pairs(newest: DataFrame) -> dict[str, DataFrame]:
+        arrivals = newest.select(*PAIR_COLUMNS[:5], "batch")
+        found = bandjoin.flight_weather(arrivals, airports, weather, tolerance_minutes, time_col="arrival_time_utc")
+        return {"arrival_weather_log": found.select(*PAIR_COLUMNS, "batch")}
 
-    All three are append-only and tagged with the batch id, so a replayed batch is skipped.
-    """
-    spark = wh.spark
-    airports, weather = wh.read("airports"), wh.read("weather")
+    stream = feed_stream(wh.spark, folder, "arrival_replies", pattern, max_files_per_batch)
+    _log_arrivals(wh, stream, "paired_arrival_log", pairs)
 
-    def apply(deltas: DataFrame, batch_id: int) -> None:
-        if wh.has_batch("arrival_slot_deltas", batch_id):
-            return
-        deltas.persist()
-        try:
-            timed = deltas.where(F.col("arrival_time_utc").isNotNull())
-            slots = timed.groupBy("arrival_icao", window_start(F.col("arrival_time_utc")).alias("window_start")).agg(
-                F.sum("delta").cast("long").alias("arrivals")
-            )
-            added = deltas.where(F.col("delta") > 0)
-            pairs = bandjoin.flight_weather(
-                added.select(*PAIR_COLUMNS[:5]), airports, weather, tolerance_minutes, time_col="arrival_time_utc"
-            ).select(*PAIR_COLUMNS)
-            retracted = deltas.where(F.col("delta") < 0).select(*ELEMENT)
-            wh.write_together(
-                {"arrival_weather_log": pairs, "arrival_retractions": retracted, "arrival_slot_deltas": slots},
-                batch=batch_id,
-            )
-        finally:
-            deltas.unpersist()
 
-    stream = arrival_deltas(feed_stream(spark, folder, "arrival_replies", pattern, max_files_per_batch))
-    run_until_caught_up(stream, apply, f"{wh.store}/_checkpoints/latest_arrivals")
+def current_arrivals(wh: Warehouse, log: str = "arrival_log") -> DataFrame:
+    """The arrivals that count now: the newest element per flight key over all batches. Those without a number all
+    count, once each however often their reply landed."""
+    rows = wh.read_all(log)
+    if rows is None:
+        return wh.spark.createDataFrame([], ARRIVAL_LOG_SCHEMA)
+    numbered = replies.latest_per_key(rows, ARRIVAL_KEY, ["fetched_at", "position", "batch"])
+    no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in ARRIVAL_KEY])
+    others = rows.where(no_key).groupBy(*replies.ARRIVAL_COLUMNS).agg(F.max("batch").alias("batch"))
+    return numbered.unionByName(others)
 
 
 def current_arrival_weather(wh: Warehouse) -> DataFrame:
-    """Pairs of the arrivals that are current now: the pair log without retracted elements."""
-    log = wh.read_all("arrival_weather_log")
-    if log is None:
-        return wh.spark.createDataFrame([], _pair_schema())
-    gone = wh.read_all("arrival_retractions")
-    return log if gone is None else log.join(gone.distinct(), ELEMENT, "left_anti")
+    """Pairs of the arrivals that count now, each as written by the batch that brought the arrival."""
+    pairs, now = wh.read_all("arrival_weather_log"), current_arrivals(wh, "paired_arrival_log")
+    if pairs is None:
+        return now.select(*PAIR_COLUMNS[:5]).join(wh.read("weather"), F.lit(False)).select(*PAIR_COLUMNS)
+    return pairs.join(now, [*ELEMENT_ID, "batch"], "left_semi").select(*PAIR_COLUMNS)
 
 
 def current_arrivals_per_slot(wh: Warehouse) -> DataFrame:
-    """Arrivals per airport and window: the sum of all recorded changes, windows with arrivals only."""
-    deltas = wh.read_all("arrival_slot_deltas")
-    if deltas is None:
-        return wh.spark.createDataFrame([], "arrival_icao string, window_start timestamp_ntz, arrivals long")
-    total = deltas.groupBy("arrival_icao", "window_start").agg(F.sum("arrivals").cast("long").alias("arrivals"))
-    return total.where(F.col("arrivals") > 0)
-
-
-def _pair_schema() -> str:
-    return (
-        "arrival_icao string, fetched_at timestamp_ntz, position int, flight_num string, "
-        "arrival_time_utc timestamp_ntz, city_id long, forecast_time timestamp_ntz, outlook string, "
-        "temperature double, rain_prob double"
-    )
+    """Arrivals that count now, per airport and 3-hour UTC window."""
+    timed = current_arrivals(wh).where(F.col("arrival_time_utc").isNotNull())
+    window = floor_time(F.col("arrival_time_utc"), 3 * 3600).alias("window_start")
+    return timed.groupBy("arrival_icao", window).agg(F.count(F.lit(1)).alias("arrivals"))
 
 
 def stream_arrivals_per_slot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Expected arrivals per airport and 3-hour UTC window, from the arrival replies streamed under ``root``."""
     wh = Warehouse.open(spark, root, "stream_arrivals_per_slot", store)
-    stream_latest_arrivals_into(wh, root)
+    stream_arrivals_into(wh, root)
     return current_arrivals_per_slot(wh)
 
 
 def stream_flight_weather(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Arrivals streamed from the replies under ``root`` paired with forecasts on UTC time."""
     wh = Warehouse.open(spark, root, "stream_flight_weather", store)
-    stream_latest_arrivals_into(wh, root)
-    return current_arrival_weather(wh).select(*PAIR_COLUMNS)
+    stream_arrival_weather_into(wh, root)
+    return current_arrival_weather(wh)
 
 
 STREAM_REPLY_STATUS_SQL = """

@@ -81,7 +81,7 @@ def _exchange_inputs(df) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "job", [feeds.flatten_arrivals, feeds.flatten_forecasts, feeds.classify_replies, feeds.latest_forecasts,
+    "job", [feeds.flatten_arrivals, feeds.flatten_forecasts, feeds.reply_outcomes, feeds.latest_forecasts,
             feeds.flight_weather_utc, feeds.flatten_airport_search],
     ids=lambda j: j.__name__,
 )

@@ -59,10 +59,12 @@ def test_streams_resume_after_a_stop(spark):
     landing, names = _land_in_parts(root, "arrival_replies", 5)
     _publish(landing, names[:2])
     sloads.stream_flights_into(wh, landing, "arrival_replies-*.parquet", max_files_per_batch=1)
-    monitors.stream_latest_arrivals_into(wh, landing, "arrival_replies-*.parquet", max_files_per_batch=1)
+    for stream in (monitors.stream_arrivals_into, monitors.stream_arrival_weather_into):
+        stream(wh, landing, "arrival_replies-*.parquet", max_files_per_batch=1)
     _publish(landing, names[2:])
     flights = sloads.stream_flights_into(wh, landing, "arrival_replies-*.parquet", max_files_per_batch=2)
-    monitors.stream_latest_arrivals_into(wh, landing, "arrival_replies-*.parquet", max_files_per_batch=2)
+    for stream in (monitors.stream_arrivals_into, monitors.stream_arrival_weather_into):
+        stream(wh, landing, "arrival_replies-*.parquet", max_files_per_batch=2)
     assert_same(flights.select(*loads.FLIGHT_COLUMNS), loads.LOAD_FLIGHTS_SQL, root, ignore=("flight_id",))
     pairs = monitors.current_arrival_weather(wh).select(*monitors.PAIR_COLUMNS)
     assert_same(pairs, monitors.STREAM_FLIGHT_WEATHER_SQL, root)
