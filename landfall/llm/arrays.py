@@ -6,6 +6,7 @@ cuts a UTF-8 character. Hashes are 64 bits wide and the same in every task.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def hand_back_memory() -> None:
+    """Returns freed memory to the system: Python workers are reused, and would keep what earlier tasks needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and the offsets of each one; a null counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):

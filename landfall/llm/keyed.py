@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.arrays import hand_back_memory
+
 #: Parts whose keys are merged in one task.
 BAND = 256
 ASKED = "part long, bucket long, keys binary, amounts binary"
@@ -72,7 +74,8 @@ def answers(replies: pa.Table, keys: np.ndarray, buckets: int, dtype: str, first
 
 
 def as_table(rows: dict[str, list], ddl: str) -> pa.Table:
-    """Rows as an Arrow table with the types that a short DDL names."""
+    """Rows as an Arrow table with the types that a short DDL names. It ends a group's work, so freed memory is handed back."""
+    hand_back_memory()
     kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_()}
     fields = [pa.field(*(lambda n, k: (n, kinds[k]))(*f.split())) for f in ddl.split(", ")]
     return pa.table([pa.array(rows[f.name], f.type) for f in fields], schema=pa.schema(fields))

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 
+from landfall.llm.arrays import hand_back_memory
+
 #: Characters of text worked on together, and distinct pre-tokens remembered by a task.
 GROUP_CHARS, REMEMBERED = 1 << 20, 400_000
 #: How a blank is written in byte-level vocabularies.
@@ -72,7 +74,8 @@ def split_words(text: str, classes: np.ndarray) -> list[str]:
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches."""
+    """The same rows in smaller batches. A task begins here, so what earlier ones freed is handed back first."""
+    hand_back_memory()
     for batch in batches:
         for first in range(0, batch.num_rows, HANDED_ON):
             yield batch.slice(first, HANDED_ON)
