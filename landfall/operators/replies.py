@@ -90,9 +90,25 @@ def usable_rows(replies: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def _once_per_reply(elements: DataFrame, dedupe: bool) -> DataFrame:
+def _listed(replies: DataFrame, feed: str, path: str, failed: bool) -> DataFrame:
+    """One row per element (``position``, ``e``) of the array at ``path`` of every usable reply. With ``failed``,
+    rows also have the reply's status and outcome, and a reply that can't be used is one row without an element."""
+    key = schemas.FEED_KEYS[feed][1]
+    elements = _vget(F.col(DOC), path, "array<variant>")
+    if not failed:
+        return usable_rows(replies, feed).select(key, "fetched_at", REPLY, F.posexplode(elements).alias("position", "e"))
+    read = replies.withColumn(REPLY, reply_digest(replies)).withColumn(DOC, parsed(F.col("body")))
+    read = read.withColumn("outcome", outcome_of(feed, F.col("status"), F.col(DOC)))
+    found = F.posexplode_outer(F.when(F.col("outcome") == "ok", elements)).alias("position", "e")
+    rows = read.select(key, "fetched_at", REPLY, "status", "outcome", found)
+    return rows.where((F.col("outcome") != "ok") | F.col("position").isNotNull())
+
+
+def _once_per_reply(elements: DataFrame, dedupe: bool, failed: bool = False) -> DataFrame:
     """Elements of a reply landed twice count once: distinct on (reply digest, element columns),
-    a hash aggregation over small typed rows."""
+    a hash aggregation over small typed rows. With ``failed``, ``copies`` says how often each landed."""
+    if failed:
+        return elements.groupBy(*elements.columns).agg(F.count(F.lit(1)).alias("copies")).drop(REPLY)
     return (elements.distinct() if dedupe else elements).drop(REPLY)
 
 
@@ -117,20 +133,15 @@ def all_reply_summaries(feeds: dict[str, DataFrame]) -> DataFrame:
 # -- forecasts -------------------------------------------------------------------------
 
 
-def forecast_elements(replies: DataFrame, dedupe: bool = True) -> DataFrame:
+def forecast_elements(replies: DataFrame, dedupe: bool = True, failed: bool = False) -> DataFrame:
     """Every block of every usable forecast reply, typed, with ``reject_reason`` (NULL if it loads).
 
     Reasons: ``bad_time`` (dt_txt absent or not ``yyyy-MM-dd HH:mm:ss``) wins
     over ``empty_weather`` (weather absent or an empty array). Each landed row
-    is parsed in place; a reply landed twice counts once.
+    is parsed in place; a reply landed twice counts once. ``failed`` adds the replies that can't be
+    used, as rows whose ``outcome`` isn't ``ok``, so that one parse serves a load and its quarantine.
     """
-    u = usable_rows(replies, "forecast_replies")
-    blocks = u.select(
-        "city_id",
-        "fetched_at",
-        REPLY,
-        F.posexplode(_vget(F.col(DOC), "$.list", "array<variant>")).alias("position", "e"),
-    )
+    blocks = _listed(replies, "forecast_replies", "$.list", failed)
     e = F.col("e")
     weather = _vget(e, "$.weather", "array<variant>")
     forecast_time = parse_forecast_time(_vget(e, "$.dt_txt", "string"))
@@ -141,6 +152,7 @@ def forecast_elements(replies: DataFrame, dedupe: bool = True) -> DataFrame:
         "city_id",
         "fetched_at",
         REPLY,
+        *(["status", "outcome"] if failed else []),
         F.col("position").cast("int").alias("position"),
         forecast_time.alias("forecast_time"),
         _vget(e, "$.weather[0].description", "string").alias("outlook"),
@@ -150,7 +162,7 @@ def forecast_elements(replies: DataFrame, dedupe: bool = True) -> DataFrame:
         _vget(e, "$.pop", "double").alias("rain_prob"),
         reason.alias("reject_reason"),
     )
-    return _once_per_reply(typed, dedupe)
+    return _once_per_reply(typed, dedupe, failed)
 
 
 FORECAST_COLUMNS = [
@@ -203,18 +215,12 @@ def departure_code(e: Column) -> Column:
     )
 
 
-def arrival_elements(replies: DataFrame, dedupe: bool = True) -> DataFrame:
+def arrival_elements(replies: DataFrame, dedupe: bool = True, failed: bool = False) -> DataFrame:
     """Every element of every usable arrivals reply, typed, with ``reject_reason``:
     ``no_time`` (scheduled local time absent or null) or ``bad_time`` (not
     ``yyyy-MM-dd HH:mm`` plus ``±hh:mm`` or ``Z``). ``dedupe=False`` keeps a
-    reply landed twice as two rows."""
-    u = usable_rows(replies, "arrival_replies")
-    elems = u.select(
-        "arrival_icao",
-        "fetched_at",
-        REPLY,
-        F.posexplode(_vget(F.col(DOC), "$.arrivals", "array<variant>")).alias("position", "e"),
-    )
+    reply landed twice as two rows. ``failed`` works as in :func:`forecast_elements`."""
+    elems = _listed(replies, "arrival_replies", "$.arrivals", failed)
     e = F.col("e")
     local = _vget(e, "$.arrival.scheduledTime.local", "string")
     wall = local_wall_clock(local)
@@ -224,6 +230,7 @@ def arrival_elements(replies: DataFrame, dedupe: bool = True) -> DataFrame:
         "arrival_icao",
         "fetched_at",
         REPLY,
+        *(["status", "outcome"] if failed else []),
         F.col("position").cast("int").alias("position"),
         _vget(e, "$.number", "string").alias("flight_num"),
         departure_code(e).alias("departure_icao"),
@@ -232,7 +239,7 @@ def arrival_elements(replies: DataFrame, dedupe: bool = True) -> DataFrame:
         to_utc(wall, offset).alias("arrival_time_utc"),
         reason.alias("reject_reason"),
     )
-    return _once_per_reply(typed, dedupe)
+    return _once_per_reply(typed, dedupe, failed)
 
 
 ARRIVAL_COLUMNS = [

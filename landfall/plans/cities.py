@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall import schemas
 from landfall.operators import keys, pages
+from landfall.operators.sizing import broadcast_if_small
 from landfall.session import materialize
 from landfall.sources.tables import Warehouse, read_stored
 
@@ -44,13 +45,19 @@ def chosen_pages(city_pages: DataFrame) -> DataFrame:
     return best.select("city_name", F.col("_b.fetched_at").alias("fetched_at"))
 
 
-def load_cities_into(wh: Warehouse) -> DataFrame:
+def chosen_cells(city_pages: DataFrame) -> DataFrame:
+    """Cell texts of the page that counts for each city name, read once for all loads. Pages are chosen
+    by their small columns first, so that only those that count are parsed."""
+    chosen = broadcast_if_small(chosen_pages(city_pages))
+    return materialize(pages.page_cells(city_pages.join(chosen, ["city_name", "fetched_at"], "left_semi")))
+
+
+def load_cities_into(wh: Warehouse, cells: DataFrame | None = None) -> DataFrame:
     """Appends a city row, with a new id, for every page name not yet stored; returns the new table.
-    Failed page fetches are reported."""
+    Failed page fetches are reported. ``cells`` are those of :func:`chosen_cells`, if read already."""
     cp = wh.feed("city_pages")
     city = wh.read("city").select(*CITY_COLUMNS)
-    cells = pages.page_cells(cp).join(chosen_pages(cp), ["city_name", "fetched_at"], "left_semi")
-    facts = pages.geo_columns(cells)
+    facts = pages.geo_columns(chosen_cells(cp) if cells is None else cells)
     new = facts.join(city.select("city_name"), "city_name", "left_anti").select(
         "city_name",
         "country",
@@ -68,19 +75,18 @@ def load_cities_into(wh: Warehouse) -> DataFrame:
 def load_cities(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The city table after appending the new names of the landed pages under ``root``; their population is loaded too."""
     wh = Warehouse.open(spark, root, "load_cities", store)
-    city = load_cities_into(wh)
-    load_population_into(wh)
+    cells = chosen_cells(wh.feed("city_pages"))
+    city = load_cities_into(wh, cells)
+    load_population_into(wh, cells)
     return city
 
 
-def load_population_into(wh: Warehouse) -> DataFrame:
+def load_population_into(wh: Warehouse, cells: DataFrame | None = None) -> DataFrame:
     """Appends population rows for (city_id, year) pairs not yet stored, from each name's chosen page
     joined to every city row of that exact name; reports pages whose name matches no city."""
-    cp = wh.feed("city_pages")
     city = wh.read("city")
     population = wh.read("population").select(*POPULATION_COLUMNS)
-    cells = pages.page_cells(cp).join(chosen_pages(cp), ["city_name", "fetched_at"], "left_semi")
-    facts = materialize(pages.population_columns(cells))
+    facts = pages.population_columns(chosen_cells(wh.feed("city_pages")) if cells is None else cells)
     ids = city.select("city_name", "city_id").where(F.col("city_id").isNotNull())
     wh.write("report_unmatched_pages", facts.join(ids, "city_name", "left_anti").select("city_name", "fetched_at"))
     rows = facts.join(ids, "city_name").select(
@@ -95,5 +101,6 @@ def load_population_into(wh: Warehouse) -> DataFrame:
 def load_population(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The population table after loading cities, then population, from the landed pages under ``root``."""
     wh = Warehouse.open(spark, root, "load_population", store)
-    load_cities_into(wh)
-    return load_population_into(wh)
+    cells = chosen_cells(wh.feed("city_pages"))
+    load_cities_into(wh, cells)
+    return load_population_into(wh, cells)

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
-from landfall.operators.sizing import broadcast_if_small
 from landfall.operators import bandjoin, keys, replies
+from landfall.operators.integrity import enforce_foreign_key
+from landfall.operators.sizing import broadcast_if_small
 from landfall.plans.feeds import FLATTEN_ARRIVALS_SQL, FLATTEN_FORECASTS_SQL
 from landfall.session import materialize
 from landfall.sources.tables import Warehouse, read_stored
@@ -70,13 +71,9 @@ def _quarantine(wh: Warehouse, feed: str, reply_rejects: DataFrame, element_reje
 # -- weather ---------------------------------------------------------------------------
 
 
-def weather_batch(forecast_replies: DataFrame, city: DataFrame, once: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(batch, rejects): one row per (city_id, forecast_time) from the latest element, and
-    the elements that cannot load (bad blocks, unknown cities). ``once`` materializes the
-    parsed elements so both outputs share one parse."""
-    elements = replies.forecast_elements(forecast_replies)
-    if once:
-        elements = materialize(elements)
+def weather_batch(elements: DataFrame, city: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(batch, rejects) of parsed forecast blocks: one row per (city_id, forecast_time) from the latest
+    element, and the elements that cannot load (bad blocks, unknown cities)."""
     good = elements.where(F.col("reject_reason").isNull())
     known_ids = broadcast_if_small(city.select("city_id").where(F.col("city_id").isNotNull()).distinct())
     known = good.join(known_ids, "city_id", "left_semi")
@@ -116,9 +113,10 @@ def merge_weather(target: DataFrame, batch: DataFrame) -> DataFrame:
 def load_weather_into(wh: Warehouse, forecast_replies: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
     """Parses forecast replies and upserts them into ``weather``; returns the new version."""
     fr = forecast_replies if forecast_replies is not None else wh.feed("forecast_replies")
-    batch, rejects = weather_batch(fr, wh.read("city"), once=True)
+    read = materialize(replies.forecast_elements(fr, failed=True))
+    batch, rejects = weather_batch(read.where("outcome = 'ok'"), wh.read("city"))
     batch = materialize(batch)
-    _quarantine(wh, "forecast", unusable_replies(fr, "forecast_replies"), rejects, batch_id)
+    _quarantine(wh, "forecast", unusable_replies(read, "forecast_replies"), rejects, batch_id)
     return wh.write("weather", merge_weather(wh.read("weather"), batch), batch=batch_id)
 
 
@@ -130,7 +128,8 @@ def load_weather(spark: SparkSession, root: str, store: str | None = None) -> Da
 
 def weather_upsert_changes(spark: SparkSession, root: str) -> DataFrame:
     """What loading the landed forecast replies would do to each stored weather slot."""
-    batch, _ = weather_batch(read_stored(spark, root, "forecast_replies"), read_stored(spark, root, "city"))
+    elements = replies.forecast_elements(read_stored(spark, root, "forecast_replies"))
+    batch, _ = weather_batch(elements, read_stored(spark, root, "city"))
     target = read_stored(spark, root, "weather")
     preview = keys.changes_preview(target, batch, WEATHER_KEY, bandjoin.WEATHER_MEASURES)
     delta = F.when(F.col("action") != "insert", F.col("temperature") - F.col("old_temperature"))
@@ -216,14 +215,9 @@ def airport_names(airports: DataFrame, city: DataFrame) -> DataFrame:
     return top.join(city.select("city_id", "city_name"), "city_id", "left").select("arrival_icao", "city_name")
 
 
-def flight_batch(
-    arrival_replies: DataFrame, airports: DataFrame, city: DataFrame, once: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """(batch, rejects): parsed arrivals with their city name, one per non-null key (latest element);
-    number-less arrivals all stay. ``once`` materializes the parsed elements."""
-    elements = replies.arrival_elements(arrival_replies)
-    if once:
-        elements = materialize(elements)
+def flight_batch(elements: DataFrame, airports: DataFrame, city: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(batch, rejects) of parsed arrivals: with their city name, one per non-null key (latest element);
+    number-less arrivals all stay."""
     good = elements.where(F.col("reject_reason").isNull()).select(*replies.ARRIVAL_COLUMNS)
     named = good.join(broadcast_if_small(airport_names(airports, city)), "arrival_icao", "left")
     latest = replies.latest_per_key(named, FLIGHT_KEY, ["fetched_at", "position"], keep_null_keys=True)
@@ -275,32 +269,43 @@ def merge_flights(target: DataFrame, batch: DataFrame, skip_seen: bool = False)
 
 
 def load_flights_into(
-    wh: Warehouse, arrival_replies: DataFrame | None = None, batch_id: int | None = None, skip_seen: bool = False
+    wh: Warehouse,
+    arrival_replies: DataFrame | None = None,
+    batch_id: int | None = None,
+    skip_seen: bool = False,
+    refuse_unlisted: bool = False,
 ) -> DataFrame:
     """Parses arrival replies and upserts them into ``flight``; returns the current version.
 
-    With no usable arrival the table is left as it is (no new version).
+    With no usable arrival the table is left as it is (no new version). Arrivals at an airport
+    that ``airports`` doesn't list are reported; ``refuse_unlisted`` also keeps them out of the table.
     """
     ar = arrival_replies if arrival_replies is not None else wh.feed("arrival_replies")
-    batch, rejects = flight_batch(ar, wh.read("airports"), wh.read("city"), once=True)
+    read = materialize(replies.arrival_elements(ar, failed=True))
+    batch, rejects = flight_batch(read.where("outcome = 'ok'"), wh.read("airports"), wh.read("city"))
     batch = materialize(batch)
-    _quarantine(wh, "arrival", unusable_replies(ar, "arrival_replies"), rejects, batch_id)
+    _quarantine(wh, "arrival", unusable_replies(read, "arrival_replies"), rejects, batch_id)
+    listed, unlisted = enforce_foreign_key(batch, "arrival_icao", wh.read("airports"), "arrival_icao")
+    if batch_id is None or not wh.has_batch("report_unlisted_arrivals", batch_id):
+        counts = unlisted.groupBy("arrival_icao").agg(F.count(F.lit(1)).alias("flights"))
+        wh.write("report_unlisted_arrivals", counts, batch=batch_id)
+    if refuse_unlisted:
+        batch = listed
     if batch.isEmpty():
         return wh.read("flight")
     return wh.write("flight", merge_flights(wh.read("flight"), batch, skip_seen), batch=batch_id)
 
 
-def load_flights(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def load_flights(spark: SparkSession, root: str, store: str | None = None, refuse_unlisted: bool = False) -> DataFrame:
     """The flight table after loading every landed arrivals reply under ``root``."""
     wh = Warehouse.open(spark, root, "load_flights", store)
-    return with_columns_of(load_flights_into(wh), schemas.FLIGHT_LOADED).select(*FLIGHT_COLUMNS)
+    return with_columns_of(load_flights_into(wh, refuse_unlisted=refuse_unlisted), schemas.FLIGHT_LOADED).select(*FLIGHT_COLUMNS)
 
 
 def flight_upsert_changes(spark: SparkSession, root: str) -> DataFrame:
     """What loading the landed arrival replies would do to each stored flight key."""
-    batch, _ = flight_batch(
-        read_stored(spark, root, "arrival_replies"), read_stored(spark, root, "airports"), read_stored(spark, root, "city")
-    )
+    elements = replies.arrival_elements(read_stored(spark, root, "arrival_replies"))
+    batch, _ = flight_batch(elements, read_stored(spark, root, "airports"), read_stored(spark, root, "city"))
     target = read_stored(spark, root, "flight")
     preview = keys.changes_preview(target, batch, FLIGHT_KEY, ["departure_icao", "city_name"])
     return preview.select("flight_num", "arrival_time", "arrival_icao", "departure_icao", "old_departure_icao", "action")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck
+from landfall.operators import replies
 from landfall.plans import loads
 from landfall.sources.tables import Warehouse, read_stored
 
@@ -124,3 +125,35 @@ def test_cascade_delete_with_another_condition(spark):
     got = {r["table_name"]: r for r in loads.cascade_delete_city(spark, root, condition="city_id <= 2").collect()}
     assert {name: got[name]["rows_deleted"] for name in want} == want
     assert all(got[n]["rows_before"] - got[n]["rows_deleted"] == got[n]["rows_after"] for n in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "feed, label, elements",
+    [("forecast_replies", "forecast", replies.forecast_elements), ("arrival_replies", "arrival", replies.arrival_elements)],
+)
+def test_one_parse_gives_elements_and_failed_replies(spark, folder, feed, label, elements):
+    landed = read_stored(spark, data_dir(folder), feed)
+    once = elements(landed, failed=True)
+    assert str(once._jdf.queryExecution().executedPlan()).count("parse_json") <= 2  # one call and its output's name
+    once = once.cache()
+    apart = elements(landed)
+    together = once.where("outcome = 'ok'").select(*apart.columns)
+    assert together.exceptAll(apart).count() == 0 and apart.exceptAll(together).count() == 0
+    failed, expected = loads.unusable_replies(once, feed), loads.unusable_replies(landed, feed)
+    assert expected.count() > 0
+    assert failed.exceptAll(expected).count() == 0 and expected.exceptAll(failed).count() == 0
+
+
+def test_arrivals_at_unlisted_airports_are_reported_or_refused(spark):
+    root = data_dir("sf0.01")
+    gone = read_stored(spark, root, "airports").groupBy("arrival_icao").count().orderBy(F.desc("count"), "arrival_icao").first()[0]
+    tables = {}
+    for refuse in (False, True):
+        wh = Warehouse.scratch(spark, root, "test-unlisted")
+        wh.write("airports", wh.read("airports").where(F.col("arrival_icao") != gone))
+        tables[refuse] = loads.load_flights_into(wh, refuse_unlisted=refuse).where(F.col("arrival_icao") == gone)
+        reported = {r[0]: r[1] for r in wh.read("report_unlisted_arrivals").collect()}
+        assert reported[gone] > 0
+    stored = read_stored(spark, root, "flight").where(F.col("arrival_icao") == gone)
+    assert tables[True].count() == stored.count() < tables[False].count()
