@@ -18,8 +18,8 @@ from landfall.llm.similarity import similar_groups
 from landfall.llm.words import tokenizer_json
 from landfall.session import scratch_folder
 
-#: A language is accepted from this mean posterior on.
-MIN_LANGUAGE_SCORE = 0.4
+#: Words must be told apart with this certainty on average; how many languages a text mixes doesn't matter.
+MIN_CERTAINTY = 0.4
 
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -35,9 +35,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the model tells with some certainty."""
+    """Documents whose words the model assigns to languages, one or several, with some certainty."""
     found = identify(docs, fit_languages(docs))
-    return _keep(docs, found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
+    return _keep(docs, found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("certainty") >= MIN_CERTAINTY)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

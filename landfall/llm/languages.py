@@ -186,9 +186,11 @@ def fit_languages(docs: DataFrame, rows: int = FITTED_ROWS) -> bytes | None:
 
 
 def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
-    """doc_id, lang_pred and score (mean posterior of that language over the document's words, 0 to 1).
+    """doc_id, lang_pred, score (mean posterior of that language over the document's words, 0 to 1) and certainty.
 
-    Null texts and texts without a letter, and all texts if there is no model, get ``und`` and score 0.
+    ``certainty`` is the mean of each word's largest posterior, whatever its language: a text that mixes languages evenly has a
+    low score, but a high certainty if each word is told clearly.
+    Null texts and texts without a letter, and all texts if there is no model, get ``und``, score 0 and certainty 0.
     """
     classes = character_classes()
 
@@ -199,7 +201,7 @@ def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
         chains = Chains.load(model) if model else None
         for batch in slices(batches):
             data, offsets = text_buffers(batch["text"])
-            names, scores = np.full(len(offsets) - 1, UNDETERMINED, object), np.zeros(len(offsets) - 1)
+            names, scores, certain = np.full(len(offsets) - 1, UNDETERMINED, object), np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
             for a, b in chunks(offsets) if chains else ():
                 text, starts = spaced(LOWER[data[offsets[a] : offsets[b]]], offsets[a : b + 1] - offsets[a])
                 first, end = word_spans(text)
@@ -209,19 +211,21 @@ def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
                 if not len(first):
                     continue
                 words = np.searchsorted(first, np.append(starts, len(text)))
-                posterior = np.concatenate([np.zeros((1, len(chains.names))), np.cumsum(chains.posteriors(chains.features(text, first, end), words), 0, dtype=np.float64)])
+                posterior = chains.posteriors(chains.features(text, first, end), words)
+                posterior = np.column_stack([posterior, posterior.max(1)])
+                posterior = np.concatenate([np.zeros((1, len(chains.names) + 1)), np.cumsum(posterior, 0, dtype=np.float64)])
                 count = np.diff(words)
                 mean = (posterior[words[1:]] - posterior[words[:-1]]) / np.maximum(1, count)[:, None]
-                best = mean.argmax(1)
+                best = mean[:, :-1].argmax(1)
                 plain = np.concatenate([[0], np.cumsum((text >= 97) & (text <= 122))])
                 edges = np.append(starts, len(text))
                 sure = plain[edges[1:]] > plain[edges[:-1]]
                 for i in np.flatnonzero(count > 0).tolist():
                     if sure[i] or has_letter(text[edges[i] : edges[i + 1]]):
-                        names[a + i], scores[a + i] = chains.names[best[i]], min(1.0, mean[i, best[i]])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+                        names[a + i], scores[a + i], certain[a + i] = chains.names[best[i]], min(1.0, mean[i, best[i]]), min(1.0, mean[i, -1])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores), pa.array(certain)], ["doc_id", "lang_pred", "score", "certainty"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double, certainty double")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
