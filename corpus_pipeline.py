@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.languages import UNDETERMINED, fit_languages, identify
+from landfall.llm.languages import fit_languages, identify
 from landfall.llm.packing import pack, token_pieces
 from landfall.llm.quality import fit_quality, judge
 from landfall.llm.repeats import remove_repeats
@@ -29,15 +29,18 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the text rules and the quality classifier."""
+    """Documents that pass the text rules and, if there are labels enough to fit one, the quality classifier."""
     weights = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return _keep(docs, judge(docs, weights).where("kept"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose words the model assigns to languages, one or several, with some certainty."""
+    """Documents whose words the model assigns to languages, one or several, with some certainty.
+
+    Without labels to learn languages from, all documents with a letter.
+    """
     found = identify(docs, fit_languages(docs))
-    return _keep(docs, found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("certainty") >= MIN_CERTAINTY)))
+    return _keep(docs, found.where(F.col("certainty").isNull() | (F.col("certainty") >= MIN_CERTAINTY)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

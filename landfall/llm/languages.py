@@ -113,29 +113,32 @@ class Chains:
         return np.column_stack([word_features(text, first, end), listed + (1 << BITS)])
 
 
-def fit(column: pa.Array, languages: list[str], steps: int = 40, rate: float = 0.2, decay: float = 1e-4) -> Chains:
-    """Fits the model to whole texts of known language.
+def fit(column: pa.Array, languages: list[str], steps: int = 40, rate: float = 0.2, decay: float = 1e-4) -> Chains | None:
+    """Fits the model to whole texts of known language; None if they have too few words to tell several languages apart.
 
     Chains are spliced from runs of words of different texts, so that the language changes inside them and the
     transitions can be learned.
     """
-    names = sorted(set(languages))
     data, offsets = text_buffers(column)
     text, starts = spaced(LOWER[data], offsets)
     first, end = word_spans(text)
     words = np.searchsorted(first, np.append(starts, len(text)))
-    label = np.repeat(np.array([names.index(x) for x in languages], np.int64), np.diff(words))
+    names = sorted({x for x, count in zip(languages, np.diff(words)) if count})
+    if not names or len(names) > 1 and len(first) < CHAIN:
+        return None
+    number = {x: k for k, x in enumerate(names)}
+    label = np.repeat(np.array([number.get(x, 0) for x in languages], np.int64), np.diff(words))
     hashes = span_hashes(text, first, end)
     lists = []
     for k in range(len(names)):
         found, count = distinct_counts(hashes[label == k])
         top = np.argsort(-count, kind="stable")[:LISTED]
         lists.append((found[top], count[top] / max(1, count.sum()), np.full(len(top), k + 1)))
-    key, share, of = (np.concatenate(x) for x in zip(*lists)) if lists else (np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, np.int64))
+    key, share, of = (np.concatenate(x) for x in zip(*lists))
     order = np.lexsort((-share, key))
     at = order[np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]])[: len(order)])]
     model = Chains(names, np.zeros(((1 << BITS) + len(names) + 1, len(names)), np.float32), key[at], of[at], np.zeros((len(names),) * 2))
-    if len(names) < 2 or len(first) < CHAIN:
+    if len(names) < 2:
         return model
     draw = np.random.default_rng(7)
     by_language = [np.flatnonzero(label == k) for k in range(len(names))]
@@ -172,14 +175,15 @@ def fit(column: pa.Array, languages: list[str], steps: int = 40, rate: float = 0
 
 
 def fit_languages(docs: DataFrame, rows: int = FITTED_ROWS) -> bytes | None:
-    """Fits the model in one task to at most ``rows`` documents that have a text and a ``lang``; None if there are none."""
+    """Fits the model in one task to at most ``rows`` documents that have a text and a ``lang``; None if they don't suffice."""
     known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     chosen = known.orderBy(F.xxhash64("doc_id"), "lang").limit(rows).select("text", "lang").coalesce(1)
 
     def run(batches):
         held = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("lang", pa.string())]))
-        if held.num_rows:
-            yield pa.RecordBatch.from_arrays([pa.array([fit(held["text"], held["lang"].to_pylist()).save()], pa.binary())], ["model"])
+        model = fit(held["text"], held["lang"].to_pylist()) if held.num_rows else None
+        if model:
+            yield pa.RecordBatch.from_arrays([pa.array([model.save()], pa.binary())], ["model"])
 
     found = chosen.mapInArrow(run, "model binary").collect()
     return found[0][0] if found else None
@@ -190,7 +194,8 @@ def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
 
     ``certainty`` is the mean of each word's largest posterior, whatever its language: a text that mixes languages evenly has a
     low score, but a high certainty if each word is told clearly.
-    Null texts and texts without a letter, and all texts if there is no model, get ``und``, score 0 and certainty 0.
+    Null texts and texts without a letter get ``und``, score 0 and certainty 0. Without a model, texts with a letter get
+    ``und``, score 0 and a null certainty.
     """
     classes = character_classes()
 
@@ -202,7 +207,10 @@ def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
         for batch in slices(batches):
             data, offsets = text_buffers(batch["text"])
             names, scores, certain = np.full(len(offsets) - 1, UNDETERMINED, object), np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
-            for a, b in chunks(offsets) if chains else ():
+            for a, b in chunks(offsets):
+                if not chains:
+                    certain[a:b] = [np.nan if has_letter(data[offsets[i] : offsets[i + 1]]) else 0 for i in range(a, b)]
+                    continue
                 text, starts = spaced(LOWER[data[offsets[a] : offsets[b]]], offsets[a : b + 1] - offsets[a])
                 first, end = word_spans(text)
                 letters = np.concatenate([[0], np.cumsum(_MAY_BE_LETTER[text])])
@@ -223,7 +231,7 @@ def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
                 for i in np.flatnonzero(count > 0).tolist():
                     if sure[i] or has_letter(text[edges[i] : edges[i + 1]]):
                         names[a + i], scores[a + i], certain[a + i] = chains.names[best[i]], min(1.0, mean[i, best[i]]), min(1.0, mean[i, -1])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores), pa.array(certain)], ["doc_id", "lang_pred", "score", "certainty"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores), pa.array(certain, from_pandas=True)], ["doc_id", "lang_pred", "score", "certainty"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double, certainty double")
 

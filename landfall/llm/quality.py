@@ -90,15 +90,15 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit(column: pa.Array, labels: np.ndarray, steps: int = 120, rate: float = 3.0, decay: float = 1e-6) -> np.ndarray:
+def fit(column: pa.Array, labels: np.ndarray, steps: int = 120, rate: float = 3.0, decay: float = 1e-6) -> np.ndarray | None:
     """Weights of all features, then slope and offset of the calibration. Every fifth row is kept for calibration.
 
-    With rows of one label only, the probability is the share of good rows for any text.
+    None if there are fewer than 10 rows, or if the rows to learn from or those for calibration have one label only:
+    such a classifier would give all texts about the same verdict.
     """
-    size = 2 << BITS
-    if len(labels) < 10 or labels.min() == labels.max():
-        good = (labels.sum() + 1.0) / (len(labels) + 1.0)
-        return np.concatenate([np.zeros(size + 1), [np.log((good + 1e-6) / (1 - good + 1e-6))]])
+    size, seen = 2 << BITS, np.arange(len(labels)) % 5 > 0
+    if len(labels) < 10 or any(own.min() == own.max() for own in (labels[seen], labels[~seen])):
+        return None
     data, offsets = text_buffers(column)
     rows, ids, values = [], [], []
     for a, b in chunks(offsets):
@@ -111,7 +111,6 @@ def fit(column: pa.Array, labels: np.ndarray, steps: int = 120, rate: float = 3.
             ids.append(key[at] % size)
             values.append(np.diff(np.append(at, len(key))) / np.maximum(1, count)[rows[-1] - a])
     rows, ids, values = np.concatenate(rows), np.concatenate(ids), np.concatenate(values)
-    seen = np.arange(len(labels)) % 5 > 0
     weights, offset, first, second = np.zeros(size), 0.0, np.zeros(size + 1), np.zeros(size + 1)
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) * seen / seen.sum()
     for step in range(1, steps + 1):
@@ -133,8 +132,8 @@ def fit(column: pa.Array, labels: np.ndarray, steps: int = 120, rate: float = 3.
     return np.concatenate([weights, [line[0] / spread, line[1]]])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FITTED_ROWS) -> np.ndarray:
-    """Fits the classifier in one task, to at most ``rows`` labelled documents."""
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FITTED_ROWS) -> np.ndarray | None:
+    """Fits the classifier in one task, to at most ``rows`` labelled documents; None if they don't suffice."""
     chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(rows).dropDuplicates(["doc_id"])
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -142,23 +141,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FITTED_ROWS) ->
     def run(batches):
         held = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("quality", pa.int32())]))
         weights = fit(held["text"], held["quality"].to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array([weights.astype("<f4").tobytes()], pa.binary())], ["weights"])
+        if weights is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([weights.astype("<f4").tobytes()], pa.binary())], ["weights"])
 
     ordered = texts.orderBy(F.xxhash64("doc_id")).select("text", "quality").coalesce(1)
     found = ordered.mapInArrow(run, "weights binary").collect()
-    return np.frombuffer(found[0][0], "<f4") if found else fit(pa.array([], pa.string()), np.zeros(0))
+    return np.frombuffer(found[0][0], "<f4") if found else None
 
 
 RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, probability double, kept boolean"
 
 
-def judge(docs: DataFrame, weights: np.ndarray, threshold: float = MIN_PROBABILITY) -> DataFrame:
+def judge(docs: DataFrame, weights: np.ndarray | None, threshold: float = MIN_PROBABILITY) -> DataFrame:
     """doc_id, the text measures, base_failed, the probability of good quality, and kept.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated three-word windows. A null
     or empty text has no words and fails. ``kept``: passed the rules and the probability is at least ``threshold``.
+    Without a classifier the probability is null and the rules alone decide.
     """
-    weights, slope, offset = weights[:-2].astype(np.float32), float(weights[-2]), float(weights[-1])
+    if weights is not None:
+        weights, slope, offset = weights[:-2].astype(np.float32), float(weights[-2]), float(weights[-1])
 
     def run(batches):
         for batch in slices(batches):
@@ -168,11 +170,11 @@ def judge(docs: DataFrame, weights: np.ndarray, threshold: float = MIN_PROBABILI
                 part, own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
                 rules = text_rules(part, own)
                 rules["base_failed"] = (rules["n_words"] < MIN_WORDS) | (rules["n_repeat_words"] > MAX_REPEATED_SHARE * rules["n_words"])
-                rules["probability"] = _logistic(scores(part, own, weights) * slope + offset)
-                rules["kept"] = ~rules["base_failed"] & (rules["probability"] >= threshold)
+                rules["probability"] = np.full(b - a, np.nan) if weights is None else _logistic(scores(part, own, weights) * slope + offset)
+                rules["kept"] = ~rules["base_failed"] & ((weights is None) | (rules["probability"] >= threshold))
                 found.append(rules)
             if found:
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **{k: pa.array(np.concatenate([r[k] for r in found])) for k in found[0]}})
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **{k: pa.array(np.concatenate([r[k] for r in found]), from_pandas=True) for k in found[0]}})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {RULES}")
 

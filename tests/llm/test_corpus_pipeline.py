@@ -25,3 +25,28 @@ def test_a_text_in_four_languages_is_kept(spark):
     leaflet = "\n".join(prose(rng, lang, 50) for lang in SYLLABLES)
     kept = corpus_pipeline.known_language(spark, table(spark, [*rows, (500, leaflet, None), (501, "12 + 30 = 42", None)]), "")
     assert {r["doc_id"] for r in kept.collect()} == {i for i, *_ in rows} | {500}
+
+
+def ids(df):
+    return sorted((r["doc_id"] for r in df.select("doc_id").collect()), key=lambda i: (i is not None, i))
+
+
+def test_few_or_one_sided_labels_reject_nothing(spark, tmp_path):
+    rng = random.Random(6)
+    docs = table(spark, [*((i, prose(rng, "en", 80), None) for i in range(20)), (20, "too short", None), (21, None, None)])
+    labels = {
+        "few": [(i, int(i < 3)) for i in range(9)],
+        "bad only": [(i, 0) for i in range(20)],
+        "one good": [(i, int(i == 4)) for i in range(20)],
+        "null": [(i, None) for i in range(20)],
+    }
+    for name, rows in labels.items():
+        spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert ids(corpus_pipeline.good_quality(spark, docs, f"{tmp_path}/{name}")) == list(range(20)), name
+
+
+def test_without_language_labels_texts_with_a_letter_stay(spark):
+    texts = ["plain words", "日本語", "12 + 30 = 42", "", None]
+    for lang in ([None] * 5, ["en", "ja", None, "de", "fr"]):
+        docs = table(spark, [(i, text, x) for i, (text, x) in enumerate(zip(texts, lang))])
+        assert ids(corpus_pipeline.known_language(spark, docs, "")) == [0, 1]
