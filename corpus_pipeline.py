@@ -22,16 +22,15 @@ from landfall.session import scratch_folder
 MIN_CERTAINTY = 0.4
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among ``ids``; rows without an id count as one document."""
-    ids = ids.select(F.col("doc_id").alias("_kept"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+def _carried(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents that an operator carried along with its verdicts."""
+    return docs.select(*(F.col("carried")[c].alias(c) for c in columns))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the text rules and, if there are labels enough to fit one, the quality classifier."""
     weights = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _keep(docs, judge(docs, weights).where("kept"))
+    return _carried(judge(docs, weights, carry=docs.columns).where("kept"), docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,13 +38,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Without labels to learn languages from, all documents with a letter.
     """
-    found = identify(docs, fit_languages(docs))
-    return _keep(docs, found.where(F.col("certainty").isNull() | (F.col("certainty") >= MIN_CERTAINTY)))
+    found = identify(docs, fit_languages(docs), carry=docs.columns)
+    return _carried(found.where(F.col("certainty").isNull() | (F.col("certainty") >= MIN_CERTAINTY)), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    return _keep(docs, similar_groups(docs).where("component_id <=> doc_id"))
+    """The document with the smallest doc_id of each group of near copies; one without an id only if none has one.
+
+    Rows are told apart by a hash of all their columns, as ids may be missing or repeated. Equal rows count as one.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first["_row"].alias("_row"))
+    return rows.join(kept.select("_row"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ posterior. A document's language is the one with the largest mean posterior over
 from __future__ import annotations
 
 import io
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import LOWER, HashTable, chunks, distinct_counts, mix, span_hashes, spaced, text_buffers, word_spans
-from landfall.llm.words import LETTER, character_classes, slices
+from landfall.llm.words import LETTER, character_classes, slices, with_row
 
 #: Labelled documents that the model is fitted to, at most: those with the smallest hash of their id.
 FITTED_ROWS = 3000
@@ -189,13 +190,13 @@ def fit_languages(docs: DataFrame, rows: int = FITTED_ROWS) -> bytes | None:
     return found[0][0] if found else None
 
 
-def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
+def identify(docs: DataFrame, model: bytes | None, carry: Sequence[str] = ()) -> DataFrame:
     """doc_id, lang_pred, score (mean posterior of that language over the document's words, 0 to 1) and certainty.
 
     ``certainty`` is the mean of each word's largest posterior, whatever its language: a text that mixes languages evenly has a
     low score, but a high certainty if each word is told clearly.
     Null texts and texts without a letter get ``und``, score 0 and certainty 0. Without a model, texts with a letter get
-    ``und``, score 0 and a null certainty.
+    ``und``, score 0 and a null certainty. The columns named in ``carry`` follow as fields of the struct ``carried``.
     """
     classes = character_classes()
 
@@ -205,7 +206,7 @@ def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
     def run(batches):
         chains = Chains.load(model) if model else None
         for batch in slices(batches):
-            data, offsets = text_buffers(batch["text"])
+            data, offsets = text_buffers(batch["row"].field("text"))
             names, scores, certain = np.full(len(offsets) - 1, UNDETERMINED, object), np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
             for a, b in chunks(offsets):
                 if not chains:
@@ -231,9 +232,11 @@ def identify(docs: DataFrame, model: bytes | None) -> DataFrame:
                 for i in np.flatnonzero(count > 0).tolist():
                     if sure[i] or has_letter(text[edges[i] : edges[i + 1]]):
                         names[a + i], scores[a + i], certain[a + i] = chains.names[best[i]], min(1.0, mean[i, best[i]]), min(1.0, mean[i, -1])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores), pa.array(certain, from_pandas=True)], ["doc_id", "lang_pred", "score", "certainty"])
+            columns = {"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": pa.array(scores), "certainty": pa.array(certain, from_pandas=True)}
+            yield pa.RecordBatch.from_pydict(columns | ({"carried": batch["row"]} if carry else {}))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double, certainty double")
+    docs, carried = with_row(docs, carry)
+    return docs.mapInArrow(run, f"doc_id long, lang_pred string, score double, certainty double{carried}")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

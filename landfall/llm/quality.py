@@ -7,13 +7,15 @@ and one fixed threshold serves every corpus. Texts are scored whole, in Arrow ba
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import IS_SPACE, chunks, pair, span_hashes, spaced, sums, text_buffers, word_spans
-from landfall.llm.words import slices
+from landfall.llm.words import slices, with_row
 
 #: Labelled rows that the classifier is fitted to, at most; those with the smallest hash of their id.
 FITTED_ROWS = 2500
@@ -152,19 +154,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FITTED_ROWS) ->
 RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, probability double, kept boolean"
 
 
-def judge(docs: DataFrame, weights: np.ndarray | None, threshold: float = MIN_PROBABILITY) -> DataFrame:
+def judge(docs: DataFrame, weights: np.ndarray | None, threshold: float = MIN_PROBABILITY, carry: Sequence[str] = ()) -> DataFrame:
     """doc_id, the text measures, base_failed, the probability of good quality, and kept.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated three-word windows. A null
     or empty text has no words and fails. ``kept``: passed the rules and the probability is at least ``threshold``.
-    Without a classifier the probability is null and the rules alone decide.
+    Without a classifier the probability is null and the rules alone decide. The columns named in ``carry`` follow as fields
+    of the struct ``carried``.
     """
     if weights is not None:
         weights, slope, offset = weights[:-2].astype(np.float32), float(weights[-2]), float(weights[-1])
 
     def run(batches):
         for batch in slices(batches):
-            data, offsets = text_buffers(batch["text"])
+            data, offsets = text_buffers(batch["row"].field("text"))
             found = []
             for a, b in chunks(offsets):
                 part, own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
@@ -174,9 +177,10 @@ def judge(docs: DataFrame, weights: np.ndarray | None, threshold: float = MIN_PR
                 rules["kept"] = ~rules["base_failed"] & ((weights is None) | (rules["probability"] >= threshold))
                 found.append(rules)
             if found:
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **{k: pa.array(np.concatenate([r[k] for r in found]), from_pandas=True) for k in found[0]}})
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **{k: pa.array(np.concatenate([r[k] for r in found]), from_pandas=True) for k in found[0]}, **({"carried": batch["row"]} if carry else {})})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {RULES}")
+    docs, carried = with_row(docs, carry)
+    return docs.mapInArrow(run, f"doc_id long, {RULES}{carried}")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

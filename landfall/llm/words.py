@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landfall.llm.arrays import hand_back_memory
 
@@ -81,6 +83,12 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, HANDED_ON)
 
 
+def with_row(docs: DataFrame, carry: Sequence[str]) -> tuple[DataFrame, str]:
+    """doc_id and the struct ``row`` of the text and the columns to carry, so that a text is sent once; and how a result declares it."""
+    docs = docs.select(F.col("doc_id").cast("long"), F.struct("text", *(c for c in carry if c != "text")).alias("row"))
+    return docs, f", carried {docs.schema['row'].dataType.simpleString()}" if carry else ""
+
+
 def groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Texts in lists of about GROUP_CHARS characters; a null is an empty text."""
     held, size = [], 0

@@ -50,3 +50,26 @@ def test_without_language_labels_texts_with_a_letter_stay(spark):
     for lang in ([None] * 5, ["en", "ja", None, "de", "fr"]):
         docs = table(spark, [(i, text, x) for i, (text, x) in enumerate(zip(texts, lang))])
         assert ids(corpus_pipeline.known_language(spark, docs, "")) == [0, 1]
+
+
+def test_rows_without_or_with_the_same_id_are_judged_by_themselves(spark, tmp_path):
+    rng = random.Random(7)
+    one, two, three, four = (prose(rng, "en", 80) for _ in range(4))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = table(spark, [(None, one, None), (None, "too short", None), (1, two, None), (1, "1 2 3", None)])
+    for stage in (corpus_pipeline.good_quality, corpus_pipeline.known_language):
+        kept = {r["text"] for r in stage(spark, docs, str(tmp_path)).collect()}
+        assert kept == {one, two} | ({"too short"} if stage is corpus_pipeline.known_language else set())
+
+    near = one + " changed"
+    rows = [(None, one, None), (None, near, None), (5, near, None), (7, one, None), (7, two, None), (7, two, None), (7, three, None), (8, three, None), (None, four, None), (None, four, None), (9, None, None)]
+    kept = corpus_pipeline.one_of_each_group(spark, table(spark, rows), "")
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in kept.collect()))) == sorted(map(str, [(5, near), (7, two), (7, three), (None, four), (9, None)]))
+
+
+def test_repeats_and_packing_take_null_columns(spark):
+    text = prose(random.Random(8), "en", 80)
+    docs = table(spark, [(None, text, None), (None, None, None), (3, text, None), (4, None, "en")])
+    left = corpus_pipeline.without_repeats(spark, docs, "")
+    assert [(r["doc_id"], r["text"]) for r in left.collect()] == [(None, text)]
+    assert corpus_pipeline.packed(spark, docs, "").count() >= 2
