@@ -12,14 +12,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import LOWER, HashTable, chunks, distinct_counts, mix, span_hashes, spaced, text_buffers, word_spans
 from landfall.llm.words import LETTER, character_classes, slices, with_row
 
-#: Labelled documents that the model is fitted to, at most: those with the smallest hash of their id.
-FITTED_ROWS = 3000
+#: Labelled documents that the model is fitted to, at most, and those of one language: the ones with the smallest hashes.
+#: Spark cuts groups of up to 1000 rows before it sends them, so a common language doesn't fill a task.
+FITTED_ROWS, FITTED_OF_ONE = 3000, 1000
 #: Words of a chain; words of a learned list for each language; spliced chains to fit to, and words a run at most.
 CHAIN, LISTED, SPLICED, RUN = 64, 1000, 2000, 48
 BITS, KINDS = 16, 11
@@ -161,7 +162,7 @@ def fit(column: pa.Array, languages: list[str], steps: int = 40, rate: float = 0
     weights, moves = np.zeros(model.weights.shape), model.moves
     squares, move_squares = np.zeros_like(weights), np.zeros_like(moves)
     for _ in range(steps):
-        total = weights[ids].sum(1)
+        total = sum(weights[ids[:, k]] for k in range(columns))
         evidence = np.exp(total - total.max(1, keepdims=True)).reshape(wanted.shape) + 1e-12
         posterior, expected = forward_backward(evidence, np.exp(moves), used)
         missed = (wanted - posterior).reshape(-1, len(names)) / SPLICED
@@ -176,9 +177,16 @@ def fit(column: pa.Array, languages: list[str], steps: int = 40, rate: float = 0
 
 
 def fit_languages(docs: DataFrame, rows: int = FITTED_ROWS) -> bytes | None:
-    """Fits the model in one task to at most ``rows`` documents that have a text and a ``lang``; None if they don't suffice."""
-    known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "lang").limit(rows).select("text", "lang").coalesce(1)
+    """Fits the model in one task to at most ``rows`` documents that have words and a ``lang``; None if they don't suffice.
+
+    They are drawn from all languages in turn, so that rare ones are learned too.
+    """
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0d]")).select("text", "lang", F.xxhash64("doc_id", "text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    drawn = known.select("lang", "hash").withColumn("place", place).where(F.col("place") <= FITTED_OF_ONE).orderBy("place", "hash", "lang").limit(rows)
+    # Only hashes are compared across the corpus; the texts of the drawn ones follow.
+    texts = known.join(F.broadcast(drawn.select("lang", "hash").distinct()), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+    chosen = texts.orderBy("hash", "lang").limit(rows).select("text", "lang").coalesce(1)
 
     def run(batches):
         held = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("lang", pa.string())]))

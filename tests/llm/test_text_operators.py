@@ -197,6 +197,16 @@ def test_languages_of_unseen_and_odd_texts(docs, texts, empty):
     assert languages.identify(empty, languages.fit_languages(empty)).count() == 0
 
 
+def test_a_rare_language_is_learned(spark):
+    rng = random.Random(9)
+    common = [(i, " ".join(rng.choices(["the", "thing", "and", "under"], k=20)), "en") for i in range(4000)]
+    rare = [(5000 + i, " ".join(rng.choices(["zwölf", "schöne", "über", "größe"], k=20)), "de") for i in range(2)]
+    docs = spark.createDataFrame(common + rare, "doc_id long, text string, lang string")
+    model = languages.fit_languages(docs, rows=50)
+    assert languages.Chains.load(model).names == ["de", "en"]
+    assert {r["lang_pred"] for r in languages.identify(docs.where("doc_id >= 5000"), model).collect()} == {"de"}
+
+
 def test_digests_do_not_depend_on_columns_or_order(docs):
     first = bpe.encode_documents(docs, tokenizer_json())
     again = bpe.encode_documents(docs.select("token", "text", "doc_id").repartition(5), tokenizer_json())
