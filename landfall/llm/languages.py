@@ -1,6 +1,6 @@
 """The language of documents whose words may switch between languages: a linear-chain conditional random field.
 
-Each word gets evidence for every language from its affixes, the byte sequences in it and learned word lists.
+Each word, or piece of a very long one, gets evidence for every language from its affixes, the byte sequences in it and learned word lists.
 Learned transitions say how seldom the language changes from word to word; forward-backward gives each word's
 posterior. A document's language is the one with the largest mean posterior over its words.
 """
@@ -24,11 +24,30 @@ FITTED_ROWS, FITTED_OF_ONE = 3000, 1000
 #: Words of a chain; words of a learned list for each language; spliced chains to fit to, and words a run at most.
 CHAIN, LISTED, SPLICED, RUN = 64, 1000, 2000, 48
 BITS, KINDS = 16, 11
+#: Longer words are cut into pieces of about PIECE bytes, of which the features see every byte. Words that begin with a character
+#: of three bytes or more may be whole sentences, as in Chinese, Japanese or Thai, so they are cut sooner.
+LONG_WORD, LONG_RUN, PIECE = 24, 10, 9
 UNDETERMINED = "und"
 _MAY_BE_LETTER = np.zeros(256, bool)
 _MAY_BE_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
+def labelled_spans(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of what gets a language each: words, and whole characters of long words in pieces."""
+    first, end = word_spans(text)
+    size = end - first
+    count = np.where(size > np.where(text[first] >= 0xE0, LONG_RUN, LONG_WORD), -(-size // PIECE), 1)
+    if (count == 1).all():
+        return first, end
+    word = np.repeat(np.arange(len(first)), count)
+    place = np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)
+    start = first[word] + PIECE * place
+    for _ in range(3):
+        start += (place > 0) & (text[start] & 0xC0 == 0x80)
+    stop = np.where(np.append(place[1:], 0) > 0, np.append(start[1:], 0), end[word])
+    return start[stop > start], stop[stop > start]
+
+
 def word_features(text: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashed features of each word: its first and last one to four bytes and three sequences of three bytes inside."""
     padded = np.concatenate([np.zeros(8, np.uint8), text, np.zeros(8, np.uint8)])
@@ -123,7 +142,7 @@ def fit(column: pa.Array, languages: list[str], steps: int = 40, rate: float = 0
     """
     data, offsets = text_buffers(column)
     text, starts = spaced(LOWER[data], offsets)
-    first, end = word_spans(text)
+    first, end = labelled_spans(text)
     words = np.searchsorted(first, np.append(starts, len(text)))
     names = sorted({x for x, count in zip(languages, np.diff(words)) if count})
     if not names or len(names) > 1 and len(first) < CHAIN:
@@ -221,7 +240,7 @@ def identify(docs: DataFrame, model: bytes | None, carry: Sequence[str] = ()) ->
                     certain[a:b] = [np.nan if has_letter(data[offsets[i] : offsets[i + 1]]) else 0 for i in range(a, b)]
                     continue
                 text, starts = spaced(LOWER[data[offsets[a] : offsets[b]]], offsets[a : b + 1] - offsets[a])
-                first, end = word_spans(text)
+                first, end = labelled_spans(text)
                 letters = np.concatenate([[0], np.cumsum(_MAY_BE_LETTER[text])])
                 lettered = letters[end] > letters[first]
                 first, end = first[lettered], end[lettered]

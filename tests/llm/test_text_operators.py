@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -207,6 +208,20 @@ def test_a_rare_language_is_learned(spark):
     assert {r["lang_pred"] for r in languages.identify(docs.where("doc_id >= 5000"), model).collect()} == {"de"}
 
 
+def test_the_middle_of_text_without_blanks_counts():
+    rng = random.Random(10)
+    letters = {"ja": "のはをにがでと", "zh": "的是不了在有我"}
+    texts = [(lang, "文字" + "".join(rng.choices(letters[lang], k=30)) + "文字") for _ in range(100) for lang in letters]
+    model = languages.fit(pa.array([t for _, t in texts[:160]]), [lang for lang, _ in texts[:160]])
+    for lang, text in texts[160:]:
+        data = np.frombuffer(f"{text} ".encode(), np.uint8)
+        first, end = languages.labelled_spans(data)
+        pieces = [data[a:b].tobytes().decode() for a, b in zip(first, end)]
+        assert "".join(pieces) == text
+        posterior = model.posteriors(model.features(data, first, end), np.array([0, len(first)]))
+        assert model.names[posterior.mean(0).argmax()] == lang
+
+
 def test_digests_do_not_depend_on_columns_or_order(docs):
     first = bpe.encode_documents(docs, tokenizer_json())
     again = bpe.encode_documents(docs.select("token", "text", "doc_id").repartition(5), tokenizer_json())
