@@ -1,9 +1,8 @@
-"""Removing passages that repeat across or within documents, by bucket-pointer refinement.
+"""Removing passages that repeat across or within documents, by hashes of fixed-length strings.
 
-Suffix sorting by bucket pointers starts from buckets of suffixes that share a short prefix and refines them by the
-bucket of a later offset, reusing each refinement for the next: the bucket at depth 2h is the pair of the
-buckets at depth h here and h bytes on. Here a bucket's name is a hash of that pair, so equal strings get the same name in
-every task without a shared array; after a few steps the names stand for strings of the wanted length.
+No suffixes are sorted. The strings that begin at each byte are put in buckets by their first bytes, and the depth is doubled
+step by step: the bucket at depth 2h is named by a hash of the buckets at depth h here and h bytes on. So equal strings get the
+same name in every task without a shared array; after a few steps the names stand for strings of the wanted length.
 
 Only names that may repeat are compared across the corpus, in three rounds of ever finer buckets:
 
