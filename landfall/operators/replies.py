@@ -29,8 +29,12 @@ _END = "end of reply"
 
 
 def reply_digest(replies: DataFrame) -> Column:
-    """SHA-256 of a landed row (every column): rows equal in all columns are one reply."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in replies.columns])), 256)
+    """SHA-256 of a landed row (every column): rows equal in all columns are one reply.
+
+    Times count in microseconds, as JSON would cut them to milliseconds.
+    """
+    exact = {"timestamp": F.unix_micros, "timestamp_ntz": lambda c: F.col(c).cast("string")}
+    return F.sha2(F.to_json(F.struct(*[exact.get(t, F.col)(c).alias(c) for c, t in replies.dtypes])), 256)
 
 
 def _vget(v: Column, path: str, dtype: str) -> Column:

@@ -35,13 +35,12 @@ ELEMENT_ID = ["arrival_icao", "fetched_at", "position"]
 
 def _status_rows(stream: DataFrame, feed: str) -> DataFrame:
     label, key = schemas.FEED_KEYS[feed]
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in stream.columns])), 256)
     return stream.select(
         F.lit(label).alias("feed"),
         F.col(key).cast("string").alias("request_key"),
         "fetched_at",
         replies.outcome(feed, F.col("status"), F.col("body")).alias("outcome"),
-        digest.alias("reply_digest"),
+        replies.reply_digest(stream).alias("reply_digest"),
     )
 
 

@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir
 from landfall.plans import loads
@@ -91,3 +92,10 @@ def test_second_load_builds_on_the_first(spark, sf001, tmp_path):
     first = loads.load_weather(spark, sf001, store=str(tmp_path)).count()
     again = loads.load_weather(spark, sf001, store=str(tmp_path))
     assert again.count() == first == again.select("weather_id").distinct().count()
+
+
+def test_replies_a_microsecond_apart_are_two(spark, sf001):
+    reply = spark.createDataFrame(spark.read.parquet(f"{sf001}/arrival_replies.parquet").limit(1).collect(), spark.read.parquet(f"{sf001}/arrival_replies.parquet").schema)
+    later = reply.withColumn("fetched_at", F.expr("fetched_at + interval 1 microsecond"))
+    counts = monitors.reply_status_counts({"arrival_replies": reply.union(later).union(reply)})
+    assert [r["replies"] for r in counts.collect()] == [2]
