@@ -150,7 +150,10 @@ def millions(population: Column) -> Column:
 
 
 def population_columns(raw: DataFrame) -> DataFrame:
-    """population, population_size (millions), census_year and the method that found them."""
+    """population, population_size (millions), census_year and the method that found them.
+
+    A figure outside of any table row stands only if the infobox has no City row; its year is then the header's.
+    """
     td = strip_unicode(F.replace(F.col("primary_td"), F.lit(","), F.lit("")))
     primary_value = F.when(td.rlike(INTEGER_PATTERN), td.try_cast("long"))
     primary_ok = primary_value.isNotNull() & F.col("primary_tr").isNotNull()
@@ -159,9 +162,10 @@ def population_columns(raw: DataFrame) -> DataFrame:
     method = (
         F.when(primary_ok, "primary")
         .when(F.col("header_text").isNotNull() & F.col("city_cell").isNotNull(), "fallback")
+        .when(primary_value.isNotNull(), "primary")
         .otherwise("none")
     )
-    population = F.when(primary_ok, primary_value).when(method == "fallback", fallback_value).otherwise(F.lit(0)).cast("long")
+    population = F.when(method == "fallback", fallback_value).otherwise(F.coalesce(primary_value, F.lit(0))).cast("long")
     year = F.when(primary_ok, first_year(F.col("primary_tr"))).otherwise(first_year(F.col("header_text")))
     year = F.coalesce(F.nullif(year, F.lit(0)), F.lit(2024))
     return raw.select(

@@ -115,18 +115,18 @@ def slot_arrivals(
     """Every forecast slot with ``measures`` and the number of flights paired with it.
 
     An inner band join (whose flight side AQE can split when one city and
-    time bin is hot) feeds a count per forecast row, partially aggregated
-    in each task; the counts are then joined back to every forecast row, so
+    time bin is hot) feeds a count per slot, partially aggregated in each
+    task (a slot stored twice counts each flight twice); the counts are then joined back to every forecast row, so
     slots without flights get 0.
     """
     fc = bandjoin.flights_by_city(flight.select("flight_id", "arrival_icao", "arrival_time"), airports)
-    slots = weather.select("weather_id", "city_id", "forecast_time", *measures)
+    slots = weather.select("city_id", "forecast_time", *measures)
     pairs = bandjoin.band_join(
-        fc, slots.select("weather_id", "city_id", "forecast_time"), ["city_id"], "arrival_time", "forecast_time",
+        fc, slots.select("city_id", "forecast_time"), ["city_id"], "arrival_time", "forecast_time",
         tolerance_minutes,
     )
-    counts = pairs.groupBy("weather_id").agg(F.count(F.lit(1)).alias("_n"))
-    return slots.join(counts, "weather_id", "left").select(
+    counts = pairs.groupBy("city_id", "forecast_time").agg(F.count(F.lit(1)).alias("_n"))
+    return slots.join(counts, ["city_id", "forecast_time"], "left").select(
         "city_id", "forecast_time", F.coalesce("_n", F.lit(0)).alias("arrivals"), *measures
     )
 

@@ -131,7 +131,7 @@ def weather_upsert_changes(spark: SparkSession, root: str) -> DataFrame:
     elements = replies.forecast_elements(read_stored(spark, root, "forecast_replies"))
     batch, _ = weather_batch(elements, read_stored(spark, root, "city"))
     target = read_stored(spark, root, "weather")
-    preview = keys.changes_preview(target, batch, WEATHER_KEY, bandjoin.WEATHER_MEASURES)
+    preview = keys.changes_preview(target, batch, WEATHER_KEY, bandjoin.WEATHER_MEASURES, "weather_id")
     delta = F.when(F.col("action") != "insert", F.col("temperature") - F.col("old_temperature"))
     return preview.select("city_id", "forecast_time", "action", delta.alias("temperature_delta"))
 
@@ -256,7 +256,7 @@ def merge_flights(target: DataFrame, batch: DataFrame, skip_seen: bool = False)
         fresh_nulls = batch.where(F.col("flight_num").isNull()).join(
             seen, ["arrival_icao", "_fetched_at", "_position"], "left_anti"
         )
-        batch = batch.where(F.col("flight_num").isNotNull()).unionByName(fresh_nulls)
+        batch = materialize(batch.where(F.col("flight_num").isNotNull()).unionByName(fresh_nulls))
     return keys.upsert(
         t,
         batch,
@@ -290,7 +290,7 @@ def load_flights_into(
         counts = unlisted.groupBy("arrival_icao").agg(F.count(F.lit(1)).alias("flights"))
         wh.write("report_unlisted_arrivals", counts, batch=batch_id)
     if refuse_unlisted:
-        batch = listed
+        batch = materialize(listed)
     if batch.isEmpty():
         return wh.read("flight")
     return wh.write("flight", merge_flights(wh.read("flight"), batch, skip_seen), batch=batch_id)
@@ -307,7 +307,7 @@ def flight_upsert_changes(spark: SparkSession, root: str) -> DataFrame:
     elements = replies.arrival_elements(read_stored(spark, root, "arrival_replies"))
     batch, _ = flight_batch(elements, read_stored(spark, root, "airports"), read_stored(spark, root, "city"))
     target = read_stored(spark, root, "flight")
-    preview = keys.changes_preview(target, batch, FLIGHT_KEY, ["departure_icao", "city_name"])
+    preview = keys.changes_preview(target, batch, FLIGHT_KEY, ["departure_icao", "city_name"], "flight_id")
     return preview.select("flight_num", "arrival_time", "arrival_icao", "departure_icao", "old_departure_icao", "action")
 
 
@@ -414,7 +414,8 @@ SELECT b.city_id, b.forecast_time,
          OR b.feels_like IS DISTINCT FROM w.feels_like OR b.wind_speed IS DISTINCT FROM w.wind_speed
          OR b.rain_prob IS DISTINCT FROM w.rain_prob THEN 'update' ELSE 'unchanged' END AS action,
   CASE WHEN w.city_id IS NOT NULL THEN b.temperature - w.temperature END AS temperature_delta
-FROM b LEFT JOIN weather w ON w.city_id = b.city_id AND w.forecast_time = b.forecast_time
+FROM b LEFT JOIN (SELECT * FROM weather QUALIFY row_number() OVER (PARTITION BY city_id, forecast_time ORDER BY weather_id DESC) = 1) w
+  ON w.city_id = b.city_id AND w.forecast_time = b.forecast_time
 """
 
 FLIGHT_BATCH_SQL = f"""
@@ -448,7 +449,8 @@ SELECT b.flight_num, b.arrival_time, b.arrival_icao, b.departure_icao, f.departu
   CASE WHEN f.flight_id IS NULL THEN 'insert'
        WHEN b.departure_icao IS DISTINCT FROM f.departure_icao OR b.city_name IS DISTINCT FROM f.city_name THEN 'update'
        ELSE 'unchanged' END AS action
-FROM b LEFT JOIN flight f ON f.flight_num = b.flight_num AND f.arrival_time = b.arrival_time AND f.arrival_icao = b.arrival_icao
+FROM b LEFT JOIN (SELECT * FROM flight QUALIFY row_number() OVER (PARTITION BY flight_num, arrival_time, arrival_icao ORDER BY flight_id DESC) = 1) f
+  ON f.flight_num = b.flight_num AND f.arrival_time = b.arrival_time AND f.arrival_icao = b.arrival_icao
 """
 
 LOAD_AIRPORTS_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from landfall.plans import cities
 from landfall.sources.tables import read_stored
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from landfall.plans import demand
 
 

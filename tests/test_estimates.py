@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import data_dir
+from comparing import data_dir
 from landfall.plans import estimates
 from landfall.sources.tables import read_stored
 

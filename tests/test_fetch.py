@@ -6,7 +6,7 @@ import tempfile
 import time
 
 
-from conftest import data_dir
+from comparing import data_dir
 from landfall.operators import replies
 from landfall import schemas
 from landfall.sources import fetch

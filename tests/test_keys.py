@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.keys import assign_ids
+from landfall.operators.keys import assign_ids, changes_preview
+from landfall.plans.loads import merge_flights
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 17])
@@ -16,3 +17,33 @@ def test_assign_ids_dense_and_distinct(spark, partitions):
     assert ids == list(range(1001, 1501))
     assert out.columns == ["row_id", "v"]
     assert sorted(r[0] for r in out.select("v").collect()) == sorted(i % 7 for i in range(500))
+
+
+def test_every_row_without_a_key_is_inserted_when_joins_shuffle(spark):
+    # made-up flights, mostly without a number, some of them stored before
+    old = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20000")
+    try:
+        row = [
+            (F.col("id") % 50).cast("string").alias("arrival_icao"),
+            F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).alias("flight_num"),
+            F.expr("TIMESTAMP_NTZ'2026-06-01 08:00:00' + make_interval(0, 0, 0, 0, 0, id % 700)").alias("arrival_time"),
+            F.lit("2026-06-01").cast("timestamp_ntz").alias("_fetched_at"),
+            F.col("id").cast("int").alias("_position"),
+        ]
+        stored = spark.range(0, 20_000).select(F.col("id").alias("flight_id"), *row)
+        batch = spark.range(10_000, 60_000).select(*row, F.lit("N/D").alias("departure_icao"), F.lit("X").alias("city_name"))
+        batch = batch.withColumn("arrival_time_utc", F.col("arrival_time")).checkpoint()
+        merged = merge_flights(stored, batch, skip_seen=True)
+        assert merged.count() == merged.select("flight_id").distinct().count() == 60_000
+    finally:
+        for key, value in old.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_a_key_stored_twice_gives_one_change_per_batch_row(spark):
+    stored = spark.createDataFrame([(1, "a", 5), (2, "a", 6), (3, None, 7)], "row_id long, k string, v int")
+    batch = spark.createDataFrame([("a", 6), ("b", 1), (None, 7)], "k string, v int")
+    got = {r["k"]: (r["action"], r["old_v"]) for r in changes_preview(stored, batch, ["k"], ["v"], "row_id").collect()}
+    assert got == {"a": ("unchanged", 6), "b": ("insert", None), None: ("insert", None)}

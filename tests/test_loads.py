@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir, duck
+from comparing import assert_same, data_dir, duck
 from landfall.operators import replies
 from landfall.plans import loads
 from landfall.sources.tables import Warehouse, read_stored

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 from landfall.plans import arrivals_weather as aw
 from landfall.plans import feeds as fd
 from landfall.plans import geography as geo

@@ -52,7 +52,9 @@ CASES = [
     ("no digits", 200, PAGE_B.format(city="n/a"), "Not found", None, None, 0, Decimal("0.00"), 2022, "fallback"),
     ("fifth row", 200, PAGE_B_FIFTH, "Not found", None, None, 0, Decimal("0.00"), 2022, "none"),
     ("bare row", 200, BARE_ROW, "Not found", None, None, 3685265, Decimal("3.69"), 3685, "primary"),
-    ("no tr", 200, NO_TR, "Not found", None, None, 0, Decimal("0.00"), 2024, "none"),
+    ("no tr", 200, NO_TR, "Not found", None, None, 1000, Decimal("0.00"), 2024, "primary"),
+    ("no tr, city row", 200, NO_TR + PAGE_B.format(city="1,964,021"), "Not found", None, None, 1964021, Decimal("1.96"), 2022, "fallback"),
+    ("no tr, no city row", 200, NO_TR + PAGE_B_FIFTH, "Not found", None, None, 1000, Decimal("0.00"), 2022, "primary"),
     ("empty", 200, "<html><body><p>nothing here</p></body></html>", "Not found", None, None, 0, Decimal("0.00"), 2024, "none"),
     ("two links", 200, TWO_LINKS, "UnitedKingdom", None, None, 0, Decimal("0.00"), 2024, "none"),
     ("nbsp", 200, NBSP_COUNTRY, "Fensolland", None, None, 0, Decimal("0.00"), 2024, "none"),

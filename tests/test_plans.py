@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 from landfall.plans import arrivals_weather as aw
 from landfall.plans import estimates, feeds, geography, integrity, stored_reports
 

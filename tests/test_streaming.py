@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 from landfall.plans import loads
 from landfall.sources.tables import Warehouse, read_stored
 from landfall.streaming import loads as sloads

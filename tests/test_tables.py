@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from landfall.sources.tables import Warehouse, create_tables, read_stored
 
 
