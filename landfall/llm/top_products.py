@@ -25,6 +25,7 @@ GROUP, BOUNDS = 8192, 1 << 21
 LEFT = 64
 #: The first reading covers two of so many parts of a list; each further one doubles it.
 STEPS_UP = 8
+MOST = (1 << 63) - 1
 
 
 def exact_type(values: np.ndarray, queries: np.ndarray) -> type:
@@ -90,6 +91,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
     Both tables have vec_id and embedding; components are multiplied by ``scale`` and rounded down. A query's own vec_id takes
     no part, nor do vectors that are null or hold null or non-finite components, nor rows without vec_id. Missing components of
     shorter vectors count as 0. Ties go to the smaller vec_id. Of queries that share a vec_id, one is answered.
+    Scores beyond a long are given as the largest long.
     """
     vectors, queries = whole_numbers(vectors, scale), whole_numbers(queries, scale).dropDuplicates(["vec_id"])
     count, asked = vectors.count(), queries.count()
@@ -113,7 +115,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
                 for query_id, (near, scores) in zip(own[part].tolist(), best_products(values, ids, wanted[part], own[part], k)):
                     out["query_id"] += [query_id] * len(near)
                     out["vec_id"] += near.tolist()
-                    out["score"] += map(int, scores)
+                    out["score"] += [max(-MOST, min(MOST, int(s))) for s in scores]
         return pa.table([pa.array(v, pa.int64()) for v in out.values()], list(out))
 
     found = asking.groupBy("share", "group").cogroup(held.groupBy("share", "group")).applyInArrow(search, "query_id long, vec_id long, score long")
