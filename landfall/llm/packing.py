@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.words import character_classes, library_encoder, slices, tokenizer_json
+from landfall.llm.id_arrays import binary_ids, shared_encoder
+from landfall.llm.words import character_classes, slices, tokenizer_json
 from landfall.session import checkpoint_root
 
 CAPACITY, END_ID = 1024, 2
 #: Pieces numbered in one task.
 NUMBERED = 1 << 20
-PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -29,20 +29,23 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, end
     Only documents longer than ``capacity`` are cut, and their first piece is the short one. A null
     or empty text is the end id alone.
     """
-    classes, end = character_classes(), np.array([end_id], "<u4").tobytes()
+    classes = character_classes().tobytes()
 
     def run(batches):
-        encoder = library_encoder(definition, classes)
+        encoder = shared_encoder(definition, classes)
         for batch in slices(batches):
-            rows = {name: [] for name in PIECE.names}
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
-                ids += end
-                count = len(ids) // 4
-                cuts = [0, *range(count % capacity or capacity, count + 1, capacity)]
-                for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    for name, value in zip(PIECE.names, (doc_id, piece, a, b - a, ids[4 * a : 4 * b])):
-                        rows[name].append(value)
-            yield pa.RecordBatch.from_pydict(rows, schema=PIECE)
+            done = 0
+            for ids, bounds in encoder.encode(batch["text"].to_pylist(), end_id):
+                lengths = np.diff(bounds)
+                pieces = -(-lengths // capacity)
+                doc = np.repeat(np.arange(len(lengths)), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = np.where(piece > 0, lengths[doc] - (pieces[doc] - piece) * capacity, 0)
+                place = bounds[doc] + start
+                length = np.diff(np.append(place, bounds[-1]))
+                columns = [batch["doc_id"].take(pa.array(done + doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), binary_ids(ids, place, place + length)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+                done += len(lengths)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
 

@@ -17,12 +17,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.words import character_classes, library_encoder, slices, tokenizer_json
-from landfall.session import checkpoint_root, scratch_folder
+from landfall.llm.id_arrays import binary_ids, shared_encoder
+from landfall.llm.keyed import from_planes, planes
+from landfall.llm.words import character_classes, slices, tokenizer_json
+from landfall.session import scratch_folder
 
 SCALE_BITS, LANES, STRETCH, BLOCK_TOKENS = 20, 1024, 256, 1 << 18
 END_ID = 2
 _LOW = np.uint64(1 << 31)
+PLAIN_BLOCK = "file long, block long, first long, doc_ids binary, no_ids binary, lengths binary, ids binary, seen binary, counts binary"
 BLOCK = "file long, block long, first long, doc_ids binary, no_ids binary, lengths binary, states binary, positions binary, checksums binary, words binary"
 
 
@@ -100,32 +103,22 @@ def _tables(frequencies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return frequency, np.cumsum(frequency) - frequency
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Writes doc_id and ids (32-bit little-endian, at least one id each) to a new folder, in ascending doc_id, nulls first."""
-    spark = tokens.sparkSession
+def in_order(docs: DataFrame) -> DataFrame:
+    """Rows in ascending doc_id, nulls first, over all partitions; rows that share an id by the rest of their columns."""
+    files = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", *(c for c in docs.columns if c != "doc_id"))
 
-    def count(batches):
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch["ids"]:
-                more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                more[: len(total)] += total
-                total = more
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
 
-    counts = tokens.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
-    counts = sorted((r[0], r[1]) for r in counts)
-    frequency = scaled(np.array([n for _, n in counts], np.int64))
-    spark.createDataFrame([(t, int(f)) for (t, _), f in zip(counts, frequency)], "token long, frequency long").coalesce(1).write.parquet(f"{path}/frequencies")
-    frequency, begin = _tables(spark.read.parquet(f"{path}/frequencies"))
+def _write_plain_blocks(tokens: DataFrame, path: str) -> None:
+    """Blocks with their ids as planes of bytes, which Parquet compresses well, and how often each id occurs in them."""
 
-    def encode(batches):
+    def collect(batches):
         part, first, block, held, size = TaskContext.get().partitionId(), 0, 0, [], 0
 
         def row():
             ids = np.frombuffer(b"".join(i for _, i in held), "<u4")
             docs = [d for d, _ in held]
+            seen, counts = np.unique(ids, return_counts=True)
             fields = {
                 "file": part,
                 "block": block,
@@ -133,7 +126,9 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
                 "doc_ids": np.array([d or 0 for d in docs], "<i8").tobytes(),
                 "no_ids": np.array([d is None for d in docs], np.uint8).tobytes(),
                 "lengths": np.array([len(i) // 4 for _, i in held], "<i8").tobytes(),
-                **encode_block(ids, frequency, begin),
+                "ids": planes(ids),
+                "seen": planes(seen),
+                "counts": planes(counts.astype("<i8")),
             }
             return pa.RecordBatch.from_pylist([fields]), len(ids)
 
@@ -148,9 +143,41 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         if held:
             yield row()[0]
 
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tokens.select("doc_id", "ids").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.mapInArrow(encode, BLOCK).write.parquet(f"{path}/blocks")
+    tokens.select("doc_id", "ids").mapInArrow(collect, PLAIN_BLOCK).write.option("compression", "zstd").parquet(path)
+
+
+def write_token_files(tokens: DataFrame, path: str) -> None:
+    """Writes doc_id and ids (32-bit little-endian, at least one id each) to a new folder, in the order that ``tokens`` has.
+
+    :func:`in_order` puts documents in order; do so before their ids are made, so that only texts are shuffled. ``tokens`` is read once.
+    """
+    spark, plain = tokens.sparkSession, scratch_folder(tokens.sparkSession, "plain-blocks")
+    _write_plain_blocks(tokens, plain)
+    blocks = spark.read.parquet(plain)
+
+    def count(batches):
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for seen, counts in zip(batch["seen"].to_pylist(), batch["counts"].to_pylist()):
+                more = np.bincount(from_planes(seen, "<u4"), from_planes(counts, "<i8"), minlength=len(total)).astype(np.int64)
+                more[: len(total)] += total
+                total = more
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
+
+    counts = blocks.select("seen", "counts").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
+    counts = sorted((r[0], r[1]) for r in counts)
+    frequency = scaled(np.array([n for _, n in counts], np.int64))
+    spark.createDataFrame([(t, int(f)) for (t, _), f in zip(counts, frequency)], "token long, frequency long").coalesce(1).write.parquet(f"{path}/frequencies")
+    frequency, begin = _tables(spark.read.parquet(f"{path}/frequencies"))
+
+    def encode(batches):
+        for batch in batches:
+            for k in range(batch.num_rows):
+                block = {name: batch[name][k].as_py() for name in batch.schema.names}
+                yield pa.RecordBatch.from_pylist([block | encode_block(from_planes(block.pop("ids"), "<u4"), frequency, begin)])
+
+    blocks.drop("seen", "counts").mapInArrow(encode, BLOCK).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -186,22 +213,23 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def encoded_documents(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
     """doc_id and ids of each document, the end id last; a null text is the end id alone."""
-    classes, end = character_classes(), np.array([end_id], "<u4").tobytes()
+    classes = character_classes().tobytes()
 
     def run(batches):
-        encoder = library_encoder(definition, classes)
+        encoder = shared_encoder(definition, classes)
         for batch in slices(batches):
-            ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            done = 0
+            for ids, bounds in encoder.encode(batch["text"].to_pylist(), end_id):
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(done, len(bounds) - 1), binary_ids(ids, bounds[:-1], bounds[1:])], ["doc_id", "ids"])
+                done += len(bounds) - 1
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
 def documents_from_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents as token files in the shared folder, reads them back and gives each document's place and checksum."""
-    checkpoint_root(spark)
-    tokens = encoded_documents(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_json()).checkpoint()
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     path = scratch_folder(spark, "token-files")
-    write_token_files(tokens, path)
+    write_token_files(encoded_documents(in_order(docs), tokenizer_json()), path)
     back = read_token_files(spark, path)
     return back.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

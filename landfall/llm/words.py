@@ -7,7 +7,6 @@ code points. BPE never merges across pre-tokens, so each distinct one is encoded
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -22,8 +21,6 @@ from landfall.llm.arrays import hand_back_memory
 
 #: Characters of text worked on together, and distinct pre-tokens remembered by a task.
 GROUP_CHARS, REMEMBERED = 1 << 20, 400_000
-#: How a blank is written in byte-level vocabularies.
-BLANK_CHARACTER = "Ġ"
 #: Documents whose results a task holds before it hands them on.
 HANDED_ON = 1000
 OTHER, LETTER, DIGIT, WHITE, BLANK = range(5)
@@ -89,13 +86,13 @@ def with_row(docs: DataFrame, carry: Sequence[str]) -> tuple[DataFrame, str]:
     return docs, f", carried {docs.schema['row'].dataType.simpleString()}" if carry else ""
 
 
-def groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """Texts in lists of about GROUP_CHARS characters; a null is an empty text."""
+def groups(texts: Iterable[str | None], chars: int = GROUP_CHARS) -> Iterator[list[str]]:
+    """Texts in lists of about ``chars`` characters; a null is an empty text."""
     held, size = [], 0
     for text in texts:
         held.append(text or "")
         size += len(held[-1]) + 1
-        if size >= GROUP_CHARS:
+        if size >= chars:
             yield held
             held, size = [], 0
     if held:
@@ -135,46 +132,3 @@ class WordEncoder:
                 yield b"".join(map(get, w))
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-
-
-def library_encoder(definition: str, classes: np.ndarray) -> WordEncoder:
-    """An encoder whose ids come from the tokenizers library."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = tokenizer.encode_batch_fast
-    vocabulary = tokenizer.get_vocab()
-    blank_first = np.zeros(max(vocabulary.values()) + 1, bool)
-    blank_first[[i for token, i in vocabulary.items() if token[0] == BLANK_CHARACTER]] = True
-    (line_end,) = encode(["\n"], add_special_tokens=False)[0].ids
-
-    def one_by_one(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in encode(words, add_special_tokens=False)]
-
-    def learn(words: list[str]) -> list[bytes]:
-        # One call for all. Those that begin with a blank keep apart by themselves, and only their first token begins with
-        # one; between others, a line end is a token of its own.
-        out: dict[str, bytes] = {}
-        plain = [w for w in words if not w.isspace()]
-        blank, other = [w for w in plain if w[0] == " "], [w for w in plain if w[0] != " "]
-        if blank:
-            ids = np.array(encode(["".join(blank)], add_special_tokens=False)[0].ids, "<u4")
-            first = np.flatnonzero(blank_first[ids])
-            if len(first) == len(blank):
-                raw, cuts = ids.tobytes(), [*(first * 4).tolist(), 4 * len(ids)]
-                out.update(zip(blank, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
-        if other:
-            ids = np.array(encode(["\n".join(other)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(ids == line_end)
-            if len(ends) == len(other) - 1:
-                raw, first, last = ids.tobytes(), [0, *((ends + 1) * 4).tolist()], [*(ends * 4).tolist(), 4 * len(ids)]
-                out.update(zip(other, [raw[a:b] for a, b in zip(first, last)]))
-        rest = [w for w in words if w not in out]
-        out.update(zip(rest, one_by_one(rest)) if rest else ())
-        return [out[w] for w in words]
-
-    added = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
-    return WordEncoder(learn, added, classes)

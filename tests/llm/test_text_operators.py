@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from landfall.llm import bpe, languages, neighbours, packing, piece_counts, prediction, quality, repeats, similarity, token_files
+from landfall.llm import bpe, id_arrays, languages, neighbours, packing, piece_counts, prediction, quality, repeats, similarity, token_files, words
 from landfall.llm.words import tokenizer_json
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
@@ -129,7 +129,7 @@ def test_encoding_equals_the_library_and_decodes_back(docs, texts, library, empt
 
 
 def test_token_files_round_trip(spark, docs, texts, library, tmp_path, empty):
-    token_files.write_token_files(token_files.encoded_documents(docs, tokenizer_json()), f"{tmp_path}/a")
+    token_files.write_token_files(token_files.encoded_documents(token_files.in_order(docs), tokenizer_json()), f"{tmp_path}/a")
     got, before = by_id(token_files.read_token_files(spark, f"{tmp_path}/a")), 0
     for i, text, _ in sorted(texts):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
@@ -227,3 +227,13 @@ def test_digests_do_not_depend_on_columns_or_order(docs):
     again = bpe.encode_documents(docs.select("token", "text", "doc_id").repartition(5), tokenizer_json())
     digest = [hashlib.sha256(repr(sorted((r["doc_id"], zlib.crc32(r["ids_text"].encode())) for r in df.collect())).encode()).hexdigest() for df in (first, again)]
     assert digest[0] == digest[1]
+
+
+def test_ids_equal_the_library_for_odd_text(library):
+    rng = random.Random(12)
+    odd = ["", " ", "a  b", " 's", "it's 'tis", "'", "x'", "'re've", "a<|endoftext|> b <|endoftext|>", None, "日本 語 ", "A'S", "ab" * 9000, "'ll'll"]
+    odd += ["".join(rng.choices("ab 1.'\nslre é☃ \t\u3000", k=rng.randint(0, 40))) for _ in range(3000)]
+    encoder = id_arrays.ArrayEncoder(tokenizer_json(), words.character_classes())
+    for _ in range(2):  # the second time from memory
+        got = [ids[a:b].tolist() for ids, bounds in encoder.encode(odd, 2) for a, b in zip(bounds, bounds[1:])]
+        assert got == [[*library.encode(t or "", add_special_tokens=False).ids, 2] for t in odd]
