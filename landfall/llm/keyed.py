@@ -21,6 +21,8 @@ from landfall.llm.arrays import hand_back_memory
 
 #: Parts whose keys are merged in one task.
 BAND = 256
+#: Partitions that groups are dealt over at most; beyond this, a task takes several groups.
+MOST_TASKS = 20_000
 ASKED = "part long, bucket long, keys binary, amounts binary"
 _ANSWERED = "part long, bucket long, answer binary"
 
@@ -31,6 +33,11 @@ def part_count(docs: DataFrame, part_bytes: int) -> int:
     return max(1, math.ceil((total or 0) / part_bytes))
 
 
+def dealt(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
+    """Rows by ``keys`` in as many partitions as there are groups. Spark would join small partitions, and a task would sort many groups at once."""
+    return rows.repartition(min(groups, MOST_TASKS), *keys)
+
+
 def planes(values: np.ndarray) -> bytes:
     """Numbers as planes of bytes: in sorted keys the high planes hardly change, so shuffles compress them."""
     values = np.ascontiguousarray(values)
@@ -90,14 +97,14 @@ def _merged(table: pa.Table, how: str) -> tuple[np.ndarray, np.ndarray]:
     return keys[at], (np.add if how == "sum" else np.minimum).reduceat(amounts, at)
 
 
-def ask(asked: DataFrame, how: str, finish: Callable, reply: Callable) -> DataFrame:
+def ask(asked: DataFrame, how: str, finish: Callable, reply: Callable, groups: int) -> DataFrame:
     """Answers each row of ``asked`` (part, bucket, keys, amounts) with (part, bucket, answer).
 
     ``how`` is ``sum`` or ``min`` over the parts. ``finish(bucket, keys, amounts)`` turns a bucket's
     merged keys into an array of facts, one per key; ``reply(part, facts)`` makes the answer from
-    the facts of the keys that a part asked about.
+    the facts of the keys that a part asked about. ``groups`` is about the number of buckets.
     """
-    asked = asked.withColumn("band", F.floor(F.col("part") / BAND))
+    asked = dealt(asked.withColumn("band", F.floor(F.col("part") / BAND)), groups, "bucket", "band")
 
     def merge_band(table: pa.Table) -> pa.Table:
         keys, amounts = _merged(table, how)

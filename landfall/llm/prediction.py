@@ -209,7 +209,7 @@ def score(docs: DataFrame) -> DataFrame:
         columns |= {"doc_id": table["doc_id"], "held_out": table["held_out"], "train_tokens": pa.array(np.full(table.num_rows, total))}
         return pa.table({f.split()[0]: columns[f.split()[0]] for f in SCORED.split(", ")})
 
-    replies = ask(docs.groupBy("part").applyInArrow(request, "part long, bucket long, keys binary, amounts binary"), "sum", finish, lambda part, facts: facts)
+    replies = ask(docs.groupBy("part").applyInArrow(request, "part long, bucket long, keys binary, amounts binary"), "sum", finish, lambda part, facts: facts, parts)
     return docs.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(results, SCORED)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import chunks, distinct_counts, mix, pair, text_buffers
-from landfall.llm.keyed import answers, as_table, ask, ask_rows, part_count
+from landfall.llm.keyed import answers, as_table, ask, ask_rows, dealt, part_count
 
 LENGTH, SEED = 100, 32
 PART_BYTES = 8 << 20
@@ -147,7 +147,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: Sequence[str] =
             part = np.searchsorted(cuts, pc.fill_null(batch["doc_id"], np.iinfo(np.int64).min).to_numpy(zero_copy_only=False), "right")
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], pa.array(part.astype(np.int64)), batch["carried"]], ["doc_id", "text", "part", "carried"])
 
-    dealt = docs.mapInArrow(deal, f"doc_id long, text string, part long, {carried}").groupBy("part")
+    by_part = dealt(docs.mapInArrow(deal, f"doc_id long, text string, part long, {carried}"), parts, "part").groupBy("part")
 
     def asks(part: int, keys: np.ndarray, round_: int, count: bool) -> pa.Table:
         keys, counts = distinct_counts(keys)
@@ -194,11 +194,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: Sequence[str] =
     def first_part(bucket: int, keys: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         return amounts.astype("<i8")
 
-    stretch = ask(dealt.applyInArrow(by_stretch, _ASKED), "min", first_part, is_earlier)
-    seed = ask(dealt.cogroup(stretch.groupBy("part")).applyInArrow(by_seed, _ASKED), "sum", lambda bucket, keys, n: (n > 1).astype("u1"), lambda part, facts: facts)
+    stretch = ask(by_part.applyInArrow(by_stretch, _ASKED), "min", first_part, is_earlier, parts)
+    seed = ask(by_part.cogroup(stretch.groupBy("part")).applyInArrow(by_seed, _ASKED), "sum", lambda bucket, keys, n: (n > 1).astype("u1"), lambda part, facts: facts, parts)
     both = stretch.union(seed)
-    string = ask(dealt.cogroup(both.groupBy("part")).applyInArrow(by_string, _ASKED), "min", first_part, is_earlier)
-    return dealt.cogroup(both.union(string).groupBy("part")).applyInArrow(cut, f"{RESULT}, {carried}")
+    string = ask(by_part.cogroup(both.groupBy("part")).applyInArrow(by_string, _ASKED), "min", first_part, is_earlier, parts)
+    return by_part.cogroup(both.union(string).groupBy("part")).applyInArrow(cut, f"{RESULT}, {carried}")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

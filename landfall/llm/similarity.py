@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import LOWER, chunks, distinct_counts, mix, pair, span_hashes, spaced, text_buffers, word_spans
-from landfall.llm.keyed import answers, as_table, ask, ask_rows, part_count
+from landfall.llm.keyed import answers, as_table, ask, ask_rows, dealt, part_count
 from landfall.operators.components import components_of_edges
 from landfall.session import checkpoint_root
 
@@ -138,7 +138,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     parts = part_count(docs, PART_BYTES)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"))
-    dealt = docs.groupBy("part")
+    by_part = dealt(docs, parts, "part").groupBy("part")
 
     def named(table: pa.Table) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Sets, names, ids and the rows that count; distinct names of those."""
@@ -184,9 +184,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         leaders_ = pa.array(leader, mask=~own)
         return pa.table([table["doc_id"], pa.array([len(s) for s in sets], pa.int64()), leaders_, pa.array(kept, pa.binary()), pa.array(entries, pa.list_(pa.int64()))], schema=row)
 
-    name = ask(dealt.applyInArrow(by_name, _ASKED), "min", lambda bucket, keys, ids: ids.astype("<i8"), lambda part, facts: facts)
-    token = ask(dealt.cogroup(name.groupBy("part")).applyInArrow(by_token, _ASKED), "sum", lambda bucket, keys, n: np.minimum(n, 65535).astype("<u2"), lambda part, facts: facts)
-    rows = dealt.cogroup(name.union(token).groupBy("part")).applyInArrow(index, "doc_id long, n_shingles long, leader long, tokens binary, entries array<long>").checkpoint()
+    name = ask(by_part.applyInArrow(by_name, _ASKED), "min", lambda bucket, keys, ids: ids.astype("<i8"), lambda part, facts: facts, parts)
+    token = ask(by_part.cogroup(name.groupBy("part")).applyInArrow(by_token, _ASKED), "sum", lambda bucket, keys, n: np.minimum(n, 65535).astype("<u2"), lambda part, facts: facts, parts)
+    rows = by_part.cogroup(name.union(token).groupBy("part")).applyInArrow(index, "doc_id long, n_shingles long, leader long, tokens binary, entries array<long>").checkpoint()
 
     entries = rows.select("doc_id", "n_shingles", F.explode("entries").alias("entry"))
     members = entries.groupBy("entry").agg(

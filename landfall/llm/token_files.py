@@ -190,7 +190,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["file"], pa.array([int(np.frombuffer(x.as_buffer(), "<i8").sum()) for x in batch["lengths"]], pa.int64())], ["file", "n"])
 
     totals = blocks.select("file", "lengths").mapInArrow(sizes, "file long, n long").groupBy("file").agg(F.sum("n").alias("n"))
-    # One row per file goes through this window.
+    # One row per file goes through this window and to every task.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     base = totals.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
 
@@ -208,7 +208,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     docs = blocks.mapInArrow(decode, "file long, doc_id long, start long, ids binary")
-    return docs.join(base, "file").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "ids")
+    return docs.join(F.broadcast(base), "file").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "ids")
 
 
 def encoded_documents(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
