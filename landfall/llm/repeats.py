@@ -26,7 +26,7 @@ from landfall.llm.arrays import chunks, distinct_counts, mix, pair, text_buffers
 from landfall.llm.keyed import answers, as_table, ask, ask_rows, dealt, part_count
 
 LENGTH, SEED = 100, 32
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 _ASKED = "part long, bucket long, keys binary, amounts binary"
 
 

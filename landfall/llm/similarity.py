@@ -20,7 +20,7 @@ from landfall.operators.components import components_of_edges
 from landfall.session import checkpoint_root
 
 SHINGLE, SIMILAR_PERCENT = 5, 80
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: Tokens of more documents than this are indexed in pairs.
 RARE = 24
 #: Documents, and tokens of theirs, compared in one task at once; larger groups are split into blocks.
