@@ -15,14 +15,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from landfall.plans import arrivals_weather, cities, demand, estimates, feeds, geography, history, integrity, loads, merging, stored_reports
+from landfall.plans import arrivals_weather, checked, cities, demand, estimates, feeds, geography, history, integrity, loads, merging, stored_reports
 from landfall.sources import requests
 from landfall.streaming import loads as stream_loads
 from landfall.streaming import monitors
 
 MODULES = [
     arrivals_weather, stored_reports, estimates, integrity, geography, feeds, loads, cities, demand,
-    history, merging,
+    history, merging, checked,
     requests, stream_loads, monitors,
 ]
 

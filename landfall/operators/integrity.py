@@ -103,6 +103,19 @@ def enforce_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent
     return ok, bad
 
 
+def broken_rules(checks: list[tuple[Column, str, str, Column]]) -> Column:
+    """An entry (column_name, rule, value) for each (condition, column_name, rule, value) whose condition holds in a row."""
+    entries = [
+        F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), value.cast("string").alias("value")))
+        for broken, column, rule, value in checks
+    ]
+    return F.filter(F.array(*entries), lambda v: v.isNotNull())
+
+
+def length_checks(table: str) -> list[tuple[Column, str, str, Column]]:
+    return [(F.length(column) > limit, column, "too_long", F.col(column)) for column, limit in MAX_LENGTHS.get(table, {}).items()]
+
+
 def violations(df: DataFrame, table: str) -> DataFrame:
     """One row per violating row and rule: not_null, too_long or out_of_range.
 
@@ -113,19 +126,10 @@ def violations(df: DataFrame, table: str) -> DataFrame:
     checks = []
     for column in [first, *NOT_NULL.get(table, [])]:
         checks.append((F.col(column).isNull(), column, "not_null", F.lit(None)))
-    for column, limit in MAX_LENGTHS.get(table, {}).items():
-        checks.append((F.length(column) > limit, column, "too_long", F.col(column)))
+    checks += length_checks(table)
     for column, (lo, hi) in RANGES.get(table, {}).items():
         checks.append((~F.col(column).between(lo, hi), column, "out_of_range", F.col(column)))
-    found = F.array(
-        *[
-            F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
-                                  value.cast("string").alias("value")))
-            for cond, column, rule, value in checks
-        ]
-    )
-    broken = F.filter(found, lambda v: v.isNotNull())
-    rows = df.select(F.col(first).cast("string").alias("row_id"), broken.alias("_v")).where(F.size("_v") > 0)
+    rows = df.select(F.col(first).cast("string").alias("row_id"), broken_rules(checks).alias("_v")).where(F.size("_v") > 0)
     return rows.select(
         F.lit(table).alias("table_name"),
         "row_id",

@@ -128,7 +128,7 @@ def geo_columns(raw: DataFrame) -> DataFrame:
     """country (default 'Not found'), latitude and longitude as doubles.
 
     The geo text must split on ';' into exactly two parts; a bad latitude
-    nulls both, a bad longitude only itself.
+    nulls both, a bad longitude only itself. ``latitude_text`` and ``longitude_text`` are the parts as the page has them, trimmed.
     """
     parts = F.split(F.col("geo_text"), ";")
     two = F.col("geo_text").isNotNull() & (F.size(parts) == 2)
@@ -141,6 +141,8 @@ def geo_columns(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("country_text"), F.lit("Not found")).alias("country"),
         lat.alias("latitude"),
         lon.alias("longitude"),
+        F.when(lat.isNotNull(), strip_unicode(F.get(parts, 0))).alias("latitude_text"),
+        F.when(lon.isNotNull(), strip_unicode(F.get(parts, 1))).alias("longitude_text"),
     )
 
 

@@ -9,7 +9,7 @@ from landfall import schemas
 from landfall.operators import keys, pages
 from landfall.operators.sizing import broadcast_if_small
 from landfall.session import materialize
-from landfall.sources.tables import Warehouse, read_stored
+from landfall.sources.tables import Admit, Warehouse, read_stored
 
 CITY_COLUMNS = [f.name for f in schemas.CITY.fields]
 POPULATION_COLUMNS = [f.name for f in schemas.POPULATION.fields]
@@ -17,7 +17,7 @@ POPULATION_COLUMNS = [f.name for f in schemas.POPULATION.fields]
 
 def extract_city_geo(spark: SparkSession, root: str) -> DataFrame:
     """Country and coordinates read out of every landed city page (defaults where missing)."""
-    return pages.geo_columns(pages.page_cells(read_stored(spark, root, "city_pages")))
+    return pages.geo_columns(pages.page_cells(read_stored(spark, root, "city_pages"))).drop("latitude_text", "longitude_text")
 
 
 def extract_city_population(spark: SparkSession, root: str) -> DataFrame:
@@ -52,13 +52,15 @@ def chosen_cells(city_pages: DataFrame) -> DataFrame:
     return materialize(pages.page_cells(city_pages.join(chosen, ["city_name", "fetched_at"], "left_semi")))
 
 
-def load_cities_into(wh: Warehouse, cells: DataFrame | None = None) -> DataFrame:
+def load_cities_into(wh: Warehouse, cells: DataFrame | None = None, admit: Admit | None = None) -> DataFrame:
     """Appends a city row, with a new id, for every page name not yet stored; returns the new table.
-    Failed page fetches are reported. ``cells`` are those of :func:`chosen_cells`, if read already."""
+    Failed page fetches are reported. ``cells`` are those of :func:`chosen_cells`, if read already.
+    ``admit`` chooses the rows that may be written."""
     cp = wh.feed("city_pages")
     city = wh.read("city").select(*CITY_COLUMNS)
     facts = pages.geo_columns(chosen_cells(cp) if cells is None else cells)
-    new = facts.join(city.select("city_name"), "city_name", "left_anti").select(
+    new = facts.join(city.select("city_name"), "city_name", "left_anti")
+    new = (admit("city", new) if admit else new).select(
         "city_name",
         "country",
         F.col("latitude").try_cast("decimal(9,6)").alias("latitude"),
@@ -81,7 +83,7 @@ def load_cities(spark: SparkSession, root: str, store: str | None = None) -> Dat
     return city
 
 
-def load_population_into(wh: Warehouse, cells: DataFrame | None = None) -> DataFrame:
+def load_population_into(wh: Warehouse, cells: DataFrame | None = None, admit: Admit | None = None) -> DataFrame:
     """Appends population rows for (city_id, year) pairs not yet stored, from each name's chosen page
     joined to every city row of that exact name; reports pages whose name matches no city."""
     city = wh.read("city")
@@ -94,6 +96,7 @@ def load_population_into(wh: Warehouse, cells: DataFrame | None = None) -> DataF
     )
     stored_pairs = population.select("city_id", "timestamp_population").where(F.col("city_id").isNotNull())
     new = rows.join(stored_pairs, ["city_id", "timestamp_population"], "left_anti")
+    new = admit("population", new) if admit else new
     appended = keys.assign_ids(new, "population_id", keys.max_id(population, "population_id")).select(*POPULATION_COLUMNS)
     return wh.write("population", population.unionByName(appended))
 

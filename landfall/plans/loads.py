@@ -27,7 +27,7 @@ from landfall.operators.integrity import enforce_foreign_key
 from landfall.operators.sizing import broadcast_if_small
 from landfall.plans.feeds import FLATTEN_ARRIVALS_SQL, FLATTEN_FORECASTS_SQL
 from landfall.session import materialize
-from landfall.sources.tables import Warehouse, read_stored
+from landfall.sources.tables import Admit, Warehouse, read_stored
 
 PROVENANCE = ["_fetched_at", "_position"]
 WEATHER_KEY = ["city_id", "forecast_time"]
@@ -71,14 +71,15 @@ def _quarantine(wh: Warehouse, feed: str, reply_rejects: DataFrame, element_reje
 # -- weather ---------------------------------------------------------------------------
 
 
-def weather_batch(elements: DataFrame, city: DataFrame) -> tuple[DataFrame, DataFrame]:
+def weather_batch(elements: DataFrame, city: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """(batch, rejects) of parsed forecast blocks: one row per (city_id, forecast_time) from the latest
-    element, and the elements that cannot load (bad blocks, unknown cities)."""
-    good = elements.where(F.col("reject_reason").isNull())
-    known_ids = broadcast_if_small(city.select("city_id").where(F.col("city_id").isNotNull()).distinct())
-    known = good.join(known_ids, "city_id", "left_semi")
-    unknown = good.join(known_ids, "city_id", "left_anti").withColumn("reject_reason", F.lit("unknown_city"))
-    rejects = elements.where(F.col("reject_reason").isNotNull()).unionByName(unknown).select(
+    element, and the elements that cannot load (bad blocks, unknown cities; without ``city`` all are known)."""
+    known, rejects = elements.where(F.col("reject_reason").isNull()), elements.where(F.col("reject_reason").isNotNull())
+    if city is not None:
+        known_ids = broadcast_if_small(city.select("city_id").where(F.col("city_id").isNotNull()).distinct())
+        rejects = rejects.unionByName(known.join(known_ids, "city_id", "left_anti").withColumn("reject_reason", F.lit("unknown_city")))
+        known = known.join(known_ids, "city_id", "left_semi")
+    rejects = rejects.select(
         F.lit("forecast").alias("feed"),
         F.col("city_id").cast("string").alias("request_key"),
         "fetched_at",
@@ -110,12 +111,17 @@ def merge_weather(target: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def load_weather_into(wh: Warehouse, forecast_replies: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
-    """Parses forecast replies and upserts them into ``weather``; returns the new version."""
+def load_weather_into(
+    wh: Warehouse, forecast_replies: DataFrame | None = None, batch_id: int | None = None, admit: Admit | None = None
+) -> DataFrame:
+    """Parses forecast replies and upserts them into ``weather``; returns the new version.
+
+    ``admit`` chooses the batch rows that may be written, those of unknown cities among them.
+    """
     fr = forecast_replies if forecast_replies is not None else wh.feed("forecast_replies")
     read = materialize(replies.forecast_elements(fr, failed=True))
-    batch, rejects = weather_batch(read.where("outcome = 'ok'"), wh.read("city"))
-    batch = materialize(batch)
+    batch, rejects = weather_batch(read.where("outcome = 'ok'"), None if admit else wh.read("city"))
+    batch = materialize(admit("weather", batch) if admit else batch)
     _quarantine(wh, "forecast", unusable_replies(read, "forecast_replies"), rejects, batch_id)
     return wh.write("weather", merge_weather(wh.read("weather"), batch), batch=batch_id)
 
@@ -160,10 +166,12 @@ def orphaned_flights(flight: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def load_airports_into(wh: Warehouse) -> DataFrame:
-    """Replaces ``airports`` from the latest search replies; reports flights left without an airport."""
+def load_airports_into(wh: Warehouse, admit: Admit | None = None) -> DataFrame:
+    """Replaces ``airports`` from the latest search replies, with the rows that ``admit`` lets through; reports flights
+    left without an airport."""
     ar = wh.feed("airport_replies")
     new = airports_from_search(ar, wh.read("city")).select("arrival_icao", "city_id")
+    new = admit("airports", new) if admit else new
     _quarantine(wh, "airport", unusable_replies(ar, "airport_replies"), None)
     written = wh.write("airports", new)
     wh.write("report_orphaned_flights", orphaned_flights(wh.read("flight"), written))
@@ -274,16 +282,18 @@ def load_flights_into(
     batch_id: int | None = None,
     skip_seen: bool = False,
     refuse_unlisted: bool = False,
+    admit: Admit | None = None,
 ) -> DataFrame:
     """Parses arrival replies and upserts them into ``flight``; returns the current version.
 
     With no usable arrival the table is left as it is (no new version). Arrivals at an airport
     that ``airports`` doesn't list are reported; ``refuse_unlisted`` also keeps them out of the table.
+    ``admit`` chooses the batch rows that may be written.
     """
     ar = arrival_replies if arrival_replies is not None else wh.feed("arrival_replies")
     read = materialize(replies.arrival_elements(ar, failed=True))
     batch, rejects = flight_batch(read.where("outcome = 'ok'"), wh.read("airports"), wh.read("city"))
-    batch = materialize(batch)
+    batch = materialize(admit("flight", batch) if admit else batch)
     _quarantine(wh, "arrival", unusable_replies(read, "arrival_replies"), rejects, batch_id)
     listed, unlisted = enforce_foreign_key(batch, "arrival_icao", wh.read("airports"), "arrival_icao")
     if batch_id is None or not wh.has_batch("report_unlisted_arrivals", batch_id):

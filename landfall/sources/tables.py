@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall import schemas
 from landfall.session import scratch_folder
 
+#: Given a table's name and the rows that a load would write to it, returns those that may be written.
+Admit = Callable[[str, DataFrame], DataFrame]
+
 _VERSION = re.compile(r"^v(\d{8})(?:-b(\d+))?(?:-t([0-9a-f]+))?$")
 
 
