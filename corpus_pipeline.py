@@ -57,14 +57,17 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 100 bytes or more that stand in earlier text; emptied documents go.
 
-    A character that a cut leaves incomplete goes too.
+    A character that a cut leaves incomplete goes too; in a text that has replacement characters of its own, it becomes one.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cut = remove_repeats(docs, carry=others)
+    own_marks = docs.withColumn("_own_marks", F.coalesce(F.col("text").contains("\ufffd"), F.lit(False)))
+    cut = remove_repeats(own_marks, carry=[*others, "_own_marks"])
     whole = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_spans") > 0, F.regexp_replace(whole, "\ufffd", "")).otherwise(whole)
+    text = F.when((F.col("n_spans") > 0) & ~F.col("carried._own_marks"), F.regexp_replace(whole, "\ufffd", "")).otherwise(whole)
     left = cut.select("doc_id", text.alias("text"), *(F.col("carried")[c].alias(c) for c in others)).where(F.trim("text") != "")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in others:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
