@@ -19,7 +19,7 @@ from landfall.llm.bpe import SHORT, Vocabulary, merge_long, merge_rows
 from landfall.llm.words import BLANK, WHITE, groups
 
 #: Characters of text worked on together, and distinct pre-tokens whose ids a worker remembers.
-GROUP_CHARS, REMEMBERED = 1 << 21, 600_000
+GROUP_CHARS, REMEMBERED = 1 << 20, 600_000
 #: Letters that may follow an apostrophe as one pre-token.
 SHORT_FORMS = {"s", "t", "m", "d", "re", "ve", "ll"}
 
