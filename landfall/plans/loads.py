@@ -58,7 +58,7 @@ def unusable_replies(replies_df: DataFrame, feed: str) -> DataFrame:
     return replies.reply_summary(replies_df, feed).where(F.col("outcome") != "ok")
 
 
-def _quarantine(wh: Warehouse, feed: str, reply_rejects: DataFrame, element_rejects: DataFrame | None, batch: int | None = None) -> None:
+def quarantine(wh: Warehouse, feed: str, reply_rejects: DataFrame, element_rejects: DataFrame | None, batch: int | None = None) -> None:
     """Records what can't load, in tables of its own for each feed; a replayed batch is recorded once."""
     rejected = {f"quarantine_replies_{feed}": reply_rejects}
     if element_rejects is not None:
@@ -122,7 +122,7 @@ def load_weather_into(
     read = materialize(replies.forecast_elements(fr, failed=True))
     batch, rejects = weather_batch(read.where("outcome = 'ok'"), None if admit else wh.read("city"))
     batch = materialize(admit("weather", batch) if admit else batch)
-    _quarantine(wh, "forecast", unusable_replies(read, "forecast_replies"), rejects, batch_id)
+    quarantine(wh, "forecast", unusable_replies(read, "forecast_replies"), rejects, batch_id)
     return wh.write("weather", merge_weather(wh.read("weather"), batch), batch=batch_id)
 
 
@@ -172,7 +172,7 @@ def load_airports_into(wh: Warehouse, admit: Admit | None = None) -> DataFrame:
     ar = wh.feed("airport_replies")
     new = airports_from_search(ar, wh.read("city")).select("arrival_icao", "city_id")
     new = admit("airports", new) if admit else new
-    _quarantine(wh, "airport", unusable_replies(ar, "airport_replies"), None)
+    quarantine(wh, "airport", unusable_replies(ar, "airport_replies"), None)
     written = wh.write("airports", new)
     wh.write("report_orphaned_flights", orphaned_flights(wh.read("flight"), written))
     return written
@@ -294,7 +294,7 @@ def load_flights_into(
     read = materialize(replies.arrival_elements(ar, failed=True))
     batch, rejects = flight_batch(read.where("outcome = 'ok'"), wh.read("airports"), wh.read("city"))
     batch = materialize(admit("flight", batch) if admit else batch)
-    _quarantine(wh, "arrival", unusable_replies(read, "arrival_replies"), rejects, batch_id)
+    quarantine(wh, "arrival", unusable_replies(read, "arrival_replies"), rejects, batch_id)
     listed, unlisted = enforce_foreign_key(batch, "arrival_icao", wh.read("airports"), "arrival_icao")
     if batch_id is None or not wh.has_batch("report_unlisted_arrivals", batch_id):
         counts = unlisted.groupBy("arrival_icao").agg(F.count(F.lit(1)).alias("flights"))
