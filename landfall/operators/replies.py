@@ -108,12 +108,15 @@ def _listed(replies: DataFrame, feed: str, path: str, failed: bool) -> DataFrame
     return rows.where((F.col("outcome") != "ok") | F.col("position").isNotNull())
 
 
-def _once_per_reply(elements: DataFrame, dedupe: bool, failed: bool = False) -> DataFrame:
+def _once_per_reply(elements: DataFrame, dedupe: bool, failed: bool = False, digest: bool = False) -> DataFrame:
     """Elements of a reply landed twice count once: distinct on (reply digest, element columns),
-    a hash aggregation over small typed rows. With ``failed``, ``copies`` says how often each landed."""
+    a hash aggregation over small typed rows. With ``failed``, ``copies`` says how often each landed.
+    The reply digest stays only with ``digest``."""
     if failed:
-        return elements.groupBy(*elements.columns).agg(F.count(F.lit(1)).alias("copies")).drop(REPLY)
-    return (elements.distinct() if dedupe else elements).drop(REPLY)
+        elements = elements.groupBy(*elements.columns).agg(F.count(F.lit(1)).alias("copies"))
+    elif dedupe:
+        elements = elements.distinct()
+    return elements if digest else elements.drop(REPLY)
 
 
 def reply_summary(replies: DataFrame, feed: str) -> DataFrame:
@@ -137,13 +140,14 @@ def all_reply_summaries(feeds: dict[str, DataFrame]) -> DataFrame:
 # -- forecasts -------------------------------------------------------------------------
 
 
-def forecast_elements(replies: DataFrame, dedupe: bool = True, failed: bool = False) -> DataFrame:
+def forecast_elements(replies: DataFrame, dedupe: bool = True, failed: bool = False, digest: bool = False) -> DataFrame:
     """Every block of every usable forecast reply, typed, with ``reject_reason`` (NULL if it loads).
 
     Reasons: ``bad_time`` (dt_txt absent or not ``yyyy-MM-dd HH:mm:ss``) wins
     over ``empty_weather`` (weather absent or an empty array). Each landed row
     is parsed in place; a reply landed twice counts once. ``failed`` adds the replies that can't be
     used, as rows whose ``outcome`` isn't ``ok``, so that one parse serves a load and its quarantine.
+    ``digest`` keeps the digest of the reply that each block came in.
     """
     blocks = _listed(replies, "forecast_replies", "$.list", failed)
     e = F.col("e")
@@ -166,7 +170,7 @@ def forecast_elements(replies: DataFrame, dedupe: bool = True, failed: bool = Fa
         _vget(e, "$.pop", "double").alias("rain_prob"),
         reason.alias("reject_reason"),
     )
-    return _once_per_reply(typed, dedupe, failed)
+    return _once_per_reply(typed, dedupe, failed, digest)
 
 
 FORECAST_COLUMNS = [
@@ -219,11 +223,11 @@ def departure_code(e: Column) -> Column:
     )
 
 
-def arrival_elements(replies: DataFrame, dedupe: bool = True, failed: bool = False) -> DataFrame:
+def arrival_elements(replies: DataFrame, dedupe: bool = True, failed: bool = False, digest: bool = False) -> DataFrame:
     """Every element of every usable arrivals reply, typed, with ``reject_reason``:
     ``no_time`` (scheduled local time absent or null) or ``bad_time`` (not
     ``yyyy-MM-dd HH:mm`` plus ``±hh:mm`` or ``Z``). ``dedupe=False`` keeps a
-    reply landed twice as two rows. ``failed`` works as in :func:`forecast_elements`."""
+    reply landed twice as two rows. ``failed`` and ``digest`` work as in :func:`forecast_elements`."""
     elems = _listed(replies, "arrival_replies", "$.arrivals", failed)
     e = F.col("e")
     local = _vget(e, "$.arrival.scheduledTime.local", "string")
@@ -243,7 +247,7 @@ def arrival_elements(replies: DataFrame, dedupe: bool = True, failed: bool = Fal
         to_utc(wall, offset).alias("arrival_time_utc"),
         reason.alias("reject_reason"),
     )
-    return _once_per_reply(typed, dedupe, failed)
+    return _once_per_reply(typed, dedupe, failed, digest)
 
 
 ARRIVAL_COLUMNS = [
