@@ -103,18 +103,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # Slots of a length follow each other by rank: one search in (length, rank) finds the slot.
     keys = slots[:, 0] * (1 << 44) + slots[:, 1]
 
-    ranked = pieces.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_share").orderBy("doc_id", "piece")) - 1)
+    ranked = pieces.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_share").orderBy("doc_id", "piece")).cast("long") - 1)
     ranked = ranked.join(base, ["length", "_share"]).withColumn("_rank", F.col("_rank") + F.col("_base")).drop("_share", "_base")
     kept = [c for c in pieces.columns if c != "_share"]
 
-    def place(batches):
-        for batch in slices(batches):
-            length, rank = batch["length"].to_numpy(zero_copy_only=False), batch["_rank"].to_numpy(zero_copy_only=False)
-            slot = slots[np.searchsorted(keys, length * (1 << 44) + rank, "right") - 1]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(slot[:, 3] + rank - slot[:, 1]), pa.array(slot[:, 4])], [*kept, "sequence_id", "offset"])
+    # Only lengths and ranks go to Python; the pieces' other columns stay where they are.
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(zero_copy_only=False), rank.to_numpy(zero_copy_only=False)
+        slot = slots[np.searchsorted(keys, length * (1 << 44) + rank, "right") - 1]
+        return pa.StructArray.from_arrays([pa.array(slot[:, 3] + rank - slot[:, 1]), pa.array(slot[:, 4])], ["sequence_id", "offset"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields if f.name != "_share")
-    return ranked.select(*kept, "_rank").mapInArrow(place, f"{fields}, sequence_id long, offset long")
+    return ranked.select(*kept, place(F.col("length").cast("long"), "_rank").alias("_place")).select(*kept, "_place.*")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
