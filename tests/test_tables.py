@@ -52,3 +52,17 @@ def test_write_succeeds_after_a_failed_attempt(spark):
         wh.write("city", city.withColumn("city_id", F.expr("raise_error('boom')").cast("long")), batch=3)
     assert wh.write("city", city, batch=3).count() == city.count()
     assert wh.has_batch("city", 3)
+
+
+def test_a_change_of_single_days_leaves_the_other_days_where_they_are(spark):
+    wh = Warehouse.scratch(spark, data_dir("sf0.001"), "test-days")
+    weather = wh.read("weather")
+    day, other = (r[0] for r in weather.select(F.to_date("forecast_time").alias("d")).distinct().orderBy("d").limit(2).collect())
+    before, own = weather.count(), weather.where(F.to_date("forecast_time") == F.lit(day))
+    one = own.limit(1).withColumn("outlook", F.lit("made up for the test"))
+    written = wh.write_together({"weather": one}, days_only=["weather"])["weather"]
+    assert written.count() == 1 and wh.read("weather").count() == before - own.count() + 1
+    wh.write_together({"weather": weather.where(F.to_date("forecast_time").isin(day, other))}, days_only=["weather"])
+    assert wh.read("weather").exceptAll(weather).count() == 0 and wh.read("weather").count() == before
+    wh.write("weather", one)
+    assert wh.read("weather").count() == 1
