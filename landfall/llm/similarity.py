@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import LOWER, chunks, distinct_counts, mix, pair, span_hashes, spaced, text_buffers, word_spans
 from landfall.llm.keyed import answers, as_table, ask, ask_rows, dealt, part_count
 from landfall.operators.components import components_of_edges
-from landfall.session import checkpoint_root
+from landfall.session import checkpoint_root, stored
 
 SHINGLE, SIMILAR_PERCENT = 5, 80
 PART_BYTES = 4 << 20
@@ -212,7 +212,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         own = np.flatnonzero(top != np.arange(len(ids)))
         return pa.table({"a": ids[own], "b": ids[top[own]]})
 
-    links = compared.groupBy("whole", "entry", "i", "j").applyInArrow(link, "a long, b long")
+    # Stored first: components are found in Python too, and a task that does both needs two workers, which Spark then keeps.
+    links = stored(compared.groupBy("whole", "entry", "i", "j").applyInArrow(link, "a long, b long"))
     found = components_of_edges(links, "a", "b")
     grouped = rows.select("doc_id", "n_shingles", "leader").join(found, F.col("leader") == F.col("node"), "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "leader", "doc_id").alias("component_id"))

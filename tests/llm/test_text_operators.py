@@ -120,6 +120,18 @@ def test_groups_match_brute_force(docs, texts, empty, rare, block, monkeypatch):
     assert similarity.similar_groups(empty).count() == 0
 
 
+def test_links_reach_components_without_a_second_python_worker(docs, monkeypatch):
+    plans, find = [], similarity.components_of_edges
+
+    def noted(edges, a, b):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return find(edges, a, b)
+
+    monkeypatch.setattr(similarity, "components_of_edges", noted)
+    similarity.similar_groups(docs)
+    assert len(plans) == 2 and not any("InArrow" in plan for plan in plans)
+
+
 def test_encoding_equals_the_library_and_decodes_back(docs, texts, library, empty):
     got = by_id(bpe.encode_documents(docs, tokenizer_json()))
     for i, text, _ in texts:
