@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import LOWER, chunks, distinct_counts, mix, pair, span_hashes, spaced, text_buffers, word_spans
 from landfall.llm.keyed import answers, as_table, ask, ask_rows, dealt, part_count
 from landfall.operators.components import components_of_edges
-from landfall.session import checkpoint_root, stored
+from landfall.session import checkpoint_root, materialize, stored
 
 SHINGLE, SIMILAR_PERCENT = 5, 80
 PART_BYTES = 4 << 20
@@ -26,8 +26,8 @@ RARE = 24
 #: Documents, and tokens of theirs, compared in one task at once; larger groups are split into blocks.
 BLOCK, BLOCK_TOKENS = 2048, 4_000_000
 _ASKED = "part long, bucket long, keys binary, amounts binary"
-#: Token counts are asked for by the first 48 bits: a clash only moves a token in the order, for all documents alike.
-_COUNTED = ~np.uint64(0xFFFF)
+#: Up to so many parts, 40 bits tell nearly all tokens apart; beyond, 48 are sent.
+SMALL_CORPUS = 1 << 14
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> list[np.ndarray]:
@@ -55,6 +55,11 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) ->
     return out
 
 
+def counted_bits(parts: int) -> np.uint64:
+    """The first bits of a token, by which its count is asked for: a clash only moves a token in the order, for all documents alike."""
+    return ~np.uint64(0xFFFFFF if parts <= SMALL_CORPUS else 0xFFFF)
+
+
 def index_entries(tokens: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """Hashes under which a set of ``size`` tokens is indexed. ``tokens`` are those that other sets have too, ``counts`` in how many.
 
@@ -137,6 +142,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     parts = part_count(docs, PART_BYTES)
+    counted = counted_bits(parts)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"))
     by_part = dealt(docs, parts, "part").groupBy("part")
 
@@ -164,18 +170,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         return sets, own, leader, lead, tokens
 
     def by_token(table: pa.Table, replies: pa.Table) -> pa.Table:
-        keys, counts = distinct_counts(leaders(table, replies)[-1] & _COUNTED)
+        keys, counts = distinct_counts(leaders(table, replies)[-1] & counted)
         return as_table(ask_rows(table["part"][0].as_py(), keys, counts, parts, first=parts), _ASKED)
 
     row = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("leader", pa.int64()), ("tokens", pa.binary()), ("entries", pa.list_(pa.int64()))])
 
     def index(table: pa.Table, replies: pa.Table) -> pa.Table:
         sets, own, leader, lead, tokens = leaders(table, replies)
-        keys, _ = distinct_counts(tokens & _COUNTED)
+        keys, _ = distinct_counts(tokens & counted)
         counts = answers(replies, keys, parts, "<u2", first=parts)
         kept, entries = [None] * len(sets), [None] * len(sets)
         for i in lead.tolist():
-            found = counts[np.searchsorted(keys, sets[i] & _COUNTED)]
+            found = counts[np.searchsorted(keys, sets[i] & counted)]
             common = found > 1
             # Tokens that no other set has are missing from any partner.
             if 5 * (len(found) - common.sum()) <= len(found):
@@ -186,7 +192,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     name = ask(by_part.applyInArrow(by_name, _ASKED), "min", lambda bucket, keys, ids: ids.astype("<i8"), lambda part, facts: facts, parts)
     token = ask(by_part.cogroup(name.groupBy("part")).applyInArrow(by_token, _ASKED), "sum", lambda bucket, keys, n: np.minimum(n, 65535).astype("<u2"), lambda part, facts: facts, parts)
-    rows = by_part.cogroup(name.union(token).groupBy("part")).applyInArrow(index, "doc_id long, n_shingles long, leader long, tokens binary, entries array<long>").checkpoint()
+    rows = by_part.cogroup(name.union(token).groupBy("part")).applyInArrow(index, "doc_id long, n_shingles long, leader long, tokens binary, entries array<long>")
+    # The shuffles behind these rows hold all texts and tokens: several times what is left to do.
+    rows = materialize(rows, drop_shuffles=True)
 
     entries = rows.select("doc_id", "n_shingles", F.explode("entries").alias("entry"))
     members = entries.groupBy("entry").agg(

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -132,6 +133,35 @@ def test_links_reach_components_without_a_second_python_worker(docs, monkeypatch
     assert len(plans) == 2 and not any("InArrow" in plan for plan in plans)
 
 
+def shuffle_bytes(spark) -> int:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(f.length() for f in map(files.apply, range(files.size())) if f.getName().startswith("shuffle_"))
+
+
+def test_shuffled_texts_and_tokens_go_before_links_are_followed(spark, docs, texts, monkeypatch):
+    left, find = [], similarity.components_of_edges
+
+    def noted(edges, a, b):
+        deadline = time.monotonic() + 10
+        while (held := shuffle_bytes(spark) - before) > room and time.monotonic() < deadline:
+            time.sleep(0.1)  # files are deleted in the background
+        left.append(held)
+        return find(edges, a, b)
+
+    monkeypatch.setattr(similarity, "components_of_edges", noted)
+    before, room = shuffle_bytes(spark), sum(len(t or "") for _, t, _ in texts) // 2
+    similarity.similar_groups(docs)
+    assert left[0] <= room
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+@pytest.mark.parametrize("bits", [8, 48])
+def test_groups_do_not_depend_on_how_well_counts_tell_tokens_apart(docs, bits, monkeypatch):
+    expected = by_id(similarity.similar_groups(docs))
+    monkeypatch.setattr(similarity, "counted_bits", lambda parts: ~np.uint64((1 << 64 - bits) - 1))
+    assert by_id(similarity.similar_groups(docs)) == expected
+
+
 def test_encoding_equals_the_library_and_decodes_back(docs, texts, library, empty):
     got = by_id(bpe.encode_documents(docs, tokenizer_json()))
     for i, text, _ in texts:
