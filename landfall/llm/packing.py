@@ -19,8 +19,8 @@ from landfall.llm.words import character_classes, slices, tokenizer_json
 from landfall.session import checkpoint_root
 
 CAPACITY, END_ID = 1024, 2
-#: Pieces numbered in one task.
-NUMBERED = 1 << 20
+#: Pieces of one length numbered together: 32 MB of ids at most. Long texts leave most of their ids in pieces of full length.
+NUMBERED = 1 << 13
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -93,12 +93,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     checkpoint_root(pieces.sparkSession)
     pieces = pieces.checkpoint()
-    shares = max(1, -(-pieces.count() // NUMBERED))
-    pieces = pieces.withColumn("_share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
+    lengths = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
+    shares = F.lit([max(1, -(-lengths.get(n, 0) // NUMBERED)) for n in range(capacity + 1)])
+    pieces = pieces.withColumn("_share", F.pmod(F.xxhash64("doc_id", "piece"), shares[F.col("length").cast("int")]))
     counts = pieces.groupBy("length", "_share").agg(F.count("*").alias("_count"))
     before = Window.partitionBy("length").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
     base = counts.select("length", "_share", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_base"))
-    lengths = {r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("_count")).collect()}
     slots = np.array(sorted(plan(lengths, capacity)), np.int64).reshape(-1, 5)
     # Slots of a length follow each other by rank: one search in (length, rank) finds the slot.
     keys = slots[:, 0] * (1 << 44) + slots[:, 1]

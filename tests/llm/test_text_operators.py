@@ -75,6 +75,19 @@ def test_packing_keeps_every_token_in_few_sequences(docs, texts, library, empty)
     assert packing.pack(packing.token_pieces(empty, tokenizer_json())).count() == 0
 
 
+def test_many_pieces_of_full_length_are_placed_by_several_tasks(spark):
+    count, coalesce = 40_000, "spark.sql.adaptive.coalescePartitions.enabled"
+    pieces = spark.range(count).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(1024).cast("long").alias("length"))
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = packing.pack(pieces).select("sequence_id", "offset", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert {r["sequence_id"] for r in rows} == set(range(count)) and {r["offset"] for r in rows} == {0}
+    assert max(Counter(r["task"] for r in rows).values()) <= count * 0.75
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 23, 20_000])
 def test_repeats_match_brute_force(docs, texts, empty, part_bytes, monkeypatch):
     monkeypatch.setattr(repeats, "PART_BYTES", part_bytes)
