@@ -1,15 +1,14 @@
 """Removing passages that repeat across or within documents, by hashes of fixed-length strings.
 
-No suffixes are sorted. The strings that begin at each byte are put in buckets by their first bytes, and the depth is doubled
-step by step: the bucket at depth 2h is named by a hash of the buckets at depth h here and h bytes on. So equal strings get the
-same name in every task without a shared array; after a few steps the names stand for strings of the wanted length.
+No suffixes are sorted, and only the strings that may repeat are hashed and compared across the corpus, in three rounds of ever
+finer keys, which are the same in every task:
 
-Only names that may repeat are compared across the corpus, in three rounds of ever finer buckets:
-
-1. *Stretches*: neighbouring strings that share their smallest 32-byte bucket. A stretch whose whole text occurs
+1. *Stretches*: neighbouring strings that share the 32-byte seed with the smallest mark. A stretch whose whole text occurs
    earlier is settled with one name.
-2. *Seeds*: that smallest bucket itself, for stretches not settled. If no other one has it, its strings are unique.
-3. *Strings*: every single string of the remaining stretches, which are those at the edges of repeated passages.
+2. *Seeds*: that seed itself, for stretches not settled. If no other one has it, its strings are unique.
+3. *Strings*: every single string of the remaining stretches, which are those at the edges of repeated passages. They are put
+   in buckets by their first bytes, and the depth is doubled step by step: the bucket at depth 2h is named by a hash of the
+   buckets at depth h here and h bytes on.
 """
 
 from __future__ import annotations
@@ -22,24 +21,38 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import chunks, distinct_counts, mix, pair, text_buffers
+from landfall.llm.arrays import MIX_A, MIX_B, chunks, distinct_counts, hand_back_memory, pair, text_buffers
 from landfall.llm.keyed import answers, as_table, ask, ask_rows, dealt, part_count
 
 LENGTH, SEED = 100, 32
 PART_BYTES = 4 << 20
+#: Texts hashed together: arrays for so many bytes stay in the processor's cache.
+RUN_BYTES = 1 << 17
+_PLACE = np.uint64((1 << 32) - 1)
 _ASKED = "part long, bucket long, keys binary, amounts binary"
 
 
-def buckets_of(data: np.ndarray, depth: int, known: dict[int, np.ndarray]) -> np.ndarray:
-    """The bucket of each suffix by its first ``depth`` bytes (8 at least), refined from half the depth."""
-    if depth not in known:
-        if depth == 8:
-            known[8] = np.ascontiguousarray(np.lib.stride_tricks.as_strided(data, (len(data) - 7, 8), (1, 1))).view("<u8").ravel()
-        else:
-            half = 1 << (depth - 1).bit_length() - 1
-            finer = buckets_of(data, half, known)
-            known[depth] = pair(finer[: len(finer) - (depth - half)], finer[depth - half :])
-    return known[depth]
+def words_of(data: np.ndarray) -> np.ndarray:
+    """The eight bytes that begin at each place, as one number."""
+    return np.ascontiguousarray(np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)))
+
+
+def span_names(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the text of each span (8 bytes at least). Spans may overlap."""
+    sizes = ends - starts
+    names = sizes.astype(np.uint64)
+    for at in range(0, int(sizes.max(initial=0)), 8):
+        names = pair(names, words[np.minimum(starts + at, ends - 8)])
+    return names
+
+
+def string_names(data: np.ndarray, length: int) -> np.ndarray:
+    """The bucket of the string of ``length`` bytes (8 at least) that begins at each place, refined by doubling the depth."""
+    names, depth = words_of(data), 8
+    while depth < length:
+        step = min(depth, length - depth)
+        names, depth = pair(names[:-step], names[step:]), depth + step
+    return names
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -52,32 +65,53 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
-    """The strings of ``length`` bytes inside the texts, in stretches: names, and first, last, name and seed of each stretch."""
+    """The strings of ``length`` bytes inside the texts, in stretches: first, last, name and seed of each stretch."""
     size = len(data) - length + 1
     if size <= 0:
         none = np.zeros(0, np.uint64)
-        return {"names": none, "first": none.astype(np.int64), "last": none.astype(np.int64), "stretch": none, "seed": none}
-    known: dict[int, np.ndarray] = {}
-    names, seeds = buckets_of(data, length, known), buckets_of(data, SEED, known)
-    # The place in the low bits makes the leftmost of equal seeds the smallest.
-    low = np.uint64((1 << 24) - 1)
-    smallest = _smallest(mix(seeds) & ~low | np.arange(len(seeds), dtype=np.uint64) & low, length - SEED + 1)
-    inside = np.arange(size) + length <= np.repeat(offsets[1:], np.diff(offsets))[:size]
+        return {"first": none.astype(np.int64), "last": none.astype(np.int64), "stretch": none, "seed": none}
+    words = words_of(data)
+    # A mark is a plain sum over the bytes of a seed: it only chooses among the seeds of a string.
+    marks = words * MIX_A
+    marks = marks[:-8] + words[8:]
+    marks = marks[:-16] * MIX_B + marks[16:]
+    # The place in the low bits makes the leftmost of equal marks the smallest.
+    marks &= ~_PLACE
+    marks |= np.arange(len(marks), dtype=np.uint64)
+    smallest = _smallest(marks, length - SEED + 1)
     changes = np.ones(size + 1, bool)
-    changes[1:-1] = (smallest[1:] != smallest[:-1]) | (inside[1:] != inside[:-1])
+    np.not_equal(smallest[1:], smallest[:-1], out=changes[1:-1])
+    # Strings that reach into the next text are in stretches of their own.
+    ends = offsets[1:]
+    changes[np.concatenate([np.maximum(ends - length + 1, offsets[:-1]), ends]).clip(0, size)] = True
     first = np.flatnonzero(changes[:-1])
     last = np.append(first[1:], size) - 1
-    own = inside[first]
+    own = first + length <= ends[np.searchsorted(ends, first, "right")]
     first, last = first[own], last[own]
-    return {"names": names, "first": first, "last": last, "stretch": pair(pair(names[first], names[last]), (last - first).astype(np.uint64)), "seed": mix(smallest[first] >> np.uint64(24))}
+    seeds = (smallest[first] & _PLACE).astype(np.int64)
+    return {"first": first, "last": last, "stretch": span_names(words, first, last + length), "seed": span_names(words, seeds, seeds + SEED)}
+
 
+def _covered(first: np.ndarray, last: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Which of ``size`` bytes belong to strings that begin in the ranges first to last."""
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, first, 1)
+    np.add.at(depth, last + length, -1)
+    return np.cumsum(depth[:-1], dtype=np.int32) > 0
 
-def _earlier(keys: np.ndarray) -> np.ndarray:
-    """Whether an equal key stands before each key."""
-    order = np.argsort(keys, kind="stable")
-    out = np.zeros(len(keys), bool)
-    out[order[1:]] = keys[order][1:] == keys[order][:-1]
-    return out
+
+def _placed(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, the place of each key among them, and whether an equal key stands before it."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    at = np.flatnonzero(new)
+    places, again = np.empty(len(keys), np.int64), np.ones(len(keys), bool)
+    places[order] = np.cumsum(new) - 1
+    if len(keys):
+        again[np.minimum.reduceat(order, at)] = False
+    return ordered[at], places, again
 
 
 def _ordered(table: pa.Table) -> pa.Table:
@@ -91,27 +125,33 @@ class Part:
         self.table = _ordered(table)
         self.data, self.offsets = text_buffers(self.table["text"])
         self.length = length
-        self.runs = [(a, b, stretches(self.data[self.offsets[a] : self.offsets[b]], self.offsets[a : b + 1] - self.offsets[a], length)) for a, b in chunks(self.offsets)]
+        self.runs = [(a, b, stretches(self.data[self.offsets[a] : self.offsets[b]], self.offsets[a : b + 1] - self.offsets[a], length)) for a, b in chunks(self.offsets, RUN_BYTES)]
         self.stretch, self.seed = (np.concatenate([r[k] for *_, r in self.runs] or [np.zeros(0, np.uint64)]) for k in ("stretch", "seed"))
 
     def open(self, replies: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
         """Stretches that occur earlier as a whole; keys of the seeds of the others."""
-        keys, _ = distinct_counts(self.stretch)
-        settled = answers(replies, keys, parts, "u1")[np.searchsorted(keys, self.stretch)].astype(bool) | _earlier(self.stretch)
+        keys, at_key, settled = _placed(self.stretch)
+        settled |= answers(replies, keys, parts, "u1")[at_key].astype(bool)
         return settled, self.seed[~settled]
 
     def edges(self, replies: pa.Table, parts: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """Settled stretches; for each run of texts, the strings left to compare; all their names."""
         settled, seeds = self.open(replies, parts)
-        keys, _ = distinct_counts(seeds)
+        keys, at_key, _ = _placed(seeds)
         fine = np.zeros(len(settled), bool)
-        fine[~settled] = answers(replies, keys, parts, "u1", first=parts)[np.searchsorted(keys, seeds)].astype(bool)
+        fine[~settled] = answers(replies, keys, parts, "u1", first=parts)[at_key].astype(bool)
         at, places, names = 0, [], [np.zeros(0, np.uint64)]
-        for *_, run in self.runs:
+        for a, b, run in self.runs:
             own = fine[at : at + len(run["first"])]
             at += len(own)
-            places.append(_spans(run["first"][own], run["last"][own]))
-            names.append(run["names"][places[-1]])
+            first, last = run["first"][own], run["last"][own]
+            places.append(_spans(first, last))
+            if len(first):
+                # Only the bytes of these strings are hashed; they keep their order.
+                data = self.data[self.offsets[a] : self.offsets[b]]
+                held = _covered(first, last, self.length, len(data))
+                place = np.cumsum(held) - 1
+                names.append(string_names(data[held], self.length)[_spans(place[first], place[last])])
         return settled, places, np.concatenate(names)
 
 
@@ -124,6 +164,28 @@ def _spans(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 RESULT = "doc_id long, n_bytes long, n_spans long, starts binary, ends binary, kept binary"
 
 
+def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The pieces of an array between neighbouring bounds."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
+
+
+def _without(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> list[pa.Array]:
+    """For texts that lie end to end: sizes, numbers of runs of bytes that are gone, where these start and end, and what is left."""
+    begins, stops = gone.copy(), gone.copy()
+    begins[1:] &= ~gone[:-1]
+    stops[:-1] &= ~gone[1:]
+    sizes = np.diff(offsets)
+    filled = sizes > 0
+    for edges, at in (begins, offsets[:-1][filled]), (stops, offsets[1:][filled] - 1):
+        edges[at] = gone[at]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    bounds = np.searchsorted(starts, offsets)
+    runs = np.diff(bounds)
+    lost = np.concatenate([[0], np.cumsum(ends - starts)])[bounds]
+    base = np.repeat(offsets[:-1], runs)
+    return [pa.array(sizes), pa.array(runs), _binary((starts - base).astype("<i8"), bounds), _binary((ends - base).astype("<i8"), bounds), _binary(data[~gone], offsets - lost)]
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: Sequence[str] = ()) -> DataFrame:
     """Cuts every byte covered by a ``length``-byte string that also starts earlier (64 bytes at least).
 
@@ -165,28 +227,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: Sequence[str] =
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         part = Part(table, length)
         settled, places, names = part.edges(replies, parts)
-        keys, _ = distinct_counts(names)
-        again = answers(replies, keys, parts, "u1", first=2 * parts)[np.searchsorted(keys, names)].astype(bool) | _earlier(names)
-        rows = {f.split()[0]: [] for f in RESULT.split(", ")}
-        ids, at, seen = part.table["doc_id"].to_pylist(), 0, 0
+        keys, at_key, again = _placed(names)
+        again |= answers(replies, keys, parts, "u1", first=2 * parts)[at_key].astype(bool)
+        left, at, seen = [], 0, 0
         for (a, b, run), spots in zip(part.runs, places):
             data, offsets = part.data[part.offsets[a] : part.offsets[b]], part.offsets[a : b + 1] - part.offsets[a]
             whole = settled[at : at + len(run["first"])]
             hits = spots[again[seen : seen + len(spots)]]
             at, seen = at + len(whole), seen + len(spots)
-            # Strings that begin again, as ranges of starts; each covers ``length`` bytes.
-            depth = np.zeros(len(data) + 1, np.int64)
-            np.add.at(depth, np.concatenate([run["first"][whole], hits]), 1)
-            np.add.at(depth, np.concatenate([run["last"][whole], hits]) + length, -1)
-            gone = np.cumsum(depth[:-1]) > 0
-            for i in range(b - a):
-                own = gone[offsets[i] : offsets[i + 1]]
-                edges = np.flatnonzero(np.diff(own.astype(np.int8), prepend=0, append=0)).astype("<i8")
-                text = data[offsets[i] : offsets[i + 1]]
-                values = (ids[a + i], len(own), len(edges) // 2, edges[::2].tobytes(), edges[1::2].tobytes(), (text[~own] if len(edges) else text).tobytes())
-                for name, value in zip(rows, values):
-                    rows[name].append(value)
-        return as_table(rows, RESULT).append_column("carried", part.table["carried"])
+            # Strings that begin again, as ranges of starts.
+            gone = _covered(np.concatenate([run["first"][whole], hits]), np.concatenate([run["last"][whole], hits]), length, len(data))
+            columns = [part.table["doc_id"][a:b], *_without(data, offsets, gone)]
+            left.append(pa.table(columns, [f.split()[0] for f in RESULT.split(", ")]))
+        hand_back_memory()
+        return pa.concat_tables(left).append_column("carried", part.table["carried"])
 
     def is_earlier(part: int, facts: np.ndarray) -> np.ndarray:
         return (facts < part).astype("u1")
